@@ -157,6 +157,20 @@ def _delivery_struct(over: Column, d: Column, j: Column, people: Column | None)
         ):
             fields.append(C.lookup(people, name).alias(f"{role}_id"))
             fields.append(F.when(F.map_contains_key(people, name), name).alias(f"{role}_name"))
+        # Every wicket entry and fielder, with the ids their names resolve to.
+        resolved = F.transform(
+            d["wickets"],
+            lambda w: F.struct(
+                w["kind"].alias("kind"),
+                w["player_out"].alias("player_out"),
+                C.lookup(people, w["player_out"]).alias("player_out_id"),
+                F.transform(
+                    w["fielders"],
+                    lambda f: F.struct(f["name"].alias("name"), C.lookup(people, f["name"]).alias("id")),
+                ).alias("fielders"),
+            ),
+        )
+        fields.append(resolved.alias("wickets_resolved"))
     return F.struct(*fields)
 
 
@@ -183,6 +197,9 @@ def deliveries(
     ``<role>_name`` (the name when it is a key). ``player_out`` resolves only
     for a first wicket that is not a retirement.
 
+    ``wickets_resolved`` then repeats every wicket entry with ``player_out_id``
+    and its fielders as (name, id) pairs.
+
     With ``batting_order=True`` (implies ``people``) the batter's position in
     the innings' batting order is added: players are ranked by their first
     appearance at either end (batter before non-striker on a delivery), all
@@ -230,6 +247,7 @@ def deliveries(
         for role in PERSON_ROLES:
             cols.append(F.col(f"_d.{role}_id").alias(f"{role}_id"))
             cols.append(F.col(f"_d.{role}_name").alias(f"{role}_name"))
+        cols.append(F.col("_d.wickets_resolved").alias("wickets_resolved"))
     if batting_order:
         cols.append(F.array_position("_players", F.col("_d.batter_id")).alias("batting_order"))
     cols += [F.col(c) for c in inn_cols + doc_cols]
