@@ -16,9 +16,11 @@ from pyspark.sql import DataFrame, SparkSession
 from scorebook.operators import documents as D
 from scorebook.operators import lookups as L
 from scorebook.operators import model as M
+from scorebook.operators import people as P
 from scorebook.operators import reports as R
 from scorebook.operators import wide as W
 from scorebook.session import checkpoint_root, run_folder
+from scorebook.sources import landing as LD
 from scorebook.sources import sinks
 from scorebook.sources import tables as T
 
@@ -367,3 +369,68 @@ def unmapped_lookups(spark: SparkSession, folder: str) -> DataFrame:
 
 def late_arrivals(spark: SparkSession, folder: str) -> DataFrame:
     return R.late_arrivals(T.documents(spark, folder))
+
+
+# ---------------------------------------------------------------- landing
+
+def archive_scan(spark: SparkSession, folder: str) -> DataFrame:
+    return LD.archive_scan(T.match_files(spark, folder))
+
+
+def malformed_quarantine(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the rejected arrivals, with the reason, to a quarantine table and return it."""
+    rejects = LD.malformed_quarantine(LD.document_scan(T.match_files(spark, folder)))
+    return sinks.write_parquet(rejects, f"{run_folder(spark, 'landing')}/quarantine")
+
+
+def landed_store(spark: SparkSession, folder: str, appended_path: str) -> DataFrame:
+    """The given store together with the documents appended at ``appended_path``."""
+    base = LD.store_layout(T.documents(spark, folder))
+    appended = sinks.read_parquet_if_present(spark, appended_path)
+    return base if appended is None else base.unionByName(LD.store_layout(appended))
+
+
+def land_arrivals(spark: SparkSession, folder: str, out: str) -> DataFrame:
+    """Land ``match_files`` against the store; new documents go to ``<out>/match_docs``."""
+    store_path = f"{out}/match_docs"
+    return LD.land(
+        T.match_files(spark, folder), landed_store(spark, folder, store_path), store_path, f"{out}/quarantine"
+    )
+
+
+def incremental_landing(spark: SparkSession, folder: str) -> DataFrame:
+    """Land the arrived documents of new matches; one row per landed match."""
+    return land_arrivals(spark, folder, run_folder(spark, "landing"))
+
+
+def ignored_corrections(spark: SparkSession, folder: str) -> DataFrame:
+    return LD.ignored_corrections(LD.document_scan(T.match_files(spark, folder)), T.documents(spark, folder))
+
+
+def merge_person_master(spark: SparkSession, docs: DataFrame, state: str) -> DataFrame:
+    """Merge the registries of ``docs`` into the person master kept below ``state``."""
+    entries_path = f"{state}/entries"
+    merged = sinks.read_parquet_if_present(spark, entries_path)
+    P.unmerged(P.registry_entries(docs), merged).write.mode("append").parquet(entries_path)
+    master = P.person_master(spark.read.parquet(entries_path))
+    return sinks.write_parquet(master, f"{state}/master")
+
+
+def person_master_upsert(spark: SparkSession, folder: str) -> DataFrame:
+    """Land the arrivals, then merge every stored registry into the person master."""
+    out = run_folder(spark, "people")
+    land_arrivals(spark, folder, out)
+    return merge_person_master(spark, landed_store(spark, folder, f"{out}/match_docs"), f"{out}/person")
+
+
+def full_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    """Land arrivals, rebuild bronze, wide and model tables, and export the model; one row per export."""
+    out = run_folder(spark, "refresh")
+    land_arrivals(spark, folder, out)
+    docs = landed_store(spark, folder, f"{out}/match_docs")
+    write_bronze(docs, f"{out}/bronze")
+    teams, venues = T.team_lookup(spark, folder), T.venue_lookup(spark, folder)
+    wide = store_wide(spark, W.wide_table(docs, teams, venues))
+    matches = W.match_attributes(W.has_deliveries(docs), teams, venues)
+    build_model(spark, wide, matches)
+    return sinks.export_namespace(spark, MODEL_NAMESPACE, f"{out}/export")

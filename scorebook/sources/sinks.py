@@ -8,6 +8,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
+def read_parquet_if_present(spark: SparkSession, path: str) -> DataFrame | None:
+    """The Parquet dataset at ``path``, or None when nothing has been written there yet."""
+    from pyspark.errors import AnalysisException
+
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as err:
+        if "PATH_NOT_FOUND" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
+            return None
+        raise
+
+
 def write_parquet(df: DataFrame, path: str, mode: str = "overwrite") -> DataFrame:
     """Write ``df`` to ``path`` (replacing an older copy) and return the stored rows."""
     df.write.mode(mode).parquet(path)
