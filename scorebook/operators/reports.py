@@ -73,24 +73,39 @@ def _team_rows(results: DataFrame, *keys: str) -> DataFrame:
     return results.select(*keys, "match_id", "winner", "result", F.explode(teams).alias("team"))
 
 
-def points_table(docs: DataFrame, teams: DataFrame) -> DataFrame:
-    """Standings per (event, season, team): results and points (2 a win, 1 a tie, draw or no result)."""
+def points_contributions(docs: DataFrame, teams: DataFrame) -> DataFrame:
+    """Per (match, team) of a named event: the match's result for that team as 0/1 counts.
+
+    Standings are sums of these rows, so they can be kept up to date by
+    appending the rows of newly landed matches.
+    """
     r = match_results_base(docs, teams).where(F.col("event").isNotNull())
     t = _team_rows(r, "event", "season")
     decided = F.col("winner").isNotNull()
-    g = t.groupBy("event", "season", "team").agg(
+    return t.select(
+        "match_id", "event", "season", "team",
+        C.flag(F.col("winner") == F.col("team")).alias("won"),
+        C.flag(decided & (F.col("winner") != F.col("team"))).alias("lost"),
+        C.flag(~decided & (F.col("result") == "tie")).alias("tied"),
+        C.flag(~decided & (F.col("result") == "draw")).alias("drawn"),
+        C.flag(~decided & ~F.coalesce(F.col("result").isin("tie", "draw"), F.lit(False))).alias("no_result"),
+    )
+
+
+def standings(contributions: DataFrame) -> DataFrame:
+    """Sum per-match contributions into (event, season, team) standings with points."""
+    g = contributions.groupBy("event", "season", "team").agg(
         F.count(F.lit(1)).alias("played"),
-        F.sum(C.flag(F.col("winner") == F.col("team"))).cast("bigint").alias("won"),
-        F.sum(C.flag(decided & (F.col("winner") != F.col("team")))).cast("bigint").alias("lost"),
-        F.sum(C.flag(~decided & (F.col("result") == "tie"))).cast("bigint").alias("tied"),
-        F.sum(C.flag(~decided & (F.col("result") == "draw"))).cast("bigint").alias("drawn"),
-        F.sum(C.flag(~decided & ~F.coalesce(F.col("result").isin("tie", "draw"), F.lit(False)))).cast("bigint").alias(
-            "no_result"
-        ),
+        *[F.sum(c).cast("bigint").alias(c) for c in ("won", "lost", "tied", "drawn", "no_result")],
     )
     return g.withColumn("points", 2 * F.col("won") + F.col("tied") + F.col("drawn") + F.col("no_result"))
 
 
+def points_table(docs: DataFrame, teams: DataFrame) -> DataFrame:
+    """Standings per (event, season, team): results and points (2 a win, 1 a tie, draw or no result)."""
+    return standings(points_contributions(docs, teams))
+
+
 def team_season_record(docs: DataFrame, teams: DataFrame) -> DataFrame:
     r = match_results_base(docs, teams)
     t = _team_rows(r, "season")
