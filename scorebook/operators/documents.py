@@ -125,53 +125,26 @@ def innings(docs: DataFrame, carry: Sequence[Column] = ()) -> DataFrame:
     )
 
 
-def _delivery_struct(over: Column, d: Column, j: Column, people: Column | None) -> Column:
-    runs = d["runs"]
-    extras = d["extras"]
-    fields = [
-        over["over"].alias("over"),
-        (j + 1).cast("bigint").alias("ball"),
-        d["batter"].alias("batter"),
-        d["bowler"].alias("bowler"),
-        d["non_striker"].alias("non_striker"),
-        runs["batter"].alias("batter_runs"),
-        runs["extras"].alias("extras"),
-        runs["total"].alias("total_runs"),
-        extras["byes"].alias("byes"),
-        extras["legbyes"].alias("legbyes"),
-        extras["wides"].alias("wides"),
-        extras["noballs"].alias("noballs"),
-        extras["penalty"].alias("penalty"),
-        d["wickets"].alias("wickets"),
-    ]
-    if people is not None:
-        first = F.get(d["wickets"], 0)
-        out_name = F.when(~C.is_retirement(first["kind"]), first["player_out"])
-        fielder = F.get(first["fielders"], 0)["name"]
-        for role, name in (
-            ("batter", d["batter"]),
-            ("bowler", d["bowler"]),
-            ("non_striker", d["non_striker"]),
-            ("player_out", out_name),
-            ("fielder", fielder),
-        ):
-            fields.append(C.lookup(people, name).alias(f"{role}_id"))
-            fields.append(F.when(F.map_contains_key(people, name), name).alias(f"{role}_name"))
-        # Every wicket entry and fielder, with the ids their names resolve to.
-        resolved = F.transform(
-            d["wickets"],
-            lambda w: F.struct(
-                w["kind"].alias("kind"),
-                w["player_out"].alias("player_out"),
-                C.lookup(people, w["player_out"]).alias("player_out_id"),
-                F.transform(
-                    w["fielders"],
-                    lambda f: F.struct(f["name"].alias("name"), C.lookup(people, f["name"]).alias("id")),
-                ).alias("fielders"),
-            ),
-        )
-        fields.append(resolved.alias("wickets_resolved"))
-    return F.struct(*fields)
+def _resolved_wickets(people: Column, wickets: Column) -> Column:
+    """Every wicket entry and fielder with the ids their names resolve to."""
+    return F.transform(
+        wickets,
+        lambda w: F.struct(
+            w["kind"].alias("kind"),
+            w["player_out"].alias("player_out"),
+            C.lookup(people, w["player_out"]).alias("player_out_id"),
+            F.transform(
+                w["fielders"],
+                lambda f: F.struct(f["name"].alias("name"), C.lookup(people, f["name"]).alias("id")),
+            ).alias("fielders"),
+        ),
+    )
+
+
+def _known(people: Column, name: Column) -> tuple[Column, Column]:
+    """(name when it is a registry key, its id); both NULL otherwise."""
+    pid = C.lookup(people, name)
+    return F.when(F.map_contains_key(people, name), name), pid
 
 
 def deliveries(
@@ -195,10 +168,9 @@ def deliveries(
     With ``people=True`` each role also gets ``<role>_id`` (its value in the
     document's registry, NULL when the name is not a key) and
     ``<role>_name`` (the name when it is a key). ``player_out`` resolves only
-    for a first wicket that is not a retirement.
-
-    ``wickets_resolved`` then repeats every wicket entry with ``player_out_id``
-    and its fielders as (name, id) pairs.
+    for a first wicket that is not a retirement. ``wickets_resolved`` then
+    repeats every wicket entry with ``player_out_id`` and its fielders as
+    (name, id) pairs.
 
     With ``batting_order=True`` (implies ``people``) the batter's position in
     the innings' batting order is added: players are ranked by their first
@@ -206,50 +178,85 @@ def deliveries(
     NULL ids counting as one player. It is computed on the innings row with
     ``array_distinct``, which keeps first occurrences in order, so it needs
     neither a shuffle nor a join.
+
+    The higher-order functions only tag each delivery with its over and ball;
+    fields and registry lookups are read after the explode, inside the
+    generated code of the projection.
     """
     people = people or batting_order
     extra = list(carry)
     if people:
         extra.append(F.col(PEOPLE).alias("_people"))
     inn = innings(docs, extra)
-    ppl = F.col("_people") if people else None
     flat = F.flatten(
         F.transform(
             F.filter(F.col("overs"), lambda o: o["deliveries"].isNotNull()),
-            lambda o: F.transform(o["deliveries"], lambda d, j: _delivery_struct(o, d, j, ppl)),
+            lambda o: F.transform(
+                o["deliveries"],
+                lambda d, j: F.struct(o["over"].alias("over"), (j + 1).cast("bigint").alias("ball"), d.alias("d")),
+            ),
         )
     )
     carried = [c for c in inn.columns if c not in ("match_id", "inning_num", "innings_id", "overs", "_people")]
     inn_cols = list(innings_carry)
     doc_cols = [c for c in carried if c not in ("batting_team", "declared")]
     keys = ["match_id", "inning_num", "innings_id", *inn_cols, *doc_cols]
-    staged = inn.select(*keys, flat.alias("_flat"))
+    staged = inn.select(*keys, *(["_people"] if people else []), flat.alias("_flat"))
     if batting_order:
-        appearances = F.flatten(F.transform("_flat", lambda x: F.array(x["batter_id"], x["non_striker_id"])))
+        ppl = F.col("_people")
+        appearances = F.flatten(
+            F.transform(
+                "_flat",
+                lambda x: F.array(C.lookup(ppl, x["d"]["batter"]), C.lookup(ppl, x["d"]["non_striker"])),
+            )
+        )
         staged = staged.withColumn("_players", F.array_distinct(appearances))
     exploded = staged.select(
-        *keys, *(["_players"] if batting_order else []), F.posexplode("_flat").alias("_pos", "_d")
+        *keys,
+        *(["_people"] if people else []),
+        *(["_players"] if batting_order else []),
+        F.posexplode("_flat").alias("_pos", "_x"),
     )
-    first = F.get(F.col("_d.wickets"), 0)
+    d = F.col("_x.d")
+    first = F.get(d["wickets"], 0)
     cols = [
         F.col("match_id"),
         F.col("inning_num"),
         F.col("innings_id"),
         (F.col("_pos") + 1).cast("bigint").alias("innings_row_id"),
-        F.col("_d.over").alias("over"),
-        F.col("_d.ball").alias("ball"),
-        *[F.col(f"_d.{f}").alias(f) for f in DELIVERY_FIELDS],
+        F.col("_x.over").alias("over"),
+        F.col("_x.ball").alias("ball"),
+        d["batter"].alias("batter"),
+        d["bowler"].alias("bowler"),
+        d["non_striker"].alias("non_striker"),
+        d["runs"]["batter"].alias("batter_runs"),
+        d["runs"]["extras"].alias("extras"),
+        d["runs"]["total"].alias("total_runs"),
+        d["extras"]["byes"].alias("byes"),
+        d["extras"]["legbyes"].alias("legbyes"),
+        d["extras"]["wides"].alias("wides"),
+        d["extras"]["noballs"].alias("noballs"),
+        d["extras"]["penalty"].alias("penalty"),
+        d["wickets"].alias("wickets"),
         first["kind"].alias("kind"),
         first["player_out"].alias("player_out"),
         F.get(first["fielders"], 0)["name"].alias("fielder"),
     ]
     if people:
-        for role in PERSON_ROLES:
-            cols.append(F.col(f"_d.{role}_id").alias(f"{role}_id"))
-            cols.append(F.col(f"_d.{role}_name").alias(f"{role}_name"))
-        cols.append(F.col("_d.wickets_resolved").alias("wickets_resolved"))
+        ppl = F.col("_people")
+        out_name = F.when(~C.is_retirement(first["kind"]), first["player_out"])
+        for role, name in (
+            ("batter", d["batter"]),
+            ("bowler", d["bowler"]),
+            ("non_striker", d["non_striker"]),
+            ("player_out", out_name),
+            ("fielder", F.get(first["fielders"], 0)["name"]),
+        ):
+            known, pid = _known(ppl, name)
+            cols += [pid.alias(f"{role}_id"), known.alias(f"{role}_name")]
+        cols.append(_resolved_wickets(ppl, d["wickets"]).alias("wickets_resolved"))
     if batting_order:
-        cols.append(F.array_position("_players", F.col("_d.batter_id")).alias("batting_order"))
+        cols.append(F.array_position("_players", C.lookup(F.col("_people"), d["batter"])).alias("batting_order"))
     cols += [F.col(c) for c in inn_cols + doc_cols]
     return exploded.select(*cols)
 
