@@ -142,9 +142,13 @@ def _resolved_wickets(people: Column, wickets: Column) -> Column:
 
 
 def _known(people: Column, name: Column) -> tuple[Column, Column]:
-    """(name when it is a registry key, its id); both NULL otherwise."""
+    """(name when the registry resolves it, its id); both NULL otherwise.
+
+    One lookup serves both: a registry entry always carries an id, so a name
+    resolves exactly when it is a key.
+    """
     pid = C.lookup(people, name)
-    return F.when(F.map_contains_key(people, name), name), pid
+    return F.when(pid.isNotNull(), name), pid
 
 
 def deliveries(
@@ -203,14 +207,15 @@ def deliveries(
     keys = ["match_id", "inning_num", "innings_id", *inn_cols, *doc_cols]
     staged = inn.select(*keys, *(["_people"] if people else []), flat.alias("_flat"))
     if batting_order:
-        ppl = F.col("_people")
-        appearances = F.flatten(
-            F.transform(
-                "_flat",
-                lambda x: F.array(C.lookup(ppl, x["d"]["batter"]), C.lookup(ppl, x["d"]["non_striker"])),
-            )
+        # Names in order of first appearance (a few dozen per innings), then
+        # their ids, de-duplicated again: an id's place is the first
+        # appearance of any of its spellings, and unresolved names share the
+        # place of the first of them.
+        names = F.array_distinct(
+            F.flatten(F.transform("_flat", lambda x: F.array(x["d"]["batter"], x["d"]["non_striker"])))
         )
-        staged = staged.withColumn("_players", F.array_distinct(appearances))
+        ids = F.array_distinct(F.transform(names, lambda n: C.lookup(F.col("_people"), n)))
+        staged = staged.withColumn("_players", ids)
     exploded = staged.select(
         *keys,
         *(["_people"] if people else []),

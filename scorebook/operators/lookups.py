@@ -25,7 +25,12 @@ class LookupConflictError(ValueError):
 
 
 def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Broadcast ``df`` when it has at most ``max_rows`` rows, else leave the join to Spark."""
+    """Broadcast ``df`` when it has at most ``max_rows`` rows, else leave the join to Spark.
+
+    The rows are checkpointed first, so counting them and joining them read
+    the same small stored copy instead of computing it twice.
+    """
+    df = df.checkpoint(eager=True)
     n = df.count()
     return F.broadcast(df) if n <= max_rows else df
 
@@ -51,8 +56,8 @@ def lookup_check(team_map: DataFrame, venue_map: DataFrame) -> DataFrame:
 
 
 def _single_valued(df: DataFrame, key: str, cols: tuple[str, ...], on_conflict: str) -> DataFrame:
-    distinct = df.select(*cols).distinct()
     if on_conflict == "error":
+        distinct = df.select(*cols).distinct()
         bad = distinct.groupBy(key).count().where("count > 1").limit(20).collect()
         if bad:
             keys = ", ".join(repr(r[key]) for r in bad)
@@ -60,9 +65,14 @@ def _single_valued(df: DataFrame, key: str, cols: tuple[str, ...], on_conflict:
         return distinct
     if on_conflict != "unresolved":
         raise ValueError(f"unknown conflict policy {on_conflict!r}")
-    # A conflicting key is treated as not covered by the lookup.
-    counts = distinct.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
-    return distinct.join(counts.where("_n = 1").select(key), key, "left_semi")
+    # A conflicting key is treated as not covered by the lookup: one
+    # aggregation keeps the keys with a single distinct row.
+    others = [c for c in cols if c != key]
+    single = df.groupBy(key).agg(
+        F.count_distinct(F.struct(*[F.col(c) for c in cols])).alias("_n"),
+        *[F.min(c).alias(c) for c in others],
+    )
+    return single.where("_n = 1").select(*cols)
 
 
 def team_lookup(team_map: DataFrame, on_conflict: str = "unresolved") -> DataFrame:
