@@ -14,6 +14,7 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession
 
 from scorebook.operators import documents as D
+from scorebook.operators import graphs as G
 from scorebook.operators import lookups as L
 from scorebook.operators import model as M
 from scorebook.operators import people as P
@@ -434,3 +435,13 @@ def full_refresh(spark: SparkSession, folder: str) -> DataFrame:
     matches = W.match_attributes(W.has_deliveries(docs), teams, venues)
     build_model(spark, wide, matches)
     return sinks.export_namespace(spark, MODEL_NAMESPACE, f"{out}/export")
+
+
+# ---------------------------------------------------------------- graphs
+
+def team_pagerank(spark: SparkSession, folder: str) -> DataFrame:
+    return G.team_pagerank(T.documents(spark, folder), T.team_lookup(spark, folder))
+
+
+def player_components(spark: SparkSession, folder: str) -> DataFrame:
+    return G.player_components(T.documents(spark, folder))
