@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from scorebook.operators import documents as D
 from scorebook.operators import graphs as G
+from scorebook.operators import learning as ML
 from scorebook.operators import lookups as L
 from scorebook.operators import model as M
 from scorebook.operators import people as P
@@ -445,3 +446,22 @@ def team_pagerank(spark: SparkSession, folder: str) -> DataFrame:
 
 def player_components(spark: SparkSession, folder: str) -> DataFrame:
     return G.player_components(T.documents(spark, folder))
+
+
+# ---------------------------------------------------------------- models
+
+def win_probability_model(spark: SparkSession, folder: str) -> DataFrame:
+    return ML.win_probability_model(T.documents(spark, folder), T.team_lookup(spark, folder),
+                                    T.venue_lookup(spark, folder))
+
+
+def wicket_risk_model(spark: SparkSession, folder: str) -> DataFrame:
+    return ML.wicket_risk_model(T.documents(spark, folder), T.team_lookup(spark, folder))
+
+
+def first_innings_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    return ML.first_innings_forecast(T.documents(spark, folder))
+
+
+def player_role_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    return ML.player_role_clusters(T.documents(spark, folder))
