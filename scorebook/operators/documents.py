@@ -156,6 +156,7 @@ def deliveries(
     *,
     people: bool = False,
     batting_order: bool = False,
+    ranked: bool = False,
     carry: Sequence[Column] = (),
     innings_carry: Iterable[str] = ("batting_team", "declared"),
 ) -> DataFrame:
@@ -183,6 +184,11 @@ def deliveries(
     ``array_distinct``, which keeps first occurrences in order, so it needs
     neither a shuffle nor a join.
 
+    With ``ranked=True`` the innings' deliveries are sorted by (over, ball,
+    position) inside the innings row and ``over_rank`` gives each delivery's
+    0-based place in that order, the order numbering follows; it replaces a
+    window (and its sort of every delivery row) with a sort of one small array.
+
     The higher-order functions only tag each delivery with its over and ball;
     fields and registry lookups are read after the explode, inside the
     generated code of the projection.
@@ -207,15 +213,24 @@ def deliveries(
     keys = ["match_id", "inning_num", "innings_id", *inn_cols, *doc_cols]
     staged = inn.select(*keys, *(["_people"] if people else []), flat.alias("_flat"))
     if batting_order:
-        # Names in order of first appearance (a few dozen per innings), then
-        # their ids, de-duplicated again: an id's place is the first
-        # appearance of any of its spellings, and unresolved names share the
-        # place of the first of them.
+        # Names in document order of first appearance (a few dozen per
+        # innings), then their ids, de-duplicated again: an id's place is the
+        # first appearance of any of its spellings, and unresolved names
+        # share the place of the first of them.
         names = F.array_distinct(
             F.flatten(F.transform("_flat", lambda x: F.array(x["d"]["batter"], x["d"]["non_striker"])))
         )
         ids = F.array_distinct(F.transform(names, lambda n: C.lookup(F.col("_people"), n)))
         staged = staged.withColumn("_players", ids)
+    if ranked:
+        # Keep the document position (innings_row_id) and sort on (over, ball, position).
+        staged = staged.withColumn(
+            "_flat",
+            F.array_sort(
+                F.transform("_flat", lambda x, k: F.struct(x["over"].alias("over"), x["ball"].alias("ball"),
+                                                           k.alias("pos"), x["d"].alias("d")))
+            ),
+        )
     exploded = staged.select(
         *keys,
         *(["_people"] if people else []),
@@ -224,11 +239,12 @@ def deliveries(
     )
     d = F.col("_x.d")
     first = F.get(d["wickets"], 0)
+    position = F.col("_x.pos") if ranked else F.col("_pos")
     cols = [
         F.col("match_id"),
         F.col("inning_num"),
         F.col("innings_id"),
-        (F.col("_pos") + 1).cast("bigint").alias("innings_row_id"),
+        (position + 1).cast("bigint").alias("innings_row_id"),
         F.col("_x.over").alias("over"),
         F.col("_x.ball").alias("ball"),
         d["batter"].alias("batter"),
@@ -262,6 +278,8 @@ def deliveries(
         cols.append(_resolved_wickets(ppl, d["wickets"]).alias("wickets_resolved"))
     if batting_order:
         cols.append(F.array_position("_players", C.lookup(F.col("_people"), d["batter"])).alias("batting_order"))
+    if ranked:
+        cols.append(F.col("_pos").cast("bigint").alias("over_rank"))
     cols += [F.col(c) for c in inn_cols + doc_cols]
     return exploded.select(*cols)
 

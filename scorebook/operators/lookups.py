@@ -24,13 +24,15 @@ class LookupConflictError(ValueError):
     """A lookup key maps to more than one distinct row."""
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT, stored: bool = False) -> DataFrame:
     """Broadcast ``df`` when it has at most ``max_rows`` rows, else leave the join to Spark.
 
-    The rows are checkpointed first, so counting them and joining them read
-    the same small stored copy instead of computing it twice.
+    Unless ``df`` is already stored, its rows are checkpointed first, so
+    counting them and joining them read the same small copy instead of
+    computing it twice.
     """
-    df = df.checkpoint(eager=True)
+    if not stored:
+        df = df.checkpoint(eager=True)
     n = df.count()
     return F.broadcast(df) if n <= max_rows else df
 

@@ -130,10 +130,10 @@ def dimensions(wide: DataFrame, matches: DataFrame, compat: bool = False) -> dic
 
 
 def _key_join(fact: DataFrame, dim: DataFrame, on: list[tuple[str, str]], keep: str, compat: bool,
-              small: bool = True) -> DataFrame:
+              small: bool = True, stored: bool = False) -> DataFrame:
     d = dim.select(*[F.col(dc).alias(f"_k_{dc}") for _, dc in on], F.col(keep))
     if small:
-        d = bounded_broadcast(d)
+        d = bounded_broadcast(d, stored=stored)
     if compat:
         cond = [fact[fc] == d[f"_k_{dc}"] for fc, dc in on]
         how = "inner"
@@ -144,20 +144,25 @@ def _key_join(fact: DataFrame, dim: DataFrame, on: list[tuple[str, str]], keep:
     return joined.drop(*[f"_k_{dc}" for _, dc in on])
 
 
-def fact_deliveries(wide: DataFrame, dims: dict[str, DataFrame], compat: bool = False) -> DataFrame:
-    """Delivery fact: the measures and the surrogate key of every dimension but the calendar."""
+def fact_deliveries(wide: DataFrame, dims: dict[str, DataFrame], compat: bool = False,
+                    stored: bool = False) -> DataFrame:
+    """Delivery fact: the measures and the surrogate key of every dimension but the calendar.
+
+    ``stored`` says the dimensions are stored tables, which are then counted
+    and broadcast as they are.
+    """
     f = wide
     for role in PERSON_DIMENSIONS:
-        f = _key_join(f, dims[f"dim_{role}"], [(f"{role}_id", f"{role}_id")], f"{role}_sk", compat)
-    f = _key_join(f, dims["dim_batting_team"], [("batting_team", "batting_team")], "batting_team_sk", compat)
-    f = _key_join(f, dims["dim_bowling_team"], [("bowling_team", "bowling_team")], "bowling_team_sk", compat)
+        f = _key_join(f, dims[f"dim_{role}"], [(f"{role}_id", f"{role}_id")], f"{role}_sk", compat, stored=stored)
+    f = _key_join(f, dims["dim_batting_team"], [("batting_team", "batting_team")], "batting_team_sk", compat, stored=stored)
+    f = _key_join(f, dims["dim_bowling_team"], [("bowling_team", "bowling_team")], "bowling_team_sk", compat, stored=stored)
     if compat:
-        f = _key_join(f, dims["dim_innings"], [("inning_num", "inning_sk")], "inning_sk", compat)
-        f = _key_join(f, dims["dim_wicket_type"], [("wicket_type", "wicket_type")], "wicket_type_sk", compat)
+        f = _key_join(f, dims["dim_innings"], [("inning_num", "inning_sk")], "inning_sk", compat, stored=stored)
+        f = _key_join(f, dims["dim_wicket_type"], [("wicket_type", "wicket_type")], "wicket_type_sk", compat, stored=stored)
     else:
         f = f.withColumn("inning_sk", F.col("inning_num"))
         kinds = dims["dim_wicket_type"].where("wicket_type_sk > 0")
-        f = _key_join(f, kinds, [("wicket_type", "wicket_type")], "wicket_type_sk", compat)
+        f = _key_join(f, kinds, [("wicket_type", "wicket_type")], "wicket_type_sk", compat, stored=stored)
         f = f.withColumn(
             "wicket_type_sk", F.when(F.col("wicket_type").isNull(), F.lit(-1)).otherwise(F.col("wicket_type_sk"))
         )

@@ -15,6 +15,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
+# Largest input numbered by a single ordered window after its size is checked.
+SINGLE_TASK_ROWS = 100_000
+
+
 def _partitions(df: DataFrame, partitions: int | None) -> int:
     if partitions:
         return partitions
@@ -39,6 +43,11 @@ def dense_number(
     # checkpoint in the shared checkpoint folder computes it once and cuts
     # its lineage, instead of scanning the source twice.
     df = df.checkpoint(eager=True)
+    if df.count() <= SINGLE_TASK_ROWS:
+        # Proven small (dimensions of teams, kinds, innings numbers): one
+        # ordered window over the stored rows is cheaper than ranging them.
+        whole = Window.orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        return df.withColumn(out, (F.sum(w).over(whole) - w + 1).cast("bigint"))
     ranged = df.repartitionByRange(n, *order).withColumn("_pid", F.spark_partition_id())
     within = Window.partitionBy("_pid").orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     numbered = ranged.withColumn("_run", F.sum(w).over(within) - w)

@@ -54,11 +54,12 @@ def _order_keys() -> list[Column]:
 
 
 def innings_starts(docs: DataFrame, compat: bool = False, partitions: int | None = None) -> DataFrame:
-    """Per match, a map from innings number to the innings' first global row id.
+    """Per match, a map from innings number to the innings' first row ids.
 
-    Innings are ordered by start date, end date (NULL last) and innings id as
-    text, and each takes as many numbers as it has deliveries (fan-out rows
-    under ``compat``). Sizes come from array lengths, so nothing is unnested
+    ``row`` is the first global number: innings are ordered by start date,
+    end date (NULL last) and innings id as text, and each takes as many
+    numbers as it has deliveries (fan-out rows under ``compat``). ``match``
+    is the first number within the match, innings ordered by id as text. Sizes come from array lengths, so nothing is unnested
     per delivery and only one small row per innings reaches the exchange.
     """
     i = F.col("info")
@@ -82,9 +83,10 @@ def innings_starts(docs: DataFrame, compat: bool = False, partitions: int | None
         "_w > 0"
     )
     numbered = dense_number(sized, _order_keys(), "_start", weight="_w", partitions=partitions)
-    return numbered.groupBy("match_id").agg(
-        F.map_from_entries(F.collect_list(F.struct("inning_num", "_start"))).alias("innings_start")
-    )
+    in_match = Window.partitionBy("match_id").orderBy("innings_id").rowsBetween(Window.unboundedPreceding, 0)
+    numbered = numbered.withColumn("_mstart", F.sum("_w").over(in_match) - F.col("_w") + 1)
+    entry = F.struct("inning_num", F.struct(F.col("_start").alias("row"), F.col("_mstart").alias("match")))
+    return numbered.groupBy("match_id").agg(F.map_from_entries(F.collect_list(entry)).alias("innings_start"))
 
 
 MATCH_COLUMNS = (
@@ -163,35 +165,52 @@ def match_attributes(docs: DataFrame, teams: DataFrame, venues: DataFrame, compa
     )
 
 
-def numbered_deliveries(dl: DataFrame, starts: DataFrame, compat: bool = False) -> DataFrame:
-    """Add ``ball`` (under ``compat``), ``match_row_id`` and ``row_id`` to deliveries.
+def numbered_deliveries(dl: DataFrame, compat: bool = False) -> DataFrame:
+    """Add ``row_id`` and ``match_row_id`` (and the fan-out ``ball`` under ``compat``).
 
-    ``dl`` should come from documents partitioned by match
-    (``documents.co_partition``): the windows then need no exchange, and the
-    join with ``starts`` (``innings_starts``) on ``match_id`` only moves the
-    small side.
+    ``dl`` comes from ``documents.deliveries(..., ranked=True)`` over documents
+    joined with ``innings_starts``. By default a delivery's numbers are its
+    innings' first numbers plus its rank in (over, ball, position) order, so
+    no window is needed. Under ``compat`` a delivery takes as many numbers as
+    its fan-out rows, so running sums are taken with windows; the documents
+    are partitioned by match by the join, so those windows need no exchange.
     """
-    w = fanout_width(F.col("wickets")) if compat else F.lit(1).cast("bigint")
-    dl = dl.withColumn("_w", w)
-    in_innings = Window.partitionBy("match_id", "inning_num").orderBy("over", "ball", "innings_row_id")
-    in_match = Window.partitionBy("match_id").orderBy("innings_id", "over", "ball", "innings_row_id")
+    start = F.element_at("innings_start", F.col("inning_num"))
+    if not compat:
+        return dl.withColumn("row_id", (start["row"] + F.col("over_rank")).cast("bigint")).withColumn(
+            "match_row_id", (start["match"] + F.col("over_rank")).cast("bigint")
+        ).drop("innings_start", "over_rank")
+    dl = dl.withColumn("_w", fanout_width(F.col("wickets")))
     running = Window.unboundedPreceding, Window.currentRow
-    dl = dl.withColumn("_pre", F.sum("_w").over(in_innings.rowsBetween(*running)) - F.col("_w"))
-    dl = dl.withColumn("match_row_id", F.sum("_w").over(in_match.rowsBetween(*running)) - F.col("_w") + 1)
-    if compat:
-        in_over = Window.partitionBy("match_id", "inning_num", "over").orderBy("innings_row_id")
-        dl = dl.withColumn("ball", F.sum("_w").over(in_over.rowsBetween(*running)) - F.col("_w") + 1)
-    joined = dl.join(starts, "match_id", "left")
-    return joined.withColumn(
-        "row_id", (F.element_at("innings_start", F.col("inning_num")) + F.col("_pre")).cast("bigint")
-    ).drop("innings_start", "_pre", "_w")
+    in_innings = Window.partitionBy("match_id", "inning_num").orderBy("over_rank").rowsBetween(*running)
+    in_over = Window.partitionBy("match_id", "inning_num", "over").orderBy("innings_row_id").rowsBetween(*running)
+    dl = dl.withColumn("_pre", F.sum("_w").over(in_innings) - F.col("_w"))
+    dl = dl.withColumn("ball", F.sum("_w").over(in_over) - F.col("_w") + 1)
+    return (
+        dl.withColumn("row_id", (start["row"] + F.col("_pre")).cast("bigint"))
+        .withColumn("match_row_id", (start["match"] + F.col("_pre")).cast("bigint"))
+        .drop("innings_start", "over_rank", "_pre", "_w")
+    )
+
+
+def with_innings_starts(docs: DataFrame, compat: bool = False, partitions: int | None = None) -> DataFrame:
+    """The documents joined with their innings' first row ids, partitioned by match.
+
+    The join moves the compact documents once; every later step is narrow.
+    """
+    starts = innings_starts(docs, compat=compat, partitions=partitions)
+    # An explicit partition count: each document unnests into hundreds of
+    # rows, so sizing these partitions by their shuffled bytes (as adaptive
+    # coalescing would) leaves too few tasks for the work that follows.
+    n = partitions or int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return docs.repartition(n, "match_id").join(starts.repartition(n, "match_id"), "match_id", "left")
 
 
 def delivery_numbering(docs: DataFrame, partitions: int | None = None) -> DataFrame:
     """Ball in over, number within the match and global chronological row id, one row per delivery."""
-    docs_p = D.co_partition(docs, partitions)
-    dl = D.deliveries(docs_p, innings_carry=())
-    n = numbered_deliveries(dl, innings_starts(docs, partitions=partitions))
+    docs_n = with_innings_starts(docs, partitions=partitions)
+    dl = D.deliveries(docs_n, ranked=True, innings_carry=(), carry=[F.col("innings_start")])
+    n = numbered_deliveries(dl)
     return n.select("match_id", "innings_id", "innings_row_id", "over", "ball", "match_row_id", "row_id")
 
 
@@ -223,11 +242,12 @@ def delivery_frame(
     numbered: bool = True,
 ) -> DataFrame:
     """Deliveries with every wide column; ``numbered=False`` skips the three numbering columns."""
-    docs_p = D.co_partition(docs, partitions) if numbered else docs
-    enriched = match_attributes(docs_p, teams, venues, compat=compat)
-    j = D.deliveries(enriched, batting_order=True, carry=[F.col(c) for c in MATCH_COLUMNS])
+    docs_n = with_innings_starts(docs, compat=compat, partitions=partitions) if numbered else docs
+    enriched = match_attributes(docs_n, teams, venues, compat=compat)
+    carry = [F.col(c) for c in MATCH_COLUMNS] + ([F.col("innings_start")] if numbered else [])
+    j = D.deliveries(enriched, batting_order=True, ranked=numbered, carry=carry)
     if numbered:
-        j = numbered_deliveries(j, innings_starts(docs, compat=compat, partitions=partitions), compat=compat)
+        j = numbered_deliveries(j, compat=compat)
     else:
         j = j.withColumn("row_id", F.lit(None).cast("bigint")).withColumn(
             "match_row_id", F.lit(None).cast("bigint")

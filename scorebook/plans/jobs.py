@@ -134,10 +134,9 @@ def build_model(spark: SparkSession, wide: DataFrame, matches: DataFrame, compat
                 namespace: str = MODEL_NAMESPACE) -> dict[str, DataFrame]:
     """Build and store the thirteen model tables in ``namespace``; returns the stored tables."""
     ns = _namespace(spark, namespace)
-    built = M.star_schema(wide, matches, compat)
-    stored = {}
-    for name, df in built.items():
-        stored[name] = sinks.save_table(df, ns, name)
+    stored = {name: sinks.save_table(df, ns, name) for name, df in M.dimensions(wide, matches, compat).items()}
+    fact = M.fact_deliveries(wide, stored, compat, stored=True)
+    stored["fact_deliveries"] = sinks.save_table(fact, ns, "fact_deliveries")
     return stored
 
 
