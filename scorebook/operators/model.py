@@ -7,7 +7,7 @@ and the dimensions hold a NULL member, so every key resolves. Dimensions whose
 size is bounded by people or teams are broadcast after a row-count check;
 the two that grow with matches and innings are shuffle-joined.
 
-``compat=True`` gives the original model instead: person dimensions distinct
+``compat=True`` gives the legacy model instead: person dimensions distinct
 on (name, id), ``default_overs`` holding balls per over, and inner joins that
 keep only fielded, non-retirement dismissals.
 """
@@ -46,7 +46,7 @@ def person_dimension(wide: DataFrame, role: str, compat: bool = False) -> DataFr
     """``<role>_sk, <role>, <role>_id``: one row per id with its smallest spelling.
 
     A NULL id forms one member with a NULL name. Under ``compat`` every
-    distinct (name, id) pair is a member, as in the original model.
+    distinct (name, id) pair is a member, as in the legacy model.
     """
     rid = f"{role}_id"
     if compat:

@@ -1,14 +1,17 @@
 """The one-row-per-delivery wide table, its numbering and batting order.
 
-Plan shape: documents are hash-partitioned by match once; deliveries are
-unnested from them and joined to the one-row-per-match attribute table on
-``match_id`` alone, so that join, the per-match and per-over windows and the
-per-innings batting order run without further exchanges. The global,
-chronological ``row_id`` comes from a range-partitioned numbering of the
-much smaller innings table (``numbering.dense_number``), joined back per match.
+Plan shape: a one-row-per-innings table of sizes is numbered over the global
+chronological order (``numbering.dense_number``, range-partitioned) and
+gathered per match; it is joined to the compact documents on ``match_id``
+(the only exchange of document data), the lookups are broadcast-joined to
+the document rows, and the deliveries are unnested last. Within an innings
+the deliveries are sorted inside the row, so ``row_id`` and
+``match_row_id`` are the innings' first numbers plus the delivery's rank and
+no delivery row is shuffled or sorted. Batting order is computed on the
+innings row as well.
 
 Two modes. By default each delivery takes one number and the toss winner is
-the toss winner. ``compat=True`` reproduces the original pipeline: numbers are
+the toss winner. ``compat=True`` gives the legacy layout: numbers are
 handed out over the delivery x wicket x fielder fan-out before it is undone
 (so balls and row ids have gaps), the venue comes from the lookup (NULL when
 unmapped) and ``toss_winner`` holds the canonical match winner when there is one.
@@ -139,7 +142,7 @@ def match_attributes(docs: DataFrame, teams: DataFrame, venues: DataFrame, compa
     m = canonical(base, teams, "team_01", league="league")
     m = canonical(m, teams, "team_02")
     if compat:
-        # The original pipeline fills the toss winner from the match winner's lookup row.
+        # The legacy layout fills the toss winner from the match winner's lookup row.
         t = teams.select(F.col("team_name").alias("_wn"), F.col("team_name_map").alias("_wm"))
         m = m.join(t, m["winner"] == t["_wn"], "left").withColumn(
             "toss_winner", F.coalesce(F.col("_wm"), F.col("toss_winner"))

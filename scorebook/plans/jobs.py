@@ -116,7 +116,7 @@ def wide_table(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def wide_table_compat(spark: SparkSession, folder: str) -> DataFrame:
-    """The wide table as the original pipeline numbers and labels it, stored as ``wide.cricket_compat``."""
+    """The wide table in the legacy layout (fan-out numbering, winner as toss winner), stored as ``wide.cricket_compat``."""
     return store_wide(spark, _wide(spark, folder, compat=True), "cricket_compat")
 
 
@@ -147,7 +147,7 @@ def star_schema(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def fact_fielded_dismissals(spark: SparkSession, folder: str) -> DataFrame:
-    """The original model's fact, whose inner joins keep only fielded, non-retirement dismissals."""
+    """The legacy fact, whose inner joins keep only fielded, non-retirement dismissals."""
     wide = wide_table_compat(spark, folder)
     stored = build_model(spark, wide, _matches(spark, folder, compat=True), compat=True, namespace="model_compat")
     return stored["fact_deliveries"]

@@ -1,4 +1,4 @@
-"""Struct flattening, on the cases the original unit tests used."""
+"""Struct flattening: plain fields, clashing renames, exclusions and missing columns."""
 
 from __future__ import annotations
 
