@@ -3,7 +3,8 @@
 Plan shape: a one-row-per-innings table of sizes is numbered over the global
 chronological order (``numbering.dense_number``, range-partitioned) and
 gathered per match; it is joined to the compact documents on ``match_id``
-(the only exchange of document data), the lookups are broadcast-joined to
+(broadcast when its size allows) after the documents are spread by match,
+the lookups are broadcast-joined to
 the document rows, and the deliveries are unnested last. Within an innings
 the deliveries are sorted inside the row, so ``row_id`` and
 ``match_row_id`` are the innings' first numbers plus the delivery's rank and
@@ -24,7 +25,7 @@ from pyspark.sql import functions as F
 
 from scorebook.functions import cricket as C
 from scorebook.operators import documents as D
-from scorebook.operators.lookups import canonical
+from scorebook.operators.lookups import BROADCAST_ROW_LIMIT, canonical
 from scorebook.operators.numbering import dense_number
 
 WIDE_COLUMNS = (
@@ -197,16 +198,22 @@ def numbered_deliveries(dl: DataFrame, compat: bool = False) -> DataFrame:
 
 
 def with_innings_starts(docs: DataFrame, compat: bool = False, partitions: int | None = None) -> DataFrame:
-    """The documents joined with their innings' first row ids, partitioned by match.
-
-    The join moves the compact documents once; every later step is narrow.
+    """The documents, hash-partitioned by match, joined with their innings' first row ids.
+
+    The documents are spread by match over an explicit number of partitions:
+    each unnests into hundreds of rows, so a file split (or a partition sized
+    by its shuffled bytes, as adaptive coalescing would size it) holds far
+    more work than its bytes suggest, and the spread keeps every core busy.
+    The per-match table of first numbers is stored and counted; up to
+    ``BROADCAST_ROW_LIMIT`` matches it is broadcast, so the documents need no
+    sort for the join, and beyond that it is partitioned the same way.
     """
-    starts = innings_starts(docs, compat=compat, partitions=partitions)
-    # An explicit partition count: each document unnests into hundreds of
-    # rows, so sizing these partitions by their shuffled bytes (as adaptive
-    # coalescing would) leaves too few tasks for the work that follows.
+    starts = innings_starts(docs, compat=compat, partitions=partitions).checkpoint(eager=True)
     n = partitions or int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return docs.repartition(n, "match_id").join(starts.repartition(n, "match_id"), "match_id", "left")
+    spread = docs.repartition(n, "match_id")
+    if starts.count() <= BROADCAST_ROW_LIMIT:
+        return spread.join(F.broadcast(starts), "match_id", "left")
+    return spread.join(starts.repartition(n, "match_id"), "match_id", "left")
 
 
 def delivery_numbering(docs: DataFrame, partitions: int | None = None) -> DataFrame:
