@@ -505,3 +505,18 @@ SELECT match_id, unnest(map_keys(info.registry.people)) AS person_name,
   unnest(map_values(info.registry.people)) AS person_id
 FROM match_docs
 """
+
+WINNING_STREAKS_SQL = f"""
+WITH {_LOOKUPS}, {_RESULTS},
+t AS (SELECT team, match_id, start_date, CASE WHEN winner = team THEN 1 ELSE 0 END AS won
+      FROM mt WHERE start_date IS NOT NULL),
+o AS (SELECT *, row_number() OVER w AS pos, sum(1 - won) OVER (w ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS grp
+      FROM t WINDOW w AS (PARTITION BY team ORDER BY start_date, match_id)),
+s AS (SELECT team, grp, count(*) AS len, min(pos) AS first_pos, arg_min(match_id, pos) AS s_start,
+             arg_max(match_id, pos) AS s_end
+      FROM o WHERE won = 1 GROUP BY team, grp),
+b AS (SELECT team, len, s_start, s_end, row_number() OVER (PARTITION BY team ORDER BY len DESC, first_pos) AS rn
+      FROM s)
+SELECT a.team, coalesce(b.len, 0) AS longest, b.s_start AS streak_start, b.s_end AS streak_end
+FROM (SELECT DISTINCT team FROM t) a LEFT JOIN b ON b.team = a.team AND b.rn = 1
+"""

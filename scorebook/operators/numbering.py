@@ -48,7 +48,9 @@ def dense_number(
         # ordered window over the stored rows is cheaper than ranging them.
         whole = Window.orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
         return df.withColumn(out, (F.sum(w).over(whole) - w + 1).cast("bigint"))
-    ranged = df.repartitionByRange(n, *order).withColumn("_pid", F.spark_partition_id())
+    # The range assignment is stored once: both branches below must see the
+    # same partition of every row, and a recomputed range exchange samples anew.
+    ranged = df.repartitionByRange(n, *order).withColumn("_pid", F.spark_partition_id()).checkpoint(eager=True)
     within = Window.partitionBy("_pid").orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     numbered = ranged.withColumn("_run", F.sum(w).over(within) - w)
     totals = ranged.groupBy("_pid").agg(F.sum(w).alias("_tot"))
@@ -66,3 +68,42 @@ def surrogate_keys(df: DataFrame, key: str, order: Sequence[Column], partitions:
     """Prepend a dense surrogate key numbering ``df`` in ``order``."""
     numbered = dense_number(df, order, key, partitions=partitions)
     return numbered.select(key, *[c for c in df.columns])
+
+
+def grouped_running_sums(
+    df: DataFrame,
+    group: Sequence[str],
+    order: Sequence[Column],
+    values: dict[str, Column],
+    partitions: int | None = None,
+    broadcast_rows: int = 1_000_000,
+) -> DataFrame:
+    """Inclusive running sums of ``values`` within each ``group``, in ``order``.
+
+    A window partitioned by the group would put every row of a group into
+    one task, and one team or venue can hold a large share of all rows. Here
+    the rows are range-partitioned on (group, order) instead, so a large group
+    spans many partitions: each partition sums its own rows, and a table with
+    one row per (partition, group) gives every slice the total of the slices
+    before it. That table is broadcast when its checked size allows.
+    """
+    n = _partitions(df, partitions)
+    df = df.select("*", *[v.alias(f"_v_{k}") for k, v in values.items()]).checkpoint(eager=True)
+    keys = [F.col(g).asc_nulls_first() for g in group] + list(order)
+    ranged = df.repartitionByRange(n, *keys).withColumn("_pid", F.spark_partition_id()).checkpoint(eager=True)
+    within = Window.partitionBy("_pid", *group).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    summed = ranged.select("*", *[F.sum(f"_v_{k}").over(within).alias(f"_r_{k}") for k in values])
+    totals = ranged.groupBy("_pid", *group).agg(*[F.sum(f"_v_{k}").alias(f"_t_{k}") for k in values])
+    before = Window.partitionBy(*group).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select(
+        F.col("_pid").alias("_opid"), *[F.col(g).alias(f"_g_{g}") for g in group],
+        *[F.coalesce(F.sum(f"_t_{k}").over(before), F.lit(0)).alias(f"_o_{k}") for k in values],
+    ).checkpoint(eager=True)
+    if offsets.count() <= broadcast_rows:
+        offsets = F.broadcast(offsets)
+    cond = [summed["_pid"] == offsets["_opid"]] + [summed[g].eqNullSafe(offsets[f"_g_{g}"]) for g in group]
+    joined = summed.join(offsets, cond)
+    return joined.select(
+        *[F.col(c) for c in df.columns if not c.startswith("_v_")],
+        *[(F.col(f"_o_{k}") + F.col(f"_r_{k}")).alias(k) for k in values],
+    )

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from scorebook.functions import cricket as C
 from scorebook.operators import documents as D
 from scorebook.operators.lookups import canonical, team_columns_canonical
+from scorebook.operators.numbering import grouped_running_sums
 
 z = C.zero_if_null
 
@@ -205,12 +206,21 @@ def match_results(docs: DataFrame, teams: DataFrame) -> DataFrame:
 
 
 def winning_streaks(docs: DataFrame, teams: DataFrame) -> DataFrame:
-    """Longest run of consecutive wins per team, with the first and last match of the earliest such run."""
+    """Longest run of consecutive wins per team, with the first and last match of the earliest such run.
+
+    A team's matches are numbered, and the non-wins counted, with running sums
+    that spread a team over several tasks (``numbering.grouped_running_sums``),
+    since one team may play a large share of all matches. Consecutive wins
+    share their count of earlier non-wins, so each streak is one group of an
+    ordinary aggregate.
+    """
     r = match_results_base(docs, teams).where(F.col("start_date").isNotNull())
     t = _team_rows(r, "start_date").withColumn("won", C.flag(F.col("winner") == F.col("team")))
-    order = Window.partitionBy("team").orderBy("start_date", "match_id")
-    t = t.withColumn("_pos", F.row_number().over(order)).withColumn(
-        "_grp", F.sum(1 - F.col("won")).over(order.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    t = grouped_running_sums(
+        t.select("team", "start_date", "match_id", "won"),
+        ["team"],
+        [F.col("start_date").asc(), F.col("match_id").asc()],
+        {"_pos": F.lit(1), "_grp": 1 - F.col("won")},
     )
     runs = (
         t.where(F.col("won") == 1)
@@ -223,7 +233,7 @@ def winning_streaks(docs: DataFrame, teams: DataFrame) -> DataFrame:
         )
     )
     best = runs.groupBy("team").agg(
-        F.max_by(F.struct("length", (-F.col("_first_pos")).alias("_neg"), "streak_start", "streak_end"),
+        F.max_by(F.struct("length", "streak_start", "streak_end"),
                  F.struct("length", (-F.col("_first_pos")).alias("_neg"))).alias("_b")
     )
     all_teams = t.select("team").distinct()

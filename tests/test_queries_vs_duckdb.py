@@ -45,6 +45,7 @@ CASES = {
     "unmapped_lookups": Q.UNMAPPED_LOOKUPS_SQL,
     "league_mismatch_audit": Q.LEAGUE_MISMATCH_AUDIT_SQL,
     "archive_scan": Q.ARCHIVE_SCAN_SQL,
+    "winning_streaks": Q.WINNING_STREAKS_SQL,
 }
 
 
