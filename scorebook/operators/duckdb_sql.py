@@ -520,3 +520,43 @@ b AS (SELECT team, len, s_start, s_end, row_number() OVER (PARTITION BY team ORD
 SELECT a.team, coalesce(b.len, 0) AS longest, b.s_start AS streak_start, b.s_end AS streak_end
 FROM (SELECT DISTINCT team FROM t) a LEFT JOIN b ON b.team = a.team AND b.rn = 1
 """
+
+# Top-level match members of the arrived archives, exact repeats once.
+_MEMBERS = r"""
+m AS (
+  SELECT DISTINCT archive, member_name, body, landed_at FROM match_files
+  WHERE member_name LIKE '%.json' AND member_name NOT LIKE '%/%'
+)"""
+
+MALFORMED_QUARANTINE_SQL = rf"""
+WITH {_MEMBERS}, p AS (
+  SELECT *, regexp_replace(member_name, '\.json$', '') AS match_id,
+    CASE WHEN NOT coalesce(json_valid(body), false) OR json_type(body) <> 'OBJECT' THEN 'unparseable'
+         WHEN coalesce(json_type(body, '$.info'), 'NULL') <> 'OBJECT' THEN 'missing_info'
+         WHEN coalesce(json_type(body, '$.innings'), 'NULL') <> 'ARRAY' THEN 'missing_innings'
+         WHEN coalesce(json_type(body, '$.info.registry.people'), 'NULL') <> 'OBJECT' THEN 'missing_registry'
+    END AS reason
+  FROM m
+)
+SELECT archive, member_name, match_id, reason, landed_at FROM p WHERE reason IS NOT NULL
+"""
+
+INCREMENTAL_LANDING_SQL = rf"""
+WITH {_MEMBERS}, p AS (
+  SELECT *, regexp_replace(member_name, '\.json$', '') AS match_id,
+    coalesce(json_valid(body), false) AND json_type(body) = 'OBJECT'
+      AND json_type(body, '$.info') = 'OBJECT' AND json_type(body, '$.innings') = 'ARRAY'
+      AND json_type(body, '$.info.registry.people') = 'OBJECT' AS ok
+  FROM m
+), c AS (
+  SELECT *, row_number() OVER (PARTITION BY match_id ORDER BY landed_at, archive, member_name) AS rn FROM p
+  WHERE ok AND match_id NOT IN (SELECT match_id FROM match_docs)
+)
+SELECT match_id, archive, member_name, landed_at,
+  TRY_CAST(json_extract(body, '$.meta.revision') AS BIGINT) AS revision,
+  CAST(json_array_length(body, '$.innings') AS BIGINT) AS innings,
+  CAST(coalesce((SELECT sum(coalesce(json_array_length(x), 0))
+                 FROM unnest(json_extract(body, '$.innings[*].overs[*].deliveries')) AS t(x)), 0) AS BIGINT)
+    AS deliveries
+FROM c WHERE rn = 1
+"""

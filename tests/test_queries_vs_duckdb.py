@@ -46,6 +46,8 @@ CASES = {
     "league_mismatch_audit": Q.LEAGUE_MISMATCH_AUDIT_SQL,
     "archive_scan": Q.ARCHIVE_SCAN_SQL,
     "winning_streaks": Q.WINNING_STREAKS_SQL,
+    "malformed_quarantine": Q.MALFORMED_QUARANTINE_SQL,
+    "incremental_landing": Q.INCREMENTAL_LANDING_SQL,
 }
 
 
