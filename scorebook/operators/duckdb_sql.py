@@ -560,3 +560,78 @@ SELECT match_id, archive, member_name, landed_at,
     AS deliveries
 FROM c WHERE rn = 1
 """
+
+
+def _person_dimension_sql(role: str) -> str:
+    return f"""
+WITH {_DELIVERIES},
+m AS (SELECT {role}_id, CASE WHEN {role}_id IS NOT NULL THEN min({role}_name) END AS {role} FROM dp GROUP BY {role}_id)
+SELECT row_number() OVER (ORDER BY {role}_id NULLS LAST) AS {role}_sk, {role}, {role}_id FROM m
+"""
+
+
+# One row per id with its smallest spelling, numbered by id (NULL last).
+DIM_BATTER_SQL = _person_dimension_sql("batter")
+DIM_BOWLER_SQL = _person_dimension_sql("bowler")
+DIM_NON_STRIKER_SQL = _person_dimension_sql("non_striker")
+DIM_PLAYER_OUT_SQL = _person_dimension_sql("player_out")
+DIM_FIELDER_SQL = _person_dimension_sql("fielder")
+
+DIM_BATTING_TEAM_SQL = f"""
+WITH {_LOOKUPS}, {_DELIVERIES},
+t AS (SELECT DISTINCT coalesce(tm.team_name_map, dl.batting_team) AS batting_team
+      FROM dl LEFT JOIN tm ON tm.team_name = dl.batting_team)
+SELECT row_number() OVER (ORDER BY batting_team NULLS LAST) AS batting_team_sk, batting_team FROM t
+"""
+
+DIM_BOWLING_TEAM_SQL = f"""
+WITH {_LOOKUPS}, {_DELIVERIES},
+b AS (SELECT CASE WHEN batting_team = info.teams[1] THEN info.teams[2] ELSE info.teams[1] END AS bt FROM dl),
+t AS (SELECT DISTINCT coalesce(tm.team_name_map, bt) AS bowling_team FROM b LEFT JOIN tm ON tm.team_name = bt)
+SELECT row_number() OVER (ORDER BY bowling_team NULLS LAST) AS bowling_team_sk, bowling_team FROM t
+"""
+
+DIM_INNINGS_SQL = f"""
+WITH {_DELIVERIES}
+SELECT DISTINCT inning_num AS inning_sk,
+  CAST(inning_num AS VARCHAR) || CASE WHEN inning_num % 100 BETWEEN 11 AND 13 THEN 'th'
+    WHEN inning_num % 10 = 1 THEN 'st' WHEN inning_num % 10 = 2 THEN 'nd' WHEN inning_num % 10 = 3 THEN 'rd'
+    ELSE 'th' END || ' Inning' AS inning
+FROM dl
+"""
+
+DIM_WICKET_TYPE_SQL = f"""
+WITH {_DELIVERIES},
+k AS (SELECT DISTINCT kind FROM dl WHERE kind IS NOT NULL)
+SELECT row_number() OVER (ORDER BY kind) AS wicket_type_sk, kind AS wicket_type FROM k
+UNION ALL SELECT -1, 'not out'
+"""
+
+DIM_BATTING_ORDER_SQL = f"""
+WITH {_DELIVERIES},
+ends AS (
+  SELECT innings_id, innings_row_id, batter_id AS player_id, 1 AS prio FROM dp
+  UNION ALL SELECT innings_id, innings_row_id, non_striker_id, 2 FROM dp
+), firsts AS (
+  SELECT innings_id, player_id, min(innings_row_id * 2 + prio) AS first_seen FROM ends GROUP BY innings_id, player_id
+), ranked AS (
+  SELECT innings_id, player_id, row_number() OVER (PARTITION BY innings_id ORDER BY first_seen) AS batting_order
+  FROM firsts
+), t AS (
+  SELECT DISTINCT dp.innings_id, dp.batter_id, CASE WHEN dp.batter_id IS NOT NULL THEN r.batting_order END AS batting_order
+  FROM dp LEFT JOIN ranked r ON r.innings_id = dp.innings_id AND r.player_id = dp.batter_id
+)
+SELECT row_number() OVER (ORDER BY innings_id, batter_id NULLS LAST) AS batting_order_sk, innings_id, batter_id,
+  batting_order
+FROM t
+"""
+
+DIM_DATE_SQL = f"""
+WITH {_DELIVERIES},
+b AS (SELECT date_trunc('year', min(TRY_CAST(info.dates[1] AS DATE))) AS lo,
+             date_trunc('year', max(TRY_CAST(info.dates[1] AS DATE))) + INTERVAL 1 YEAR AS hi FROM dl),
+d AS (SELECT CAST(unnest(generate_series(lo, hi, INTERVAL 1 DAY)) AS DATE) AS date FROM b WHERE lo IS NOT NULL)
+SELECT date, CAST(year(date) AS INTEGER) AS year, CAST(month(date) AS INTEGER) AS month,
+  strftime(date, '%b') AS month_name
+FROM d
+"""

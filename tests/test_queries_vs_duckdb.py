@@ -48,6 +48,17 @@ CASES = {
     "winning_streaks": Q.WINNING_STREAKS_SQL,
     "malformed_quarantine": Q.MALFORMED_QUARANTINE_SQL,
     "incremental_landing": Q.INCREMENTAL_LANDING_SQL,
+    "dim_batter": Q.DIM_BATTER_SQL,
+    "dim_bowler": Q.DIM_BOWLER_SQL,
+    "dim_non_striker": Q.DIM_NON_STRIKER_SQL,
+    "dim_player_out": Q.DIM_PLAYER_OUT_SQL,
+    "dim_fielder": Q.DIM_FIELDER_SQL,
+    "dim_batting_team": Q.DIM_BATTING_TEAM_SQL,
+    "dim_bowling_team": Q.DIM_BOWLING_TEAM_SQL,
+    "dim_innings": Q.DIM_INNINGS_SQL,
+    "dim_wicket_type": Q.DIM_WICKET_TYPE_SQL,
+    "dim_batting_order": Q.DIM_BATTING_ORDER_SQL,
+    "dim_date": Q.DIM_DATE_SQL,
 }
 
 
