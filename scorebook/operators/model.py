@@ -1,11 +1,13 @@
 """Star schema over the wide table: twelve dimensions and the delivery fact.
 
 Surrogate keys are dense and ordered by the natural key (NULL last) through
-``numbering.dense_number``, so no dimension is numbered in a single task. The
+``numbering.dense_number``, which numbers in one task only a dimension whose
+row count it has checked to be small, and spreads larger ones. The
 fact keeps one row per delivery: every join is a left join on a null-safe key
-and the dimensions hold a NULL member, so every key resolves. Dimensions whose
-size is bounded by people or teams are broadcast after a row-count check;
-the two that grow with matches and innings are shuffle-joined.
+and the dimensions hold a NULL member, so every key resolves. Each dimension
+is broadcast only after its row count is checked against a limit, and
+shuffle-joined beyond it (the batting-order and match dimensions grow with
+the data and cross it first).
 
 ``compat=True`` gives the legacy model instead: person dimensions distinct
 on (name, id), ``default_overs`` holding balls per over, and inner joins that
@@ -166,11 +168,13 @@ def fact_deliveries(wide: DataFrame, dims: dict[str, DataFrame], compat: bool =
         f = f.withColumn(
             "wicket_type_sk", F.when(F.col("wicket_type").isNull(), F.lit(-1)).otherwise(F.col("wicket_type_sk"))
         )
+    # These two grow with matches and innings: broadcast while their checked
+    # row count allows, shuffle-joined beyond it.
     f = _key_join(
         f, dims["dim_batting_order"], [("innings_id", "innings_id"), ("batter_id", "batter_id")],
-        "batting_order_sk", compat, small=False,
+        "batting_order_sk", compat, stored=stored,
     )
-    f = _key_join(f, dims["dim_match_info"], [("match_id", "match_id")], "match_sk", compat, small=False)
+    f = _key_join(f, dims["dim_match_info"], [("match_id", "match_id")], "match_sk", compat, stored=stored)
     return f.select(
         *FACT_MEASURES,
         *[F.col(k).cast("int" if k == "inning_sk" else "bigint").alias(k) for k in FACT_KEYS],
