@@ -23,6 +23,7 @@ from scorebook.functions import cricket as C
 from scorebook.operators import documents as D
 from scorebook.operators import reports as R
 from scorebook.operators.lookups import canonical
+from scorebook.operators.numbering import grouped_running_sums
 
 SPLIT = _dt.date(2022, 1, 1)
 
@@ -47,8 +48,9 @@ def win_probability_model(docs: DataFrame, teams: DataFrame, venues: DataFrame,
     """Probability that ``team_01`` wins, from what is known before play.
 
     Features: each side's smoothed win rate and number of matches over
-    strictly earlier decided matches (a range window per team ending the day
-    before), who won the toss and chose what, format, gender and team type.
+    strictly earlier decided matches (running totals per team without the
+    same day's matches), who won the toss and chose what, format, gender and
+    team type.
     """
     i = F.col("info")
     base = docs.select(
@@ -75,11 +77,18 @@ def win_probability_model(docs: DataFrame, teams: DataFrame, venues: DataFrame,
         m.select("match_id", "_day", F.col("team_02").alias("team"), (F.col("winner") == F.col("team_02"))
                  .cast("int").alias("won"))
     )
-    earlier = Window.partitionBy("team").orderBy("_day").rangeBetween(Window.unboundedPreceding, -1)
-    form = sides.select(
+    # Running totals per team, spread over tasks so a team playing a large
+    # share of all matches is not one window task; the matches of the same
+    # day (a handful per team) are then taken back out, leaving strictly
+    # earlier results only.
+    run = grouped_running_sums(
+        sides, ["team"], [F.col("_day").asc(), F.col("match_id").asc()], {"_n": F.lit(1), "_w": F.col("won")}
+    )
+    same_day = Window.partitionBy("team", "_day").orderBy("match_id").rowsBetween(Window.unboundedPreceding, 0)
+    form = run.select(
         "match_id", "team",
-        F.coalesce(F.count("won").over(earlier), F.lit(0)).alias("played"),
-        F.coalesce(F.sum("won").over(earlier), F.lit(0)).alias("wins"),
+        (F.col("_n") - F.count(F.lit(1)).over(same_day)).alias("played"),
+        (F.col("_w") - F.sum("won").over(same_day)).alias("wins"),
     ).withColumn("rate", (F.col("wins") + 1.0) / (F.col("played") + 2.0))
     f1 = form.select("match_id", F.col("team").alias("team_01"), F.col("rate").alias("rate_01"),
                      F.log1p("played").alias("exp_01"))
