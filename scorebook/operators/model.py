@@ -74,7 +74,9 @@ def dim_innings(wide: DataFrame) -> DataFrame:
 def dim_wicket_type(wide: DataFrame) -> DataFrame:
     kinds = wide.where(F.col("wicket_type").isNotNull()).select("wicket_type").distinct()
     numbered = surrogate_keys(kinds, "wicket_type_sk", [F.col("wicket_type").asc()])
-    not_out = wide.sparkSession.createDataFrame([(-1, "not out")], "wicket_type_sk bigint, wicket_type string")
+    not_out = wide.sparkSession.range(1).select(
+        F.lit(-1).cast("bigint").alias("wicket_type_sk"), F.lit("not out").alias("wicket_type")
+    )
     return numbered.unionByName(not_out)
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from scorebook.operators import lookups as L
 
@@ -34,3 +35,22 @@ def team_lookup(spark: SparkSession, folder: str, on_conflict: str = "unresolved
 
 def venue_lookup(spark: SparkSession, folder: str, on_conflict: str = "unresolved") -> DataFrame:
     return L.venue_lookup(read_table(spark, folder, "venue_map"), on_conflict)
+
+
+def read_team_csv(spark: SparkSession, path: str) -> DataFrame:
+    """A team lookup kept as CSV with a header: ``league, team_name, team_name_map``."""
+    return spark.read.option("header", True).schema("league string, team_name string, team_name_map string").csv(path)
+
+
+def read_venue_csv(spark: SparkSession, path: str) -> DataFrame:
+    """A venue lookup kept as CSV with a header; columns are picked by name, extra ones ignored."""
+    df = spark.read.option("header", True).option("inferSchema", False).csv(path)
+    cols = ["venue", "ground", "city", "country"]
+    capacity = F.col("capacity").try_cast("bigint") if "capacity" in df.columns else F.lit(None).cast("bigint")
+    return df.select(*cols, capacity.alias("capacity"))
+
+
+def register_views(spark: SparkSession, paths: dict[str, str]) -> None:
+    """Expose stored Parquet tables as temporary views under the given names."""
+    for name, path in paths.items():
+        spark.read.parquet(path).createOrReplaceTempView(name)

@@ -32,3 +32,35 @@ def test_compaction_keeps_the_rows(spark, tmp_path):
     out = sinks.compact(spark, src, dst, files=1)
     assert sorted(r.id for r in out.collect()) == list(range(400))
     assert len([f for f in (tmp_path / "compact").iterdir() if f.name.endswith(".parquet")]) == 1
+
+
+def test_json_folder_reader(spark, tmp_path):
+    from tests.documents import document
+
+    # Made-up files: a valid document, a truncated one, one without a registry, and one in a subfolder.
+    good = document("1000001", [], {"A": "id-a"})
+    good.pop("match_id")
+    good.pop("landed_at")
+    (tmp_path / "1000001.json").write_text(json.dumps(good, default=str))
+    (tmp_path / "1000002.json").write_text('{"meta": {"revision": 1}, "info": {')
+    bare = dict(good, info={k: v for k, v in good["info"].items() if k != "registry"})
+    (tmp_path / "1000003.json").write_text(json.dumps(bare))
+    (tmp_path / "old").mkdir()
+    (tmp_path / "old" / "1000004.json").write_text(json.dumps(good))
+    rows = {r.match_id: r for r in LD.read_json_documents(spark, str(tmp_path)).collect()}
+    assert set(rows) == {"1000001", "1000002", "1000003"}
+    assert (rows["1000001"].reason, rows["1000002"].reason, rows["1000003"].reason) == (
+        None, "unparseable", "missing_registry")
+    assert rows["1000001"].doc.info.registry.people == {"A": "id-a"}
+
+
+def test_csv_lookups_by_name(spark, tmp_path):
+    from scorebook.sources import tables as T
+
+    (tmp_path / "teams.csv").write_text("league,team_name,team_name_map\r\nL1,Old Name,New Name\r\n")
+    (tmp_path / "venues.csv").write_text("country,venue,ground,city,extra\nLand,V1,G1,unknown,x\n")
+    assert [tuple(r) for r in T.read_team_csv(spark, str(tmp_path / "teams.csv")).collect()] == [
+        ("L1", "Old Name", "New Name")]
+    v = T.read_venue_csv(spark, str(tmp_path / "venues.csv"))
+    assert v.columns == ["venue", "ground", "city", "country", "capacity"]
+    assert tuple(v.first()) == ("V1", "G1", "unknown", "Land", None)
