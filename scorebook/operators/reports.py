@@ -472,16 +472,32 @@ def top_scorers_per_season(docs: DataFrame, k: int = 5) -> DataFrame:
 
 
 def rolling_batter_form(docs: DataFrame, span: int = 10) -> DataFrame:
+    """Runs over each batter's last ``span`` innings, at every innings batted.
+
+    Positions and cumulative runs come from running sums that spread a
+    batter's innings over tasks (``numbering.grouped_running_sums``); the
+    rolling total is the cumulative runs minus those ``span`` innings
+    earlier, found by an equi-join on (batter, position).
+    """
     dl = _people_deliveries(docs, carry=[C.as_date(C.first_element(F.col("info.dates"))).alias("start_date")])
     inns = dl.where(F.col("batter_id").isNotNull()).groupBy("batter_id", "match_id", "inning_num", "start_date").agg(
         F.sum(z("batter_runs")).cast("bigint").alias("runs")
     )
-    order = Window.partitionBy("batter_id").orderBy(F.col("start_date").asc_nulls_last(), "match_id", "inning_num")
-    return inns.select(
+    ordered = grouped_running_sums(
+        inns,
+        ["batter_id"],
+        [F.col("start_date").asc_nulls_last(), F.col("match_id").asc(), F.col("inning_num").asc()],
+        {"innings_no": F.lit(1).cast("bigint"), "_cum": F.col("runs")},
+    )
+    earlier = ordered.select(
+        F.col("batter_id").alias("_b"), (F.col("innings_no") + span).alias("_n"), F.col("_cum").alias("_cum_before")
+    )
+    j = ordered.join(earlier, (ordered["batter_id"] == earlier["_b"]) & (ordered["innings_no"] == earlier["_n"]), "left")
+    return j.select(
         "batter_id", "match_id", "inning_num",
-        F.row_number().over(order).cast("bigint").alias("innings_no"),
+        F.col("innings_no").cast("bigint").alias("innings_no"),
         "runs",
-        F.sum("runs").over(order.rowsBetween(-(span - 1), 0)).cast("bigint").alias("rolling_runs"),
+        (F.col("_cum") - F.coalesce(F.col("_cum_before"), F.lit(0))).cast("bigint").alias("rolling_runs"),
     )
 
 
