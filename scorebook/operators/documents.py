@@ -336,24 +336,42 @@ def delivery_people(docs: DataFrame) -> DataFrame:
     )
 
 
+def _dismissal_count(d: Column) -> Column:
+    return F.size(F.filter(F.coalesce(d["wickets"], F.array()), lambda w: C.is_dismissal(w["kind"])))
+
+
+def _legal_ball(d: Column) -> Column:
+    return F.when((C.zero_if_null(d["extras"]["wides"]) == 0) & (C.zero_if_null(d["extras"]["noballs"]) == 0), 1)
+
+
+def _extras_field(name: str):
+    return lambda d: d["extras"][name]
+
+
+def _total(arr: Column, value) -> Column:
+    return F.aggregate(arr, F.lit(0).cast("bigint"), lambda a, x: a + F.coalesce(value(x), F.lit(0)).cast("bigint"))
+
+
 def innings_scorecard(docs: DataFrame) -> DataFrame:
     """Team score card per innings with at least one delivery.
 
-    Deliveries are grouped per (match, innings); on documents partitioned by
-    match the aggregate needs no exchange of its own.
+    Each figure is an ``aggregate`` over the innings' own deliveries array,
+    so the card comes straight from the innings row: nothing is unnested per
+    delivery and nothing is shuffled.
     """
-    dl = deliveries(docs)
-    z = C.zero_if_null
-    legal = (z("wides") == 0) & (z("noballs") == 0)
-    dismissals = F.size(F.filter(F.coalesce("wickets", F.array()), lambda w: C.is_dismissal(w["kind"])))
-    return dl.groupBy("match_id", "inning_num", "batting_team", "declared").agg(
-        F.sum(z("total_runs")).alias("runs"),
-        F.sum(dismissals).cast("bigint").alias("wickets"),
-        F.sum(C.flag(legal)).cast("bigint").alias("legal_balls"),
-        F.sum(z("extras")).alias("extras"),
-        F.sum(z("byes")).alias("byes"),
-        F.sum(z("legbyes")).alias("legbyes"),
-        F.sum(z("wides")).alias("wides"),
-        F.sum(z("noballs")).alias("noballs"),
-        F.sum(z("penalty")).alias("penalty"),
-    ).withColumn("declared", F.coalesce("declared", F.lit(False)))
+    inn = innings(docs)
+    dl = F.flatten(
+        F.transform(F.filter(F.col("overs"), lambda o: o["deliveries"].isNotNull()), lambda o: o["deliveries"])
+    )
+    staged = inn.select("match_id", "inning_num", "batting_team", "declared", dl.alias("_dl")).where(
+        F.size("_dl") > 0
+    )
+    return staged.select(
+        "match_id", "inning_num", "batting_team",
+        _total(F.col("_dl"), lambda d: d["runs"]["total"]).alias("runs"),
+        _total(F.col("_dl"), _dismissal_count).alias("wickets"),
+        _total(F.col("_dl"), _legal_ball).alias("legal_balls"),
+        _total(F.col("_dl"), lambda d: d["runs"]["extras"]).alias("extras"),
+        *[_total(F.col("_dl"), _extras_field(f)).alias(f) for f in ("byes", "legbyes", "wides", "noballs", "penalty")],
+        F.coalesce("declared", F.lit(False)).alias("declared"),
+    )
