@@ -336,19 +336,23 @@ def delivery_people(docs: DataFrame) -> DataFrame:
     )
 
 
-def _dismissal_count(d: Column) -> Column:
+def dismissal_count(d: Column) -> Column:
+    """Wicket entries of a delivery that are dismissals."""
     return F.size(F.filter(F.coalesce(d["wickets"], F.array()), lambda w: C.is_dismissal(w["kind"])))
 
 
-def _legal_ball(d: Column) -> Column:
+def legal_ball(d: Column) -> Column:
+    """1 for a delivery without wides or no-balls, else NULL."""
     return F.when((C.zero_if_null(d["extras"]["wides"]) == 0) & (C.zero_if_null(d["extras"]["noballs"]) == 0), 1)
 
 
-def _extras_field(name: str):
+def extras_field(name: str):
+    """The delivery's extras field ``name``."""
     return lambda d: d["extras"][name]
 
 
-def _total(arr: Column, value) -> Column:
+def array_total(arr: Column, value) -> Column:
+    """Sum of ``value`` over an array of deliveries, NULL counting 0."""
     return F.aggregate(arr, F.lit(0).cast("bigint"), lambda a, x: a + F.coalesce(value(x), F.lit(0)).cast("bigint"))
 
 
@@ -368,10 +372,10 @@ def innings_scorecard(docs: DataFrame) -> DataFrame:
     )
     return staged.select(
         "match_id", "inning_num", "batting_team",
-        _total(F.col("_dl"), lambda d: d["runs"]["total"]).alias("runs"),
-        _total(F.col("_dl"), _dismissal_count).alias("wickets"),
-        _total(F.col("_dl"), _legal_ball).alias("legal_balls"),
-        _total(F.col("_dl"), lambda d: d["runs"]["extras"]).alias("extras"),
-        *[_total(F.col("_dl"), _extras_field(f)).alias(f) for f in ("byes", "legbyes", "wides", "noballs", "penalty")],
+        array_total(F.col("_dl"), lambda d: d["runs"]["total"]).alias("runs"),
+        array_total(F.col("_dl"), dismissal_count).alias("wickets"),
+        array_total(F.col("_dl"), legal_ball).alias("legal_balls"),
+        array_total(F.col("_dl"), lambda d: d["runs"]["extras"]).alias("extras"),
+        *[array_total(F.col("_dl"), extras_field(f)).alias(f) for f in ("byes", "legbyes", "wides", "noballs", "penalty")],
         F.coalesce("declared", F.lit(False)).alias("declared"),
     )

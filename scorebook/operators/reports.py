@@ -291,10 +291,23 @@ def season_summary(docs: DataFrame) -> DataFrame:
 
 
 def over_phase_rates(docs: DataFrame) -> DataFrame:
-    dl = D.deliveries(docs, carry=[F.col("info.match_type").alias("match_type")], innings_carry=())
-    per_innings_over = dl.groupBy("match_type", "over", "match_id", "inning_num").agg(
-        F.sum(z("total_runs")).alias("_runs"),
-        F.sum(F.size(F.filter(F.coalesce("wickets", F.array()), lambda w: C.is_dismissal(w["kind"])))).alias("_w"),
+    """Runs and wickets per over number and format.
+
+    Overs, not deliveries, are unnested: each over's runs and wickets are
+    totals over its own deliveries array.
+    """
+    inn = D.innings(docs, [F.col("info.match_type").alias("match_type")])
+    ov = inn.select(
+        "match_type", "match_id", "inning_num",
+        F.explode(F.filter("overs", lambda o: F.coalesce(F.size(o["deliveries"]), F.lit(0)) > 0)).alias("o"),
+    )
+    per_over = ov.select(
+        "match_type", F.col("o.over").alias("over"), "match_id", "inning_num",
+        D.array_total(F.col("o.deliveries"), lambda d: d["runs"]["total"]).alias("_runs"),
+        D.array_total(F.col("o.deliveries"), D.dismissal_count).alias("_w"),
+    )
+    per_innings_over = per_over.groupBy("match_type", "over", "match_id", "inning_num").agg(
+        F.sum("_runs").alias("_runs"), F.sum("_w").alias("_w")
     )
     g = per_innings_over.groupBy("match_type", "over").agg(
         F.count(F.lit(1)).alias("overs_bowled"),
@@ -359,15 +372,18 @@ def dismissal_kind_summary(docs: DataFrame) -> DataFrame:
 
 
 def extras_conceded(docs: DataFrame, teams: DataFrame) -> DataFrame:
+    """Extras conceded per canonical bowling team; each innings' totals come from its own row."""
     i = F.col("info")
-    dl = D.deliveries(
-        docs,
-        carry=[C.first_element(i["teams"]).alias("_t1"), F.get(i["teams"], 1).alias("_t2")],
-        innings_carry=("batting_team",),
-    )
-    dl = dl.withColumn("bowling_team", C.bowling_team(F.col("batting_team"), F.col("_t1"), F.col("_t2")))
-    per_innings = dl.groupBy("match_id", "inning_num", "bowling_team").agg(
-        *[F.sum(z(c)).alias(c) for c in ("wides", "noballs", "byes", "legbyes", "penalty", "extras")]
+    inn = D.innings(docs, [C.first_element(i["teams"]).alias("_t1"), F.get(i["teams"], 1).alias("_t2")])
+    dl = F.flatten(F.transform(F.filter("overs", lambda o: o["deliveries"].isNotNull()), lambda o: o["deliveries"]))
+    per_innings = inn.select(
+        C.bowling_team(F.col("batting_team"), F.col("_t1"), F.col("_t2")).alias("bowling_team"),
+        dl.alias("_dl"),
+    ).where(F.size("_dl") > 0).select(
+        "bowling_team",
+        *[D.array_total(F.col("_dl"), D.extras_field(c)).alias(c) for c in ("wides", "noballs", "byes", "legbyes",
+                                                                              "penalty")],
+        D.array_total(F.col("_dl"), lambda d: d["runs"]["extras"]).alias("extras"),
     )
     per_innings = canonical(per_innings, teams, "bowling_team")
     return per_innings.groupBy("bowling_team").agg(
