@@ -635,3 +635,25 @@ SELECT date, CAST(year(date) AS INTEGER) AS year, CAST(month(date) AS INTEGER) A
   strftime(date, '%b') AS month_name
 FROM d
 """
+
+# Legacy numbering: every delivery takes one number per wicket x fielder row of
+# its fan-out, and keeps the first of them (balls and row ids have gaps).
+LEGACY_DELIVERY_NUMBERING_SQL = f"""
+WITH {_DELIVERIES},
+w AS (
+  SELECT *, greatest(1, coalesce(list_sum(list_transform(coalesce(wickets, []),
+            lambda x: greatest(1, coalesce(len(x.fielders), 0)))), 0)) AS width
+  FROM dl
+), n AS (
+  SELECT *,
+    sum(width) OVER (PARTITION BY match_id, inning_num, over ORDER BY innings_row_id
+                     ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) - width + 1 AS legacy_ball,
+    sum(width) OVER (PARTITION BY match_id ORDER BY innings_id, over, ball, innings_row_id
+                     ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) - width + 1 AS match_row_id,
+    sum(width) OVER (ORDER BY TRY_CAST(info.dates[1] AS DATE) NULLS LAST, TRY_CAST(info.dates[-1] AS DATE) NULLS LAST,
+                     innings_id, over, ball, innings_row_id
+                     ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) - width + 1 AS row_id
+  FROM w
+)
+SELECT match_id, innings_id, innings_row_id, over, legacy_ball AS ball, match_row_id, row_id FROM n
+"""

@@ -59,3 +59,12 @@ def test_wide_plan_has_no_python_and_no_window_over_deliveries(built, capsys):
     plan = capsys.readouterr().out
     assert "Generate" in plan
     assert "EvalPython" not in plan and "Window" not in plan
+
+
+def test_legacy_numbering_matches_duckdb(built, data_dir):
+    from scorebook.operators import duckdb_sql as Q
+    from tests.compare import assert_same_rows
+
+    docs, teams, venues, *_ = built
+    legacy = W.wide_table(docs, teams, venues, compat=True)
+    assert_same_rows(legacy, f"{data_dir}/sf0.001", Q.LEGACY_DELIVERY_NUMBERING_SQL)
