@@ -4,9 +4,10 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from scorebook.llm import arrow_sequences, best_fit_packing, source_mixing
+from scorebook.llm import arrow_sequences, best_fit_packing, language_id, site_quality, source_mixing
 from scorebook.llm import quality_rules as rules
 
 
@@ -19,11 +20,36 @@ def tokenizer(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
+def hashed_fold(folds: int) -> Column:
+    """A fold from 0 to ``folds - 1`` by the crc32 of the document's id as text."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Which documents are good, by their text and by the source and language they come from.
+
+    Good labelled documents are those of quality that are not toxic. A document's source is its host, and its
+    language the path there.
+    """
+    docs, labels = documents(spark, folder), spark.read.parquet(f"{folder}/labels.parquet")
+    good = labels.select("doc_id", ((F.col("quality") == 1) & (F.col("toxic") == 0)).alias("good"))
+    classifier, share = site_quality.fit_classifier(docs.select("doc_id", "text").join(good, "doc_id"))
+    return site_quality.site_quality(docs, classifier, share, F.col("source"), F.col("lang"))
+
+
 def quality_rules(spark: SparkSession, folder: str) -> DataFrame:
     """Which documents pass the quality rules, with their measures."""
     return rules.quality_rules(documents(spark, folder))
 
 
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's language, learned from three quarters of the documents that name theirs."""
+    docs = documents(spark, folder)
+    held_out = F.coalesce(hashed_fold(4) == 2, F.lit(False))
+    model = language_id.learn(docs.where(~held_out))
+    return language_id.identify(docs, model, {"doc_id": F.col("doc_id"), "held_out": held_out})
+
+
 def mixed_sources(spark: SparkSession, folder: str) -> DataFrame:
     """The order in which to read all documents so that sources keep their target weights."""
     return source_mixing.mix_sources(documents(spark, folder)).orderBy("slot", "place", "doc_id")
