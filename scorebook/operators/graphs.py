@@ -7,6 +7,8 @@ growing lineage and bounds the cost of recomputing a lost partition.
 
 from __future__ import annotations
 
+import itertools
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -24,21 +26,23 @@ def defeat_edges(docs: DataFrame, teams: DataFrame) -> DataFrame:
     return r.groupBy(loser.alias("src"), F.col("winner").alias("dst")).agg(F.count(F.lit(1)).cast("double").alias("w"))
 
 
-def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-10, max_rounds: int = 300,
-             check_every: int = 5) -> DataFrame:
+def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-10, check_every: int = 5) -> DataFrame:
     """Weighted PageRank with dangling mass spread evenly; ranks sum to 1.
 
-    ``edges``: ``src, dst, w``. Returns ``node, rank``.
+    ``edges``: ``src, dst, w``. Returns ``node, rank``; without edges, no rows. The ranks' distance to their
+    limit shrinks by ``damping`` a round, so the loop ends.
     """
     nodes = edges.select(F.col("src").alias("node")).union(edges.select(F.col("dst").alias("node"))).distinct()
     nodes = nodes.checkpoint(eager=True)
     n = nodes.count()
+    if n == 0:
+        return nodes.select("node", F.lit(0.0).alias("rank"))
     out_w = edges.groupBy("src").agg(F.sum("w").alias("_total"))
     share = edges.join(out_w, "src").select("src", "dst", (F.col("w") / F.col("_total")).alias("p")).checkpoint(eager=True)
     has_out = out_w.select(F.col("src").alias("node"), F.lit(True).alias("_out")).checkpoint(eager=True)
     ranks = nodes.select("node", F.lit(1.0 / n).alias("rank"))
     base = (1.0 - damping) / n
-    for round_no in range(1, max_rounds + 1):
+    for round_no in itertools.count(1):
         flow = share.join(ranks.withColumnRenamed("node", "src"), "src").groupBy(F.col("dst").alias("node")).agg(
             F.sum(F.col("p") * F.col("rank")).alias("_in")
         )
@@ -97,28 +101,28 @@ def player_nodes(docs: DataFrame) -> DataFrame:
     return ids.where(F.col("node").isNotNull()).distinct()
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 200) -> DataFrame:
-    """Smallest node id of each node's component, by min-label propagation.
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
+    """Smallest node id of each node's component, by alternating large-star and small-star steps.
 
-    ``edges`` must hold both directions (``a, b``). Each round a node takes the
-    smallest label among itself and its neighbours; the labels are
-    checkpointed every round and the loop stops when none changes.
+    ``nodes``: ``node``; ``edges``: ``a, b`` in either direction, repeats allowed. A large-star step links every
+    greater neighbour of a node to its smallest neighbour, a small-star step does so for the smaller ones. Both
+    keep components as they are and at least halve long chains, so the rounds grow with the logarithm of the
+    longest path. The loop ends when a round changes no edge: each component is then a star around its smallest
+    node.
     """
-    edges = edges.checkpoint(eager=True)
-    labels = nodes.select("node", F.col("node").alias("label")).checkpoint(eager=True)
-    for _ in range(max_rounds):
-        offered = edges.join(labels.withColumnRenamed("node", "a"), "a").groupBy(F.col("b").alias("node")).agg(
-            F.min("label").alias("_offer")
-        )
-        new = labels.join(offered, "node", "left").select(
-            "node", F.least("label", F.coalesce("_offer", "label")).alias("label"), (F.col("_offer") < F.col("label"))
-            .alias("_changed")
-        ).checkpoint(eager=True)
-        changed = new.where("_changed").limit(1).count()
-        labels = new.select("node", "label")
-        if changed == 0:
-            break
-    return labels
+    links = edges.where("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
+    links, before = links.checkpoint(eager=True), None
+    while (now := links.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()) != before:
+        before = now
+        both = links.union(links.select("b", "a"))
+        least = both.groupBy("a").agg(F.min("b").alias("_low")).select("a", F.least("a", "_low").alias("_low"))
+        large = both.join(least, "a").where("b > a").select(F.col("b").alias("a"), F.col("_low").alias("b")).distinct()
+        large = large.checkpoint(eager=True)
+        least = large.groupBy("a").agg(F.min("b").alias("_low"))
+        small = large.join(least, "a").where("b != _low").select(F.col("b").alias("a"), F.col("_low").alias("b"))
+        links = small.union(least.select("a", "_low")).distinct().checkpoint(eager=True)
+    return nodes.join(links.select(F.col("a").alias("node"), F.col("b").alias("_root")), "node", "left").select(
+        "node", F.coalesce("_root", "node").alias("label"))
 
 
 def player_components(docs: DataFrame) -> DataFrame:
