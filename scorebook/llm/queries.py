@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scorebook.llm import arrow_sequences, best_fit_packing, language_id, shingle_join, site_quality, source_mixing
+from scorebook.llm import arrow_sequences, best_fit_packing, language_id, paragraph_sketches, shingle_join, site_quality, source_mixing
 from scorebook.llm import quality_rules as rules
 
 
@@ -60,6 +60,11 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     return best_fit_packing.pack(documents(spark, folder), tokenizer("byte_bpe_50k.json"))
 
 
+def version_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's fingerprint, and how near an edited version and the next document come to it."""
+    return paragraph_sketches.version_fingerprints(documents(spark, folder))
+
+
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's group of near duplicates: five-word shingles, similarity of 0.75 or more."""
     return shingle_join.shingle_groups(documents(spark, folder))
