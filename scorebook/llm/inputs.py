@@ -58,3 +58,22 @@ def batches(columns: dict[str, Iterable], schema: pa.Schema, rows: int = 20_000)
     """Columns held in memory as record batches of at most ``rows`` rows."""
     table = pa.table([pa.array(columns[f.name], f.type) for f in schema], schema=schema)
     yield from table.to_batches(max_chunksize=rows)
+
+
+def bit_filter(keys: DataFrame, bits: int) -> np.ndarray:
+    """A set of 64-bit keys (the only column) as a filter of ``bits`` bits: none is missed, few others pass.
+
+    The tasks' bits are merged by Spark; ``bits / 8`` bytes reach the driver, however many keys there are.
+    """
+    bit = F.pmod(F.col(keys.columns[0]), F.lit(bits))
+    filled = keys.groupBy(F.shiftright(bit, 6).alias("word")).agg(
+        F.bit_or(F.call_function("shiftleft", F.lit(1).cast("bigint"), (bit % 64).cast("int"))).alias("bits")).toPandas()
+    words = np.zeros(bits // 64, np.uint64)
+    words[filled["word"].to_numpy(np.int64)] = filled["bits"].to_numpy(np.int64).view(np.uint64)
+    return words
+
+
+def passes(words: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    """Which of the 64-bit keys the filter lets through."""
+    at = keys.astype(np.uint64) & np.uint64(len(words) * 64 - 1)
+    return (words[(at >> np.uint64(6)).astype(np.int64)] >> (at & np.uint64(63)) & np.uint64(1)).astype(bool)

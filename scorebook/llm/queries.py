@@ -7,7 +7,17 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scorebook.llm import arrow_sequences, best_fit_packing, language_id, paragraph_sketches, shingle_join, site_quality, source_mixing
+from scorebook.llm import (
+    arrow_sequences,
+    best_fit_packing,
+    interpolated_lm,
+    language_id,
+    paragraph_sketches,
+    shingle_join,
+    site_quality,
+    source_mixing,
+    suffix_dedup,
+)
 from scorebook.llm import quality_rules as rules
 
 
@@ -50,6 +60,11 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     return language_id.identify(docs, model, {"doc_id": F.col("doc_id"), "held_out": held_out})
 
 
+def text_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely every document is to a language model of four fifths of them."""
+    return interpolated_lm.score_texts(documents(spark, folder), hashed_fold(5) == 1)
+
+
 def mixed_sources(spark: SparkSession, folder: str) -> DataFrame:
     """The order in which to read all documents so that sources keep their target weights."""
     return source_mixing.mix_sources(documents(spark, folder)).orderBy("slot", "place", "doc_id")
@@ -74,3 +89,8 @@ def arrow_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Write all documents' token ids as Arrow sequences and list the documents read back from them."""
     files = arrow_sequences.write_sequences(documents(spark, folder), tokenizer("word_bpe_49k.json"))
     return arrow_sequences.read_documents(files)
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """What remains of every document without the 100-byte strings that occur earlier."""
+    return suffix_dedup.repeats(documents(spark, folder))

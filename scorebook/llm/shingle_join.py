@@ -6,9 +6,10 @@ among the first few of each (the prefix), and must share ``k`` if the prefixes a
 whose prefix holds frequent shingles would meet many candidates, so its prefix is lengthened and more matches are
 asked of it. Candidates are verified on the whole sets.
 
-Copies of one set are one node throughout. Large groups of near copies are not compared pair by pair: within each
-prefix shingle every node is first compared with one other only, and pairs that these links already join need no
-further look. What remains is compared in full, so no link between different groups is lost.
+Copies of one set are one node throughout. Large groups of near copies are not compared pair by pair: each
+node is first compared with one other that shares prefix shingles, and pairs that these links already join need no
+further look. When that no longer halves the open pairs, those left are compared in full, so no link between
+different groups is lost.
 """
 
 from __future__ import annotations
@@ -21,7 +22,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
-from scorebook.llm.inputs import byte_rows, stored, texts
+from scorebook.llm.inputs import bit_filter, byte_rows, passes, stored, texts
 from scorebook.operators.graphs import connected_components
 
 #: Shingles are counted in this many bins to find the frequent ones; a bin shared by chance only costs time.
@@ -114,11 +115,7 @@ def _postings(docs: DataFrame, frequency: np.ndarray, words: int, similarity: fl
 
 def _sets(docs: DataFrame, wanted: DataFrame, words: int) -> DataFrame:
     """``node, shingles`` of the wanted text keys; a few others pass the filter too."""
-    bit = F.pmod(F.col("text_key"), F.lit(FILTER_BITS))
-    filled = wanted.groupBy(F.shiftright(bit, 6).alias("word")).agg(
-        F.bit_or(F.call_function("shiftleft", F.lit(1).cast("bigint"), (bit % 64).cast("int"))).alias("bits")).toPandas()
-    bits = np.zeros(FILTER_BITS // 64, np.int64)
-    bits[filled["word"].to_numpy(np.int64)] = filled["bits"].to_numpy(np.int64)
+    bits = bit_filter(wanted.select("text_key"), FILTER_BITS)
     shared = docs.sparkSession.sparkContext.broadcast(bits)  # FILTER_BITS bits
 
     def collect(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -126,8 +123,7 @@ def _sets(docs: DataFrame, wanted: DataFrame, words: int) -> DataFrame:
         for part in parts:
             nodes, sets = [], []
             for text in byte_rows(part.column("text")):
-                at = xxh3_64_intdigest(text) % FILTER_BITS
-                if int(shared.value[at >> 6]) >> (at & 63) & 1:
+                if passes(shared.value, np.array([xxh3_64_intdigest(text)], np.uint64))[0]:
                     s = shingles(text, words).tobytes()
                     node = _signed(xxh3_64_intdigest(s))
                     if node not in done:
@@ -156,6 +152,9 @@ def _linked(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
 
     left = sets.select(F.col("node").alias("a"), F.col("shingles").alias("x"))
     right = sets.select(F.col("node").alias("b"), F.col("shingles").alias("y"))
+    m, n = F.length("x"), F.length("y")
+    sized = pairs.join(left.select("a", m.alias("m")), "a").join(right.select("b", n.alias("n")), "b")
+    pairs = sized.where(F.least("m", "n") >= (similarity - 1e-9) * F.greatest("m", "n")).select("a", "b")
     return pairs.join(left, "a").join(right, "b").select("a", "b", "x", "y").mapInArrow(verify, "a bigint, b bigint")
 
 
@@ -182,7 +181,7 @@ def shingle_groups(docs: DataFrame, words: int = 5, similarity: float = 0.75,
     sets = stored(_sets(docs, found.join(nodes, "node").select("text_key"), words).dropDuplicates(["node"]), "candidate-sets")
 
     links, labels = None, nodes.withColumn("label", F.col("node"))
-    size, before, draw = postings.count(), None, 0
+    before, draw = None, 0
     while True:
         # Only shingles whose nodes are not all in one group yet can lead to a new link.
         open_ = postings.join(labels, "node").withColumn("low", F.min("label").over(token)).withColumn(
@@ -191,7 +190,7 @@ def shingle_groups(docs: DataFrame, words: int = 5, similarity: float = 0.75,
             (F.sum("n") * F.sum("n") - F.sum(F.col("n") * F.col("n"))).alias("pairs"), F.max_by("label", "n").alias("main"))
         open_ = open_.join(counts, "token").checkpoint(eager=True)
         pairs = open_.groupBy("token").agg(F.first("pairs").alias("pairs")).agg(F.sum("pairs") / 2).first()[0] or 0
-        last = pairs <= 4 * size or pairs == before
+        last = before is not None and pairs > before / 2
         if last:
             # A shingle's largest group is met by the nodes outside it, never by itself.
             other = open_.select("token", *[F.col(c).alias(f"{c}_2") for c in ("node", "matches", "label")])
@@ -202,8 +201,8 @@ def shingle_groups(docs: DataFrame, words: int = 5, similarity: float = 0.75,
             met = met.where("n >= asked").select("a", "b")
         else:
             hub = F.min_by("node", F.xxhash64("node", F.lit(draw))).over(token)
-            met = open_.withColumn("hub", hub).where("node != hub").select(
-                F.least("node", "hub").alias("a"), F.greatest("node", "hub").alias("b")).distinct()
+            met = open_.withColumn("hub", hub).where("node != hub").groupBy("node", "hub").agg(F.count("*").alias("n"))
+            met = met.groupBy(F.col("node").alias("a")).agg(F.max_by("hub", F.struct("n", "hub")).alias("b"))
         new = _linked(met, sets, similarity)
         links = stored(new if links is None else links.union(new), "shingle-links")
         labels = connected_components(nodes, links).checkpoint(eager=True)

@@ -35,6 +35,14 @@ class _Ids(dict):
         level = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
         self.spell = lambda s: level.pre_tokenize_str(s)[0][0]
 
+    def merged(self, word: str | bytes) -> bytes:
+        """The ids of one word of letters alone: straight to the merges, with the space before it if kept."""
+        if self.keeps_spaces:
+            spelled = "Ġ" + (word if word.isascii() else self.spell(word))
+        else:
+            spelled = word.decode()
+        return array("I", [t.id for t in self.tokenizer.model.tokenize(spelled)]).tobytes()
+
     def __missing__(self, piece: str) -> bytes:
         word = piece.removeprefix(" ") if self.keeps_spaces else piece
         plain = word.isalpha() and (self.keeps_spaces or word.isascii() or (
@@ -56,9 +64,16 @@ class _Words(dict):
     def __init__(self, find, ids: _Ids):
         super().__init__()
         self.find, self.ids = find, ids
+        self.marks = {".": ".", ",": ",", b".": ".", b",": ","}
 
     def __missing__(self, word: str | bytes) -> bytes:
-        found = b"".join(map(self.ids.__getitem__, self.find(word)))
+        mark = word[-1:]
+        if word.isalpha() and (self.ids.keeps_spaces or word.isascii()):
+            found = self.ids.merged(word)
+        elif mark in self.marks and word[:-1].isalpha():
+            found = self[word[:-1]] + self.ids[self.marks[mark]]
+        else:
+            found = b"".join(map(self.ids.__getitem__, self.find(word)))
         if len(self) >= self.ids.most:
             self.clear()
         self[word] = found
@@ -68,7 +83,7 @@ class _Words(dict):
 class TokenIds:
     """Encodes texts with the tokenizer file at ``path``."""
 
-    def __init__(self, path: str, most_remembered: int = 500_000):
+    def __init__(self, path: str, most_remembered: int = 1_000_000):
         tokenizer = Tokenizer.from_file(path)
         self.keeps_spaces = tokenizer.normalizer is None
         self.ids = _Ids(tokenizer, self.keeps_spaces, most_remembered)
