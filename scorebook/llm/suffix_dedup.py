@@ -297,7 +297,7 @@ def without_repeats(docs: DataFrame, length: int = 100, id_col: str = "doc_id",
     """
     @F.pandas_udf("string")
     def keep(text: pd.Series, starts: pd.Series, stops: pd.Series) -> pd.Series:
-        return pd.Series([t if a is None else _cut(t.encode(), a, b)[0].decode(errors="ignore") for t, a, b in zip(text, starts, stops)])
+        return pd.Series([t if a is None else _cut(t.encode(), a.tolist(), b.tolist())[0].decode(errors="ignore") for t, a, b in zip(text, starts, stops)])
 
     ranged = _with_ranges(docs, length, id_col, text_col, MOST_IN_BUNDLE)
     return ranged.withColumn(text_col, keep(text_col, "_starts", "_stops")).select(*docs.columns)
