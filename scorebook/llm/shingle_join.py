@@ -84,18 +84,21 @@ def prefix(s: np.ndarray, frequency: np.ndarray, similarity: float) -> tuple[np.
     order = np.argsort(level, kind="stable")
     overlap = int(np.ceil(similarity * len(s) - 1e-9))
     shortest = len(s) - overlap + 1
-    matches = min(1 + int(level[order[:shortest]].mean()), overlap)
+    matches = min(1 + int(level[order[:shortest]].mean()), overlap, 255)
     return s[order[:shortest + matches - 1]], matches
 
 
 def _postings(docs: DataFrame, frequency: np.ndarray, words: int, similarity: float) -> DataFrame:
-    """``token, node, matches``: the prefix of every set, once per task that meets the set."""
+    """``token, node, asked``: the prefix of every set, once per task that meets the set.
+
+    ``asked`` holds the set's size times 256, plus the matches asked for (at most 255).
+    """
     shared = docs.sparkSession.sparkContext.broadcast(frequency)  # COUNT_BINS bytes
 
     def post(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         done: set[int] = set()
         for part in parts:
-            tokens, nodes, matches = [np.zeros(0, np.uint64)], [], []
+            tokens, nodes, asked = [np.zeros(0, np.uint64)], [], []
             for text in byte_rows(part.column("text")):
                 s = shingles(text, words)
                 node = _signed(xxh3_64_intdigest(s.tobytes()))
@@ -104,13 +107,13 @@ def _postings(docs: DataFrame, frequency: np.ndarray, words: int, similarity: fl
                     first, k = prefix(s, shared.value, similarity)
                     tokens.append(first)
                     nodes.append(np.full(len(first), node))
-                    matches.append(np.full(len(first), k, np.int16))
+                    asked.append(np.full(len(first), len(s) * 256 + k))
             if nodes:
-                batch = pa.record_batch([np.concatenate(tokens).view(np.int64), np.concatenate(nodes), np.concatenate(matches)],
-                                        names=["token", "node", "matches"])
+                batch = pa.record_batch([np.concatenate(tokens).view(np.int64), np.concatenate(nodes), np.concatenate(asked)],
+                                        names=["token", "node", "asked"])
                 yield from (batch.slice(at, 50_000) for at in range(0, batch.num_rows, 50_000))
 
-    return texts(docs).select("text").mapInArrow(post, "token bigint, node bigint, matches smallint")
+    return texts(docs).select("text").mapInArrow(post, "token bigint, node bigint, asked bigint")
 
 
 def _sets(docs: DataFrame, wanted: DataFrame, words: int) -> DataFrame:
@@ -135,6 +138,20 @@ def _sets(docs: DataFrame, wanted: DataFrame, words: int) -> DataFrame:
     return texts(docs).select("text").mapInArrow(collect, "node bigint, shingles binary")
 
 
+def _promising(met: DataFrame, similarity: float) -> DataFrame:
+    """``a, b, n``: pairs that share enough shingles of their prefixes, ``n``, to be similar as wholes.
+
+    ``met`` has a row for every shared shingle. Beyond what the prefixes share, two sets can have no more in
+    common than one of them has outside its prefix.
+    """
+    size, size_2, k, k_2 = F.shiftright("asked", 8), F.shiftright("asked_2", 8), F.col("asked") % 256, F.col("asked_2") % 256
+    rest = F.greatest(F.ceil(similarity * size - 1e-9) - k, F.ceil(similarity * size_2 - 1e-9) - k_2) + 1
+    needed = F.greatest(F.least(k, k_2), F.ceil(similarity / (1 + similarity) * (size + size_2) - 1e-6) - rest)
+    near = F.least(size, size_2) >= (similarity - 1e-9) * F.greatest(size, size_2)
+    pair = met.where(near).groupBy(F.least("node", "node_2").alias("a"), F.greatest("node", "node_2").alias("b"))
+    return pair.agg(F.count("*").alias("n"), F.first(needed).alias("needed")).where("n >= needed")
+
+
 def _linked(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
     """The pairs ``a, b`` whose whole sets are similar enough."""
     def verify(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -152,9 +169,6 @@ def _linked(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
 
     left = sets.select(F.col("node").alias("a"), F.col("shingles").alias("x"))
     right = sets.select(F.col("node").alias("b"), F.col("shingles").alias("y"))
-    m, n = F.length("x"), F.length("y")
-    sized = pairs.join(left.select("a", m.alias("m")), "a").join(right.select("b", n.alias("n")), "b")
-    pairs = sized.where(F.least("m", "n") >= (similarity - 1e-9) * F.greatest("m", "n")).select("a", "b")
     return pairs.join(left, "a").join(right, "b").select("a", "b", "x", "y").mapInArrow(verify, "a bigint, b bigint")
 
 
@@ -168,24 +182,23 @@ def shingle_groups(docs: DataFrame, words: int = 5, similarity: float = 0.75,
     """
     docs = texts(docs, id_col, text_col)
     surveyed = stored(_survey(docs, words), "shingle-sets")
-    bins = surveyed.where("bin IS NOT NULL").groupBy("bin").agg(F.sum("seen").alias("seen")).toPandas()  # at most COUNT_BINS
+    bins = surveyed.where("bin IS NOT NULL").groupBy("bin").agg(F.sum("seen").alias("seen")).toArrow()  # at most COUNT_BINS
     frequency = np.zeros(COUNT_BINS, np.uint8)
-    frequency[bins["bin"].to_numpy(np.int64)] = np.log2(bins["seen"].to_numpy(np.float64) + 1)
+    frequency[bins["bin"].to_numpy()] = np.log2(bins["seen"].to_numpy() + 1)
     found = surveyed.where("n_shingles IS NOT NULL").select("doc_id", "text_key", "n_shingles", "node")
 
     token = Window.partitionBy("token")
     postings = _postings(docs, frequency, words, similarity)
     postings = stored(postings.withColumn("low", F.min("node").over(token)).withColumn("high", F.max("node").over(token))
-                      .where("low < high").select("token", "node", "matches").distinct(), "shingle-postings")
+                      .where("low < high").select("token", "node", "asked").distinct(), "shingle-postings")
     nodes = postings.select("node").distinct()
-    sets = stored(_sets(docs, found.join(nodes, "node").select("text_key"), words).dropDuplicates(["node"]), "candidate-sets")
 
     links, labels = None, nodes.withColumn("label", F.col("node"))
-    before, draw = None, 0
-    while True:
+    before, last, draw = None, False, 0
+    while not last:
         # Only shingles whose nodes are not all in one group yet can lead to a new link.
         open_ = postings.join(labels, "node").withColumn("low", F.min("label").over(token)).withColumn(
-            "high", F.max("label").over(token)).where("low < high").select("token", "node", "matches", "label")
+            "high", F.max("label").over(token)).where("low < high").select("token", "node", "asked", "label")
         counts = open_.groupBy("token", "label").agg(F.count("*").alias("n")).groupBy("token").agg(
             (F.sum("n") * F.sum("n") - F.sum(F.col("n") * F.col("n"))).alias("pairs"), F.max_by("label", "n").alias("main"))
         open_ = open_.join(counts, "token").checkpoint(eager=True)
@@ -193,21 +206,20 @@ def shingle_groups(docs: DataFrame, words: int = 5, similarity: float = 0.75,
         last = before is not None and pairs > before / 2
         if last:
             # A shingle's largest group is met by the nodes outside it, never by itself.
-            other = open_.select("token", *[F.col(c).alias(f"{c}_2") for c in ("node", "matches", "label")])
+            other = open_.select("token", *[F.col(c).alias(f"{c}_2") for c in ("node", "asked", "label")])
             met = open_.where("label != main").join(other, "token").where("label != label_2 AND (label_2 = main OR node < node_2)")
-            asked = F.least(F.first("matches"), F.first("matches_2"))
-            met = met.groupBy(F.least("node", "node_2").alias("a"), F.greatest("node", "node_2").alias("b")).agg(
-                F.count("*").alias("n"), asked.alias("asked"))
-            met = met.where("n >= asked").select("a", "b")
         else:
-            hub = F.min_by("node", F.xxhash64("node", F.lit(draw))).over(token)
-            met = open_.withColumn("hub", hub).where("node != hub").groupBy("node", "hub").agg(F.count("*").alias("n"))
-            met = met.groupBy(F.col("node").alias("a")).agg(F.max_by("hub", F.struct("n", "hub")).alias("b"))
-        new = _linked(met, sets, similarity)
+            hub = F.min_by(F.struct("node", "asked"), F.xxhash64("node", F.lit(draw))).over(token)
+            met = open_.withColumn("hub", hub).select("node", "asked", F.col("hub.node").alias("node_2"), F.col("hub.asked").alias("asked_2"))
+            met = met.where("node != node_2")
+        met = _promising(met, similarity)
+        if not last:
+            met = met.groupBy("a").agg(F.max_by("b", F.struct("n", "b")).alias("b"))
+        met = stored(met.select("a", "b"), "candidate-pairs")
+        wanted = met.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+        new = _linked(met, _sets(docs, found.join(wanted, "node"), words).dropDuplicates(["node"]), similarity)
         links = stored(new if links is None else links.union(new), "shingle-links")
         labels = connected_components(nodes, links).checkpoint(eager=True)
-        if last:
-            break
         before, draw = pairs, draw + 1
 
     grouped = found.join(labels, "node", "left").withColumn("group", F.coalesce("label", "node"))
