@@ -67,9 +67,9 @@ def bit_filter(keys: DataFrame, bits: int) -> np.ndarray:
     """
     bit = F.pmod(F.col(keys.columns[0]), F.lit(bits))
     filled = keys.groupBy(F.shiftright(bit, 6).alias("word")).agg(
-        F.bit_or(F.call_function("shiftleft", F.lit(1).cast("bigint"), (bit % 64).cast("int"))).alias("bits")).toPandas()
+        F.bit_or(F.call_function("shiftleft", F.lit(1).cast("bigint"), (bit % 64).cast("int"))).alias("bits")).toArrow()
     words = np.zeros(bits // 64, np.uint64)
-    words[filled["word"].to_numpy(np.int64)] = filled["bits"].to_numpy(np.int64).view(np.uint64)
+    words[filled["word"].to_numpy()] = filled["bits"].to_numpy().view(np.uint64)
     return words
 
 

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from scorebook.llm.inputs import byte_rows, stored, texts
 
 ORDERS = 7
-CELLS = 1 << 21
+CELLS = 1 << 20
 SLICE_BYTES = 1 << 20
 BUCKETS = 40
 #: Logarithms of likelihood ratios are counted in bins of an eighth of a power of two.
@@ -54,7 +54,7 @@ def _cells(view: bytes) -> list[np.ndarray]:
     """For each order, the cell of the n-gram that ends at each byte."""
     data = np.concatenate([np.full(7, 10, np.uint8), np.frombuffer(view, np.uint8)])
     last = np.ndarray((len(view),), ">u8", data.tobytes(), strides=(1,)).astype(np.uint64)  # a byte and the seven before
-    return [((((last & np.uint64((1 << 8 * n) - 1)) + np.uint64(n)) * _M) >> np.uint64(43)).astype(np.int64) for n in range(1, ORDERS + 1)]
+    return [((((last & np.uint64((1 << 8 * n) - 1)) + np.uint64(n)) * _M) >> np.uint64(44)).astype(np.int64) for n in range(1, ORDERS + 1)]
 
 
 def _counted(rows: DataFrame) -> np.ndarray:
@@ -71,9 +71,9 @@ def _counted(rows: DataFrame) -> np.ndarray:
         for at in range(0, len(seen), 50_000):
             yield pa.record_batch([seen[at:at + 50_000], flat[seen[at:at + 50_000]]], names=["cell", "n"])
 
-    found = rows.mapInArrow(count, "cell bigint, n bigint").groupBy("cell").agg(F.sum("n").alias("n")).toPandas()
-    counts = np.zeros(2 * ORDERS * CELLS)
-    counts[found["cell"].to_numpy(np.int64)] = found["n"].to_numpy()
+    found = rows.mapInArrow(count, "cell bigint, n bigint").groupBy("cell").agg(F.sum("n").alias("n")).toArrow()
+    counts = np.zeros(2 * ORDERS * CELLS, np.float32)
+    counts[found["cell"].to_numpy()] = found["n"].to_numpy()
     return counts.reshape(2, ORDERS, CELLS)
 
 
@@ -98,21 +98,21 @@ def _learned(held: DataFrame, counts: np.ndarray) -> np.ndarray:
     the mixture below it. Those are tallied by all tasks, and the iterations run over the tally.
     """
     weights = np.zeros((ORDERS, BUCKETS))
+    shared = held.sparkSession.sparkContext.broadcast(counts.astype(np.float32))
     for order in range(ORDERS):
-        shared = held.sparkSession.sparkContext.broadcast((counts, weights))
 
-        def tally(parts: Iterator[pa.RecordBatch], order: int = order) -> Iterator[pa.RecordBatch]:
+        def tally(parts: Iterator[pa.RecordBatch], order: int = order, weights: np.ndarray = weights.copy()) -> Iterator[pa.RecordBatch]:
             tallied = np.zeros(BUCKETS * RATIOS, np.int64)
             for _, _, view, _, real in _slices(parts):
-                p, estimate, bucket = _mixed(*shared.value, view, order)
+                p, estimate, bucket = _mixed(shared.value, weights, view, order)
                 ratio = np.clip(np.log2(np.maximum(estimate, 1e-30) / p) * 8 + RATIOS // 2, 0, RATIOS - 1).astype(np.int64)
                 tallied += np.bincount((bucket * RATIOS + ratio)[real], minlength=len(tallied))
             seen = np.flatnonzero(tallied)
             yield pa.record_batch([seen, tallied[seen]], names=["cell", "n"])
 
-        found = held.mapInArrow(tally, "cell bigint, n bigint").groupBy("cell").agg(F.sum("n").alias("n")).toPandas()
+        found = held.mapInArrow(tally, "cell bigint, n bigint").groupBy("cell").agg(F.sum("n").alias("n")).toArrow()
         tallied = np.zeros(BUCKETS * RATIOS)
-        tallied[found["cell"].to_numpy(np.int64)] = found["n"].to_numpy()
+        tallied[found["cell"].to_numpy()] = found["n"].to_numpy()
         tallied = tallied.reshape(BUCKETS, RATIOS)
         ratio = 2.0 ** ((np.arange(RATIOS) + 0.5 - RATIOS // 2) / 8)
         ratio[0] = 0.0  # n-grams that the estimates do not know
@@ -122,7 +122,7 @@ def _learned(held: DataFrame, counts: np.ndarray) -> np.ndarray:
             weight = ((tallied * share).sum(axis=1, keepdims=True) + 0.5) / (tallied.sum(axis=1, keepdims=True) + 1)
             weight = np.clip(weight, 1e-6, 1 - 1e-6)
         weights[order] = weight[:, 0]
-        shared.unpersist()
+    shared.destroy()
     return weights
 
 

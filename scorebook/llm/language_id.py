@@ -75,7 +75,7 @@ def learn(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang") -
         seen = np.flatnonzero(counts)
         yield pa.record_batch([pa.array(seen), pa.array(counts[seen])], names=["cell", "n"])
 
-    cells = rows.mapInArrow(count, "cell bigint, n bigint").groupBy("cell").agg(F.sum("n").alias("n")).toPandas()
+    cells = rows.mapInArrow(count, "cell bigint, n bigint").groupBy("cell").agg(F.sum("n").alias("n")).toArrow()
     counts = np.zeros(len(languages) * (BINS + 1))
     counts[cells["cell"].to_numpy()] = cells["n"].to_numpy()
     counts = counts.reshape(-1, BINS + 1)[:, :BINS]
