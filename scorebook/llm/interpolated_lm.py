@@ -84,7 +84,7 @@ def _mixed(counts: np.ndarray, weights: np.ndarray, view: bytes, orders: int) ->
     for n in range(min(orders + 1, ORDERS)):
         context = np.full(len(view), total) if n == 0 else np.append(0.0, counts[n - 1][cells[n - 1][:-1]])
         estimate = np.minimum(counts[n][cells[n]] / np.maximum(context, 1), 1.0)
-        bucket = np.minimum(np.log2(context + 1).astype(np.int64), BUCKETS - 1)
+        bucket = np.minimum(np.frexp(context + 1)[1] - 1, BUCKETS - 1)  # the logarithm, rounded down
         if n < orders:
             weight = weights[n][bucket]
             p = weight * estimate + (1 - weight) * p

@@ -197,6 +197,11 @@ def _runs(owner: np.ndarray, first: np.ndarray, length: int) -> tuple[np.ndarray
 def _in_bundles(partial: DataFrame, bundles: int, length: int) -> DataFrame:
     """Repeats among the segments of each bundle."""
     def match(table: pa.Table) -> pa.Table:
+        # What the filter let through by chance has an anchor of its own.
+        _, which, counts = np.unique(table["anchor"].to_numpy(), return_inverse=True, return_counts=True)
+        table = table.filter(pa.array(counts[which] > 1))
+        if not table.num_rows:
+            return table.select(PLACE)
         doc, key, start = (table[c].fill_null(-1 << 63).to_numpy() for c in PLACE[:3])
         by = np.lexsort((key, doc))
         order = np.empty(len(by), np.int64)
