@@ -203,7 +203,7 @@ def shingle_groups(docs: DataFrame, words: int = 5, similarity: float = 0.75,
             (F.sum("n") * F.sum("n") - F.sum(F.col("n") * F.col("n"))).alias("pairs"), F.max_by("label", "n").alias("main"))
         open_ = open_.join(counts, "token").checkpoint(eager=True)
         pairs = open_.groupBy("token").agg(F.first("pairs").alias("pairs")).agg(F.sum("pairs") / 2).first()[0] or 0
-        last = before is not None and pairs > before / 2
+        last = pairs == 0 or (before is not None and pairs > before / 2)
         if last:
             # A shingle's largest group is met by the nodes outside it, never by itself.
             other = open_.select("token", *[F.col(c).alias(f"{c}_2") for c in ("node", "asked", "label")])
