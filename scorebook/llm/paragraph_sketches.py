@@ -120,7 +120,7 @@ def with_next(docs: DataFrame, parts: int | None = None) -> DataFrame:
     docs = docs.withColumn("at", F.coalesce(F.col("doc_id").cast("double"), F.lit(float("-inf"))))
     parts = parts or 4 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     cuts = sorted(set(docs.where("doc_id IS NOT NULL").approxQuantile("at", [k / parts for k in range(1, parts)], 0.2 / parts)))
-    edges = [float("-inf"), *cuts, float("inf")]
+    edges = [float("-inf"), *(cuts or [0.0]), float("inf")]
     ranged = Bucketizer(splits=edges, inputCol="at", outputCol="range").transform(docs).withColumn(
         "rank", F.struct(F.col("doc_id"), F.xxhash64("text")))
 
