@@ -7,7 +7,7 @@ whose prefix holds frequent shingles would meet many candidates, so its prefix i
 asked of it. Candidates are verified on the whole sets.
 
 Copies of one set are one node throughout. Large groups of near copies are not compared pair by pair: each
-node is first compared with one other that shares prefix shingles, and pairs that these links already join need no
+node is first compared with a few that share prefix shingles, and pairs that these links already join need no
 further look. When that no longer halves the open pairs, those left are compared in full, so no link between
 different groups is lost.
 """
@@ -29,6 +29,8 @@ from scorebook.operators.graphs import connected_components
 COUNT_BINS = 1 << 22
 #: Bits of the filter that spares documents without candidates a second look.
 FILTER_BITS = 1 << 24
+#: Sets of a shingle with which all others are compared in one round.
+HUBS = 4
 _MULTIPLIER, _MIX = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xD6E8FEB86659FD93)
 
 
@@ -89,16 +91,17 @@ def prefix(s: np.ndarray, frequency: np.ndarray, similarity: float) -> tuple[np.
 
 
 def _postings(docs: DataFrame, frequency: np.ndarray, words: int, similarity: float) -> DataFrame:
-    """``token, node, asked``: the prefix of every set, once per task that meets the set.
+    """``token, node, asked, place``: the prefix of every set, once per task that meets the set.
 
-    ``asked`` holds the set's size times 256, plus the matches asked for (at most 255).
+    ``asked`` holds the set's size times 256, plus the matches asked for (at most 255). ``place`` is where the
+    shingle stands in the common order of the set, from 0.
     """
     shared = docs.sparkSession.sparkContext.broadcast(frequency)  # COUNT_BINS bytes
 
     def post(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         done: set[int] = set()
         for part in parts:
-            tokens, nodes, asked = [np.zeros(0, np.uint64)], [], []
+            tokens, nodes, asked, places = [np.zeros(0, np.uint64)], [], [], []
             for text in byte_rows(part.column("text")):
                 s = shingles(text, words)
                 node = _signed(xxh3_64_intdigest(s.tobytes()))
@@ -108,12 +111,13 @@ def _postings(docs: DataFrame, frequency: np.ndarray, words: int, similarity: fl
                     tokens.append(first)
                     nodes.append(np.full(len(first), node))
                     asked.append(np.full(len(first), len(s) * 256 + k))
+                    places.append(np.arange(len(first), dtype=np.int32))
             if nodes:
-                batch = pa.record_batch([np.concatenate(tokens).view(np.int64), np.concatenate(nodes), np.concatenate(asked)],
-                                        names=["token", "node", "asked"])
+                batch = pa.record_batch([np.concatenate(tokens).view(np.int64), np.concatenate(nodes), np.concatenate(asked), np.concatenate(places)],
+                                        names=["token", "node", "asked", "place"])
                 yield from (batch.slice(at, 50_000) for at in range(0, batch.num_rows, 50_000))
 
-    return texts(docs).select("text").mapInArrow(post, "token bigint, node bigint, asked bigint")
+    return texts(docs).select("text").mapInArrow(post, "token bigint, node bigint, asked bigint, place int")
 
 
 def _sets(docs: DataFrame, wanted: DataFrame, words: int) -> DataFrame:
@@ -139,17 +143,19 @@ def _sets(docs: DataFrame, wanted: DataFrame, words: int) -> DataFrame:
 
 
 def _promising(met: DataFrame, similarity: float) -> DataFrame:
-    """``a, b, n``: pairs that share enough shingles of their prefixes, ``n``, to be similar as wholes.
+    """``a, b, n``: pairs that share enough early shingles, ``n``, to be similar as wholes.
 
-    ``met`` has a row for every shared shingle. Beyond what the prefixes share, two sets can have no more in
-    common than one of them has outside its prefix.
+    ``met`` has a row for every shared shingle of two prefixes. Two sets that are to have ``overlap`` shingles in
+    common hold the first ``k`` of these among their first ``size - overlap + k``, as ``overlap - k`` must follow.
+    Shingles that stand later in either set are left out before pairs are counted.
     """
-    size, size_2, k, k_2 = F.shiftright("asked", 8), F.shiftright("asked_2", 8), F.col("asked") % 256, F.col("asked_2") % 256
-    rest = F.greatest(F.ceil(similarity * size - 1e-9) - k, F.ceil(similarity * size_2 - 1e-9) - k_2) + 1
-    needed = F.greatest(F.least(k, k_2), F.ceil(similarity / (1 + similarity) * (size + size_2) - 1e-6) - rest)
+    size, size_2 = F.shiftright("asked", 8), F.shiftright("asked_2", 8)
+    k = F.least(F.col("asked") % 256, F.col("asked_2") % 256)
+    overlap = F.ceil(similarity / (1 + similarity) * (size + size_2) - 1e-6)
     near = F.least(size, size_2) >= (similarity - 1e-9) * F.greatest(size, size_2)
-    pair = met.where(near).groupBy(F.least("node", "node_2").alias("a"), F.greatest("node", "node_2").alias("b"))
-    return pair.agg(F.count("*").alias("n"), F.first(needed).alias("needed")).where("n >= needed")
+    early = (F.col("place") < size - overlap + k) & (F.col("place_2") < size_2 - overlap + k)
+    pair = met.where(near & early).groupBy(F.least("node", "node_2").alias("a"), F.greatest("node", "node_2").alias("b"))
+    return pair.agg(F.count("*").alias("n"), F.first(k).alias("needed")).where("n >= needed")
 
 
 def _linked(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
@@ -190,7 +196,7 @@ def shingle_groups(docs: DataFrame, words: int = 5, similarity: float = 0.75,
     token = Window.partitionBy("token")
     postings = _postings(docs, frequency, words, similarity)
     postings = stored(postings.withColumn("low", F.min("node").over(token)).withColumn("high", F.max("node").over(token))
-                      .where("low < high").select("token", "node", "asked").distinct(), "shingle-postings")
+                      .where("low < high").select("token", "node", "asked", "place").distinct(), "shingle-postings")
     nodes = postings.select("node").distinct()
 
     links, labels = None, nodes.withColumn("label", F.col("node"))
@@ -198,7 +204,7 @@ def shingle_groups(docs: DataFrame, words: int = 5, similarity: float = 0.75,
     while not last:
         # Only shingles whose nodes are not all in one group yet can lead to a new link.
         open_ = postings.join(labels, "node").withColumn("low", F.min("label").over(token)).withColumn(
-            "high", F.max("label").over(token)).where("low < high").select("token", "node", "asked", "label")
+            "high", F.max("label").over(token)).where("low < high").select("token", "node", "asked", "place", "label")
         counts = open_.groupBy("token", "label").agg(F.count("*").alias("n")).groupBy("token").agg(
             (F.sum("n") * F.sum("n") - F.sum(F.col("n") * F.col("n"))).alias("pairs"), F.max_by("label", "n").alias("main"))
         open_ = open_.join(counts, "token").checkpoint(eager=True)
@@ -206,15 +212,21 @@ def shingle_groups(docs: DataFrame, words: int = 5, similarity: float = 0.75,
         last = pairs == 0 or (before is not None and pairs > before / 2)
         if last:
             # A shingle's largest group is met by the nodes outside it, never by itself.
-            other = open_.select("token", *[F.col(c).alias(f"{c}_2") for c in ("node", "asked", "label")])
+            other = open_.select("token", *[F.col(c).alias(f"{c}_2") for c in ("node", "asked", "place", "label")])
             met = open_.where("label != main").join(other, "token").where("label != label_2 AND (label_2 = main OR node < node_2)")
         else:
-            hub = F.min_by(F.struct("node", "asked"), F.xxhash64("node", F.lit(draw))).over(token)
-            met = open_.withColumn("hub", hub).select("node", "asked", F.col("hub.node").alias("node_2"), F.col("hub.asked").alias("asked_2"))
-            met = met.where("node != node_2")
+            # The set with the commonest prefix is asked for most matches: it lies in the middle of its near copies.
+            places = [F.xxhash64("node", F.lit(draw * HUBS + i)) for i in range(HUBS)]
+            places[0] = F.struct(-(F.col("asked") % 256), places[0])
+            hubs = F.array_distinct(F.array(*[F.min_by(F.struct("node", "asked", "place", "label"), p).over(token) for p in places]))
+            met = open_.withColumn("hubs", hubs).withColumn("hub", F.explode("hubs")).where("label != hub.label").select(
+                "node", "asked", "place", *[F.col(f"hub.{c}").alias(f"{c}_2") for c in ("node", "asked", "place")])
         met = _promising(met, similarity)
         if not last:
-            met = met.groupBy("a").agg(F.max_by("b", F.struct("n", "b")).alias("b"))
+            # Every node keeps the partner with which it shares most.
+            ends = met.select("n", F.explode(F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b")))).alias("end"))
+            best = ends.groupBy("end.a").agg(F.max_by("end.b", F.struct("n", "end.b")).alias("b"))
+            met = best.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
         met = stored(met.select("a", "b"), "candidate-pairs")
         wanted = met.select(F.explode(F.array("a", "b")).alias("node")).distinct()
         new = _linked(met, _sets(docs, found.join(wanted, "node"), words).dropDuplicates(["node"]), similarity)
