@@ -30,6 +30,37 @@ def test_rejects_and_skipped_members(spark, data_dir):
     assert reasons <= set(LD.REJECT_REASONS) and "unparseable" in reasons
 
 
+def test_odd_documents(spark, tmp_path):
+    # Made-up members: a badly typed field costs that field only, a wrong section has its own reason.
+    people = '"registry": {"people": {"A": "a1"}}'
+    bodies = {
+        "1": (f'{{"info": {{"overs": "20", "city": "C", {people}}}, "innings": [{{"team": "T", "overs": [{{"over": 1.0}}]}}]}}', None),
+        "2": ('{"info": "x", "innings": []}', "missing_info"),
+        "3": (f'{{"info": {{{people}}}, "innings": {{}}}}', "missing_innings"),
+        "4": ('{"info": {"city": "C"}, "innings": []}', "missing_registry"),
+        "5": (f'[{{"info": {{{people}}}, "innings": []}}]', "unparseable"),
+        "6": ('{"info": {"city": "C"}, "inn', "unparseable"),
+        "7": ("", "unparseable"),
+    }
+    rows = [("a.zip", f"{k}.json", body) for k, (body, _) in bodies.items()]
+    files = spark.createDataFrame(rows, "archive string, member_name string, body string").withColumns(
+        {c: F.lit("2025-01-01").cast("timestamp_ntz") for c in ("landed_at", "member_mtime")})
+    scanned = {r.match_id: r for r in LD.document_scan(files).collect()}
+    assert {k: r.reason for k, r in scanned.items()} == {k: reason for k, (_, reason) in bodies.items()}
+    assert scanned["1"].doc.info.city == "C" and scanned["1"].doc.info.overs is None
+
+    for k, (body, _) in bodies.items():
+        (tmp_path / f"{k}.json").write_text(body)
+    read = {r.match_id: r.reason for r in LD.read_json_documents(spark, str(tmp_path)).collect()}
+    assert read == {k: reason for k, (body, reason) in bodies.items() if body}  # Spark skips empty files
+
+    store, quarantine = str(tmp_path / "store"), str(tmp_path / "quarantine")
+    empty = LD.store_layout(LD.new_documents(LD.document_scan(files), spark.createDataFrame([], "match_id string"))).limit(0)
+    assert LD.land(files, empty, store, quarantine).count() == 1
+    assert LD.land(files, spark.read.parquet(store), store, quarantine).count() == 0
+    assert spark.read.parquet(store).count() == 1 and spark.read.parquet(quarantine).count() == 6
+
+
 def test_person_master_merge_is_idempotent(spark, data_dir, tmp_path):
     docs = T.documents(spark, f"{data_dir}/sf0.001")
     path = str(tmp_path / "entries")
