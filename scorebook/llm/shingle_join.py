@@ -8,8 +8,8 @@ asked of it. Candidates are verified on the whole sets.
 
 Copies of one set are one node throughout. Large groups of near copies are not compared pair by pair: each
 node is first compared with a few that share prefix shingles, and pairs that these links already join need no
-further look. When that no longer halves the open pairs, those left are compared in full, so no link between
-different groups is lost.
+further look. When another such round would cost as much as comparing the open pairs in full, or no longer halves
+them, they are compared in full, so no link between different groups is lost.
 """
 
 from __future__ import annotations
@@ -120,6 +120,17 @@ def _postings(docs: DataFrame, frequency: np.ndarray, words: int, similarity: fl
     return texts(docs).select("text").mapInArrow(post, "token bigint, node bigint, asked bigint, place int")
 
 
+def _packed(s: np.ndarray) -> bytes:
+    """The upper 48 bits of each hash: enough to compare two sets, and a quarter less to move."""
+    return s.astype("<u8").view(np.uint8).reshape(-1, 8)[:, 2:].tobytes()
+
+
+def _unpacked(packed: bytes) -> np.ndarray:
+    wide = np.zeros((len(packed) // 6, 8), np.uint8)
+    wide[:, 2:] = np.frombuffer(packed, np.uint8).reshape(-1, 6)
+    return wide.view("<u8").ravel()
+
+
 def _sets(docs: DataFrame, wanted: DataFrame, words: int) -> DataFrame:
     """``node, shingles`` of the wanted text keys; a few others pass the filter too."""
     bits = bit_filter(wanted.select("text_key"), FILTER_BITS)
@@ -131,12 +142,12 @@ def _sets(docs: DataFrame, wanted: DataFrame, words: int) -> DataFrame:
             nodes, sets = [], []
             for text in byte_rows(part.column("text")):
                 if passes(shared.value, np.array([xxh3_64_intdigest(text)], np.uint64))[0]:
-                    s = shingles(text, words).tobytes()
-                    node = _signed(xxh3_64_intdigest(s))
+                    s = shingles(text, words)
+                    node = _signed(xxh3_64_intdigest(s.tobytes()))
                     if node not in done:
                         done.add(node)
                         nodes.append(node)
-                        sets.append(s)
+                        sets.append(_packed(s))
             yield pa.record_batch([pa.array(nodes, pa.int64()), pa.array(sets, pa.binary())], names=["node", "shingles"])
 
     return texts(docs).select("text").mapInArrow(collect, "node bigint, shingles binary")
@@ -164,7 +175,7 @@ def _linked(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
         for part in parts:
             keep = []
             for x, y in zip(part.column("x").to_pylist(), part.column("y").to_pylist()):
-                x, y = np.frombuffer(x, np.uint64), np.frombuffer(y, np.uint64)
+                x, y = _unpacked(x), _unpacked(y)
                 small, large = sorted((x, y), key=len)
                 found = 0
                 if len(small) >= similarity * len(large) - 1e-9:
@@ -184,7 +195,7 @@ def shingle_groups(docs: DataFrame, words: int = 5, similarity: float = 0.75,
 
     ``component_id`` is the smallest id among the documents that links reach, the document's own included. A
     NULL or blank text has no shingles and no links. Rows that repeat an id keep a row each, linked by their own
-    texts. Shingles are compared by 64-bit hashes.
+    texts. Shingles are compared by the upper 48 bits of their hashes.
     """
     docs = texts(docs, id_col, text_col)
     surveyed = stored(_survey(docs, words), "shingle-sets")
@@ -208,8 +219,10 @@ def shingle_groups(docs: DataFrame, words: int = 5, similarity: float = 0.75,
         counts = open_.groupBy("token", "label").agg(F.count("*").alias("n")).groupBy("token").agg(
             (F.sum("n") * F.sum("n") - F.sum(F.col("n") * F.col("n"))).alias("pairs"), F.max_by("label", "n").alias("main"))
         open_ = open_.join(counts, "token").checkpoint(eager=True)
-        pairs = open_.groupBy("token").agg(F.first("pairs").alias("pairs")).agg(F.sum("pairs") / 2).first()[0] or 0
-        last = pairs == 0 or (before is not None and pairs > before / 2)
+        by_token = open_.groupBy("token").agg(F.first("pairs").alias("pairs"), F.count("*").alias("n"))
+        pairs, most = by_token.agg(F.coalesce(F.sum("pairs") / 2, F.lit(0)), F.coalesce(F.sum("n") * HUBS, F.lit(0))).first()
+        # All pairs are compared once that costs no more than another round, or rounds no longer help.
+        last = pairs <= most or (before is not None and pairs > before / 2)
         if last:
             # A shingle's largest group is met by the nodes outside it, never by itself.
             other = open_.select("token", *[F.col(c).alias(f"{c}_2") for c in ("node", "asked", "place", "label")])
