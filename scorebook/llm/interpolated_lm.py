@@ -5,9 +5,11 @@ likelihood estimates from contexts of 0 to 6 bytes are mixed, each order with th
 order depends on how often its context was seen (in buckets by powers of two), and is learned by expectation-
 maximisation on counts held out from the estimates. Afterwards the held-out counts join the others.
 
-The n-grams are counted in tables of fixed size, so the model does not grow with the corpus; the counting covers
-all of it. Beside this score stands a word-unigram score with exact counts. Frequent words are looked up in a
-broadcast of bounded size, all others by a join.
+Every distinct n-gram has a row with its exact count, so the model grows with the corpus. Seven bytes and their
+count say all about the shorter n-grams they end with, and the mixture depends on nothing else: each row gets its
+probability once, in groups of one context, and a text's score is a sum of looked-up values. Beside this score
+stands a word-unigram score with exact counts. Frequent n-grams and words are looked up in a broadcast of bounded
+size, all others by a join.
 """
 
 from __future__ import annotations
@@ -21,16 +23,19 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from scorebook.llm.inputs import byte_rows, stored, texts
+from scorebook.llm.inputs import byte_rows, stored
 
 ORDERS = 7
-CELLS = 1 << 20
+#: N-grams up to this order are few enough (at most 256 ** LOW) to be held in one place.
+LOW = 3
+#: The most frequent n-grams, looked up without a join; n-grams that a task gathers before it passes them on.
+MOST_GRAMS, GATHERED = 1 << 22, 1 << 22
 SLICE_BYTES = 1 << 20
 BUCKETS = 40
 #: Logarithms of likelihood ratios are counted in bins of an eighth of a power of two.
 RATIOS = 512
 _START = b"\n" * 7
-_M = np.uint64(0x9E3779B97F4A7C15)
+_GRAM = (1 << 8 * ORDERS) - 1
 
 
 def _slices(parts: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, list[list[bytes]], bytes, np.ndarray, np.ndarray]]:
@@ -50,80 +55,155 @@ def _slices(parts: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, l
                 at, held, size = k + 1, [], 0
 
 
-def _cells(view: bytes) -> list[np.ndarray]:
-    """For each order, the cell of the n-gram that ends at each byte."""
+def _grams(view: bytes) -> np.ndarray:
+    """The seven bytes that end at each byte, as one number."""
     data = np.concatenate([np.full(7, 10, np.uint8), np.frombuffer(view, np.uint8)])
-    last = np.ndarray((len(view),), ">u8", data.tobytes(), strides=(1,)).astype(np.uint64)  # a byte and the seven before
-    return [((((last & np.uint64((1 << 8 * n) - 1)) + np.uint64(n)) * _M) >> np.uint64(44)).astype(np.int64) for n in range(1, ORDERS + 1)]
+    return np.ndarray((len(view),), ">i8", data.tobytes(), strides=(1,)).astype(np.int64) & _GRAM
 
 
-def _counted(rows: DataFrame) -> np.ndarray:
-    """Counts of all n-grams: kept back or not x order x cell. ``rows``: ``text, kept_back``."""
+def _merged(counted: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+    """Several lists of distinct keys and their counts as one."""
+    keys, counts = map(np.concatenate, zip(*counted))
+    by = np.argsort(keys, kind="stable")
+    first = np.flatnonzero(np.append(True, np.diff(keys[by]) != 0)[:len(keys)])
+    return keys[by][first], np.add.reduceat(counts[by], first)
+
+
+def gram_counts(rows: DataFrame) -> DataFrame:
+    """``gram, n, back, uses``: how often each n-gram occurs in training texts, in those kept back, and in all.
+
+    ``rows``: ``text, role``, where the role is 0 for training, 1 for training but kept back at first, else 2.
+    """
     def count(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros((2, ORDERS, CELLS), np.int64)
+        held, size = [], 0
         for part, _, view, starts, real in _slices(parts):
-            back = np.repeat(part.column("kept_back").to_numpy(zero_copy_only=False).astype(bool), np.diff([*starts, len(view)]))
-            for n, cells in enumerate(_cells(view)):
-                counts[0, n] += np.bincount(cells[real & ~back], minlength=CELLS)
-                counts[1, n] += np.bincount(cells[real & back], minlength=CELLS)
-        flat = counts.ravel()
-        seen = np.flatnonzero(flat)
-        for at in range(0, len(seen), 50_000):
-            yield pa.record_batch([seen[at:at + 50_000], flat[seen[at:at + 50_000]]], names=["cell", "n"])
-
-    found = rows.mapInArrow(count, "cell bigint, n bigint").groupBy("cell").agg(F.sum("n").alias("n")).toArrow()
-    counts = np.zeros(2 * ORDERS * CELLS, np.float32)
-    counts[found["cell"].to_numpy()] = found["n"].to_numpy()
-    return counts.reshape(2, ORDERS, CELLS)
-
-
-def _mixed(counts: np.ndarray, weights: np.ndarray, view: bytes, orders: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Each byte's probability from the first ``orders`` orders; the next order's estimate; its context's bucket."""
-    p, total, cells = np.full(len(view), 1 / 256), counts[0].sum(), _cells(view)
-    estimate = bucket = None
-    for n in range(min(orders + 1, ORDERS)):
-        context = np.full(len(view), total) if n == 0 else np.append(0.0, counts[n - 1][cells[n - 1][:-1]])
-        estimate = np.minimum(counts[n][cells[n]] / np.maximum(context, 1), 1.0)
-        bucket = np.minimum(np.frexp(context + 1)[1] - 1, BUCKETS - 1)  # the logarithm, rounded down
-        if n < orders:
-            weight = weights[n][bucket]
-            p = weight * estimate + (1 - weight) * p
-    return p, estimate, bucket
-
-
-def _learned(held: DataFrame, counts: np.ndarray) -> np.ndarray:
-    """The mixture weights of each order and bucket, by expectation-maximisation on the held-out texts.
-
-    How likely a weight makes the held-out bytes depends only on their ratios between the order's estimate and
-    the mixture below it. Those are tallied by all tasks, and the iterations run over the tally.
+            role = np.repeat(part.column("role").to_numpy().astype(np.int64), np.diff([*starts, len(view)]))
+            held.append(np.unique((_grams(view) | role << 8 * ORDERS)[real], return_counts=True))
+            size += len(held[-1][0])
+            if size > GATHERED:
+                held = [_merged(held)]
+                size = len(held[0][0])
+                if size > GATHERED // 2:
+                    yield from emit(*held.pop())
+                    size = 0
+        if held:
+            yield from emit(*_merged(held))
+
+    def emit(keys: np.ndarray, counts: np.ndarray) -> Iterator[pa.RecordBatch]:
+        for at in range(0, len(keys), 50_000):
+            yield pa.record_batch([keys[at:at + 50_000], counts[at:at + 50_000]], names=["key", "n"])
+
+    role = F.shiftright("key", 8 * ORDERS)
+    return rows.mapInArrow(count, "key bigint, n bigint").groupBy(F.col("key").bitwiseAND(F.lit(_GRAM)).alias("gram")).agg(
+        F.sum(F.when(role < 2, F.col("n")).otherwise(0)).alias("n"), F.sum(F.when(role == 1, F.col("n")).otherwise(0)).alias("back"),
+        F.sum("n").alias("uses"))
+
+
+def _sums(key: np.ndarray, n: np.ndarray) -> np.ndarray:
+    """For each row the sum over all rows with its key."""
+    which = np.unique(key, return_inverse=True)[1]
+    return np.bincount(which, weights=n)[which]
+
+
+def _estimate(gram: np.ndarray, n: np.ndarray, order: int) -> tuple[np.ndarray, np.ndarray]:
+    """How often the last byte follows the ``order - 1`` bytes before it, as a share; the bucket of that context."""
+    key = gram & ((1 << 8 * order) - 1)
+    context = _sums(key >> 8, n)
+    return _sums(key, n) / np.maximum(context, 1), np.minimum(np.frexp(context + 1)[1] - 1, BUCKETS - 1)  # the logarithm, rounded down
+
+
+def _mixed(p: np.ndarray, estimate: np.ndarray, bucket: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """The probabilities ``p`` of the order below, mixed with an order's estimates."""
+    return weights[bucket] * estimate + (1 - weights[bucket]) * p
+
+
+def _tallied(p: np.ndarray, estimate: np.ndarray, bucket: np.ndarray, times: np.ndarray) -> np.ndarray:
+    """How often each ratio between an order's estimate and the mixture below it occurs, by bucket."""
+    ratio = np.clip(np.log2(np.maximum(estimate, 1e-30) / p) * 8 + RATIOS // 2, 0, RATIOS - 1).astype(np.int64)
+    return np.bincount(bucket * RATIOS + ratio, weights=times, minlength=BUCKETS * RATIOS)
+
+
+def _fitted(tallied: np.ndarray) -> np.ndarray:
+    """An order's weight in each bucket, by expectation-maximisation over the tally.
+
+    How likely a weight makes the held-out bytes depends only on the tallied ratios.
+    """
+    tallied = tallied.reshape(BUCKETS, RATIOS)
+    ratio = 2.0 ** ((np.arange(RATIOS) + 0.5 - RATIOS // 2) / 8)
+    ratio[0] = 0.0  # n-grams that the estimates do not know
+    weight = np.full((BUCKETS, 1), 0.5)
+    for _ in range(100):
+        share = weight * ratio / (weight * ratio + 1 - weight)
+        weight = ((tallied * share).sum(axis=1, keepdims=True) + 0.5) / (tallied.sum(axis=1, keepdims=True) + 1)
+        weight = np.clip(weight, 1e-6, 1 - 1e-6)
+    weight[0] = 0.0  # a context never seen says nothing
+    return weight[:, 0]
+
+
+def _by_context(grams: DataFrame, groups: int, low: tuple[np.ndarray, np.ndarray], n: Column, find, schema: str) -> DataFrame:
+    """``find(table, p, estimates)`` for groups of n-grams that hold all others with the same last bytes of context.
+
+    ``low`` are the short n-grams with their probabilities, ``p`` those of each row, ``estimates`` the longer orders'.
     """
-    weights = np.zeros((ORDERS, BUCKETS))
-    shared = held.sparkSession.sparkContext.broadcast(counts.astype(np.float32))
-    for order in range(ORDERS):
+    shared = grams.sparkSession.sparkContext.broadcast(low)
+
+    def run(table: pa.Table) -> pa.Table:
+        gram, counts = table["gram"].to_numpy(), table["seen"].to_numpy()
+        keys, p = shared.value
+        return find(table, p[np.searchsorted(keys, gram & ((1 << 8 * LOW) - 1))], [_estimate(gram, counts, k) for k in range(LOW + 1, ORDERS + 1)])
+
+    context = F.shiftright("gram", 8).bitwiseAND(F.lit((1 << 8 * LOW) - 1))
+    return grams.withColumn("seen", n).groupBy(F.pmod(F.xxhash64(context), F.lit(groups))).applyInArrow(run, schema)
+
+
+def _chances(grams: DataFrame) -> DataFrame:
+    """``gram, n, chance``: the log10 probability of each n-gram's last byte after the others; ``n`` are its uses."""
+    groups = 1 + grams.count() // 250_000
+    short = grams.groupBy(F.col("gram").bitwiseAND(F.lit((1 << 8 * LOW) - 1)).alias("gram")).agg(F.sum("n").alias("n"), F.sum("back").alias("back"))
+    gram, n, back = (c.to_numpy() for c in short.toArrow().sort_by("gram").columns)
+    weights, p = np.zeros((ORDERS, BUCKETS)), np.full(len(gram), 1 / 256)
+    for order in range(LOW):
+        estimate, bucket = _estimate(gram, n - back, order + 1)
+        weights[order] = _fitted(_tallied(p, estimate, bucket, back))
+        p = _mixed(p, estimate, bucket, weights[order])
+
+    longer = range(LOW, ORDERS)
+    names = ["times", "p", *(f"{x}{k}" for k in longer for x in ("estimate", "bucket"))]
+
+    def kept_back(table: pa.Table, p: np.ndarray, estimates: list) -> pa.Table:
+        times = table["back"].to_numpy()
+        return pa.table([x[times > 0] for x in (times, p, *(x.astype(t) for pair in estimates for x, t in zip(pair, (np.float64, np.int64))))], names=names)
+
+    schema = ", ".join(f"{c} {'bigint' if c[0] in 'tb' else 'double'}" for c in names)
+    held = stored(_by_context(grams, groups, (gram, p), F.col("n") - F.col("back"), kept_back, schema), "held-out-grams")
+    for order in longer:
 
         def tally(parts: Iterator[pa.RecordBatch], order: int = order, weights: np.ndarray = weights.copy()) -> Iterator[pa.RecordBatch]:
-            tallied = np.zeros(BUCKETS * RATIOS, np.int64)
-            for _, _, view, _, real in _slices(parts):
-                p, estimate, bucket = _mixed(shared.value, weights, view, order)
-                ratio = np.clip(np.log2(np.maximum(estimate, 1e-30) / p) * 8 + RATIOS // 2, 0, RATIOS - 1).astype(np.int64)
-                tallied += np.bincount((bucket * RATIOS + ratio)[real], minlength=len(tallied))
+            tallied = np.zeros(BUCKETS * RATIOS)
+            for part in parts:
+                column = {c: part.column(c).to_numpy() for c in names}
+                p = column["p"]
+                for k in range(LOW, order):
+                    p = _mixed(p, column[f"estimate{k}"], column[f"bucket{k}"], weights[k])
+                tallied += _tallied(p, column[f"estimate{order}"], column[f"bucket{order}"], column["times"])
             seen = np.flatnonzero(tallied)
             yield pa.record_batch([seen, tallied[seen]], names=["cell", "n"])
 
-        found = held.mapInArrow(tally, "cell bigint, n bigint").groupBy("cell").agg(F.sum("n").alias("n")).toArrow()
+        found = held.mapInArrow(tally, "cell bigint, n double").groupBy("cell").agg(F.sum("n").alias("n")).toArrow()
         tallied = np.zeros(BUCKETS * RATIOS)
         tallied[found["cell"].to_numpy()] = found["n"].to_numpy()
-        tallied = tallied.reshape(BUCKETS, RATIOS)
-        ratio = 2.0 ** ((np.arange(RATIOS) + 0.5 - RATIOS // 2) / 8)
-        ratio[0] = 0.0  # n-grams that the estimates do not know
-        weight = np.full((BUCKETS, 1), 0.5)
-        for _ in range(100):
-            share = weight * ratio / (weight * ratio + 1 - weight)
-            weight = ((tallied * share).sum(axis=1, keepdims=True) + 0.5) / (tallied.sum(axis=1, keepdims=True) + 1)
-            weight = np.clip(weight, 1e-6, 1 - 1e-6)
-        weights[order] = weight[:, 0]
-    shared.destroy()
-    return weights
+        weights[order] = _fitted(tallied)
+
+    p = np.full(len(gram), 1 / 256)
+    for order in range(LOW):
+        p = _mixed(p, *_estimate(gram, n, order + 1), weights[order])
+
+    def chance(table: pa.Table, p: np.ndarray, estimates: list) -> pa.Table:
+        for order, pair in zip(longer, estimates):
+            p = _mixed(p, *pair, weights[order])
+        return pa.table([table["gram"], table["uses"], np.log10(p)], names=["gram", "n", "chance"])
+
+    return stored(_by_context(grams, groups, (gram, p), F.col("n"), chance, "gram bigint, n bigint, chance double"), "gram-chances")
 
 
 def _vocabulary(training: DataFrame) -> DataFrame:
@@ -146,7 +226,7 @@ def _vocabulary(training: DataFrame) -> DataFrame:
 
 
 def _frequent(words: DataFrame, most: int) -> DataFrame:
-    """The most frequent words, at most ``most``: all those from some count on."""
+    """The most frequent words or n-grams, at most ``most``: all those from some count on."""
     level = F.floor(F.log2("n") * 8)
     levels = words.groupBy(level.alias("level")).agg(F.count("*").alias("words")).orderBy(F.desc("level")).collect()  # a few hundred
     total, least = 0, None
@@ -159,7 +239,7 @@ def _frequent(words: DataFrame, most: int) -> DataFrame:
 
 
 def score_texts(docs: DataFrame, held_out: Column, most_frequent: int = 200_000, keep_back: int = 16,
-                id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+                id_col: str = "doc_id", text_col: str = "text", most_grams: int = MOST_GRAMS) -> DataFrame:
     """Score every text; learn from the rows where ``held_out`` is false.
 
     ``n_tokens`` counts the words and an end, ``n_known`` those seen in training, ``train_tokens`` all training
@@ -169,10 +249,11 @@ def score_texts(docs: DataFrame, held_out: Column, most_frequent: int = 200_000,
     """
     rows = docs.select(F.col(id_col).alias("doc_id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"),
                        F.coalesce(held_out, F.lit(False)).alias("held_out"))
-    training = rows.where("NOT held_out").select("text", (F.pmod(F.xxhash64("text"), F.lit(keep_back)) == 0).alias("kept_back"))
-    both = _counted(training)
-    weights = _learned(stored(training.where("kept_back"), "held-out-texts"), both[0])
-    counts = both.sum(axis=0)
+    training = rows.where("NOT held_out").select("text")
+    role = F.when(F.col("held_out"), 2).when(F.pmod(F.xxhash64("text"), F.lit(keep_back)) == 0, 1).otherwise(0)
+    chances = _chances(stored(gram_counts(rows.select("text", role.alias("role"))), "gram-counts"))
+    often = _frequent(chances, most_grams).select("gram", "chance").toArrow().sort_by("gram")
+    often = np.append(often["gram"].to_numpy(), _GRAM + 1), np.append(often["chance"].to_numpy(), 0.0)
 
     vocabulary = _vocabulary(training)
     known, words = vocabulary.agg(F.count("*"), F.coalesce(F.sum("n"), F.lit(0))).first()
@@ -180,13 +261,18 @@ def score_texts(docs: DataFrame, held_out: Column, most_frequent: int = 200_000,
     tokens, distinct = words + ends, known + (ends > 0)
     scale = math.log10(tokens + 0.5 * (distinct + 1))
     frequent = {bytes(w): math.log10(n + 0.5) - scale for w, n in _frequent(vocabulary, most_frequent).collect()}
-    shared = docs.sparkSession.sparkContext.broadcast((counts.astype(np.float32), weights, frequent))
+    shared = docs.sparkSession.sparkContext.broadcast((*often, frequent))
 
     def score(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts_, weights_, frequent_ = shared.value
+        grams, chance, frequent_ = shared.value
         for part, texts_, view, starts, real in _slices(parts):
-            p = _mixed(counts_, weights_, view, ORDERS)[0]
-            model = np.add.reduceat(np.where(real, np.log10(p), 0.0), starts)
+            own = _grams(view)
+            kinds, which = np.unique(own, return_inverse=True)
+            at = np.searchsorted(grams, kinds)
+            known = grams[at] == kinds
+            model = np.add.reduceat(np.where(real, np.where(known, chance[at], 0.0)[which], 0.0), starts)
+            far = real & ~known[which]
+            bounds = np.append(0, np.cumsum(np.add.reduceat(far.astype(np.int32), starts))).astype(np.int32)
             out = []
             for found in texts_:
                 scores = list(map(frequent_.get, found))
@@ -195,16 +281,18 @@ def score_texts(docs: DataFrame, held_out: Column, most_frequent: int = 200_000,
             n, seen, base, rare = zip(*out)
             yield pa.record_batch([part.column("doc_id"), part.column("held_out"), pa.array(n, pa.int64()), pa.array(seen, pa.int64()),
                                    pa.array(base, pa.float64()), pa.array(model, pa.float64()),
-                                   pa.array(rare, pa.map_(pa.binary(), pa.int64()))],
-                                  names=["doc_id", "held_out", "n_tokens", "seen", "base", "score", "rare"])
+                                   pa.array(rare, pa.map_(pa.binary(), pa.int64())), pa.ListArray.from_arrays(bounds, own[far])],
+                                  names=["doc_id", "held_out", "n_tokens", "seen", "base", "score", "rare", "far"])
 
-    scored = rows.mapInArrow(score, "doc_id bigint, held_out boolean, n_tokens bigint, seen bigint, base double, score double, rare map<binary,bigint>")
+    scored = rows.mapInArrow(score, "doc_id bigint, held_out boolean, n_tokens bigint, seen bigint, base double, score double, rare map<binary,bigint>, far array<bigint>")
     scored = stored(scored.withColumn("row", F.monotonically_increasing_id()), "scored-texts")
     rare = scored.select("row", F.explode("rare").alias("word", "times")).join(vocabulary, "word", "left")
     rare = rare.groupBy("row").agg(F.sum(F.when(F.col("n").isNotNull(), F.col("times")).otherwise(0)).alias("more_seen"),
                                    F.sum(F.col("times") * (F.log10(F.coalesce("n", F.lit(0)) + 0.5) - scale)).alias("more_base"))
+    far = scored.select("row", F.explode("far").alias("gram")).join(chances.drop("n"), "gram").groupBy("row").agg(F.sum("chance").alias("more_score"))
     end = math.log10(ends + 0.5) - scale
-    return scored.drop("rare").join(rare, "row", "left").select(
+    return scored.drop("rare", "far").join(rare, "row", "left").join(far, "row", "left").select(
         "doc_id", "held_out", "n_tokens", (F.col("seen") + F.coalesce("more_seen", F.lit(0)) + int(ends > 0)).alias("n_known"),
         F.lit(tokens).cast("bigint").alias("train_tokens"),
-        (F.col("base") + F.coalesce("more_base", F.lit(0.0)) + end).alias("base_score"), "score")
+        (F.col("base") + F.coalesce("more_base", F.lit(0.0)) + end).alias("base_score"),
+        (F.col("score") + F.coalesce("more_score", F.lit(0.0))).alias("score"))

@@ -115,6 +115,28 @@ def test_base_score_counts_exactly(docs):
     assert all(r.score <= 0 and r.base_score < 0 for r in got.values())
 
 
+def test_scores_are_probabilities(spark):
+    letters = "abcdefghijklmnopqrstuvwxyz"
+    docs = spark.createDataFrame([(i, c) for i, c in enumerate(letters * 8)], "doc_id bigint, text string")
+    got = rows(interpolated_lm.score_texts(docs, F.lit(False)))
+    assert 0.1 < sum(10 ** got[i].score for i in range(26)) <= 1
+
+
+@pytest.mark.parametrize("most_grams", [interpolated_lm.MOST_GRAMS, 3])
+def test_every_gram_has_its_own_count(docs, most_grams):
+    grams = {r.gram: (r.n, r.uses) for r in interpolated_lm.gram_counts(docs.select("text", F.expr("CAST(2 * (doc_id % 2) AS INT)").alias("role"))).collect()}
+    expected = {}
+    for r in docs.collect():
+        view = b"\n" * 6 + b" ".join((r.text or "").lower().encode().split()) + b"\n"
+        for i in range(7, len(view) + 1):
+            n, uses = expected.get(gram := int.from_bytes(view[i - 7:i]), (0, 0))
+            expected[gram] = (n + (r.doc_id % 2 == 0), uses + 1)
+    assert grams == expected
+    looked_up = rows(interpolated_lm.score_texts(docs, F.col("doc_id") == 9, most_grams=most_grams))
+    joined = rows(interpolated_lm.score_texts(docs, F.col("doc_id") == 9, most_grams=0))
+    assert all(looked_up[i].score == pytest.approx(joined[i].score) for i in range(12))
+
+
 def test_sites_shrink_toward_what_is_above(spark):
     texts = [(i, ("good clean words here " if i % 3 else "bad ### junk $$$ ") * 3 + str(i), i % 3 > 0, f"h{i % 2}") for i in range(60)]
     docs = spark.createDataFrame(texts, "doc_id bigint, text string, good boolean, host string")
