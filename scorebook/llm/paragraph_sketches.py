@@ -17,26 +17,17 @@ from pyspark.sql import functions as F
 from scorebook.llm.inputs import let, texts
 
 #: Cells of the sketches that are tried in turn; the first is the fingerprint. Each is a multiple of 3.
-SIZES = (24, 96, 384)
-#: A text of more sentences than this has longer paragraphs.
-MANY = 256
+SIZES = (24, 96, 384, 1536)
 _VERSIONS = {"own": "text", "edited": "edited", "next": "next_text"}
 
 
 def digests(text: Column) -> Column:
     """The distinct 64-bit digests of a text's paragraphs; none for a blank text.
 
-    A paragraph ends with its line, or with one sentence in four, chosen by the sentence's own hash. An edit
-    therefore changes the paragraphs it touches and no others, in texts of one line too.
+    A paragraph ends with its line or sentence, however long the text is. An edit therefore changes the paragraphs
+    it touches and no others, and a shortened text is cut like the whole.
     """
-    def cut(sentences: Column) -> Column:
-        doublings = F.greatest(F.floor(F.log2(F.size(sentences) / MANY)), F.lit(0)).cast("int")
-        return let(F.call_function("shiftleft", F.lit(4).cast("bigint"), doublings), lambda rarely: F.transform(
-            sentences, lambda s: F.when((F.pmod(F.xxhash64(s), rarely) == 0) | ((rarely == 4) & s.endswith("\n")),
-                                        F.concat(s, F.lit("\x01"))).otherwise(s)))
-
-    marked = let(F.split(text, r"(?<=[.!?\n])"), cut)
-    paragraphs = F.filter(F.transform(F.split(F.array_join(marked, ""), "\x01"), F.trim), lambda p: p.rlike(r"\S"))
+    paragraphs = F.filter(F.transform(F.split(text, r"(?<=[.!?\n])"), F.trim), lambda p: p.rlike(r"\S"))
     return F.array_distinct(F.transform(paragraphs, lambda p: F.xxhash64(p)))
 
 

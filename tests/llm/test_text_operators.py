@@ -109,6 +109,14 @@ def test_versions_are_nearer_than_strangers(docs):
     assert got[0].near_next == 1.0 and got[6].n_chars == len(OTHER)
 
 
+def test_half_a_text_is_recognised_at_any_length(spark):
+    """Made-up texts of numbered sentences: half of each stays, so about a third of all sentences is shared."""
+    docs = spark.createDataFrame([(i, " ".join(f"Text {i} says {k:04}." for k in range(n))) for i, n in enumerate((12, 100, 600, 1200))],
+                                 "doc_id bigint, text string")
+    got = rows(paragraph_sketches.version_fingerprints(docs))
+    assert all(got[i].near_edited > 0.3 for i in range(4))
+
+
 def test_base_score_counts_exactly(docs):
     got = rows(interpolated_lm.score_texts(docs, F.col("doc_id") == 9, most_frequent=3))
     assert (got[9].n_tokens, got[9].n_known, got[3].n_tokens) == (4, 4, 1)
