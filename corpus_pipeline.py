@@ -4,7 +4,7 @@
 2. Near duplicates: one document of each group stays.
 3. Repeated passages: bytes of 100-byte strings that occur earlier go.
 4. Mixing: documents are put in an order that keeps each source at its target weight.
-5. Packing: every remaining document gets its place in sequences of 1024 tokens.
+5. Packing: every remaining document gets its place in sequences of 1024 tokens, which follow the order of the mix.
 """
 
 from __future__ import annotations
@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scorebook.llm.best_fit_packing import pack
+from scorebook.llm.best_fit_packing import pack_stretches
 from scorebook.llm.inputs import stored
 from scorebook.llm.quality_rules import quality_rules
 from scorebook.llm.queries import documents, tokenizer
@@ -20,6 +20,9 @@ from scorebook.llm.shingle_join import shingle_groups
 from scorebook.llm.source_mixing import mix_sources
 from scorebook.llm.suffix_dedup import without_repeats
 
+#: Slots of the mix that are packed together: about 16 million characters, which fill some thousand sequences.
+STRETCH = 256
+
 
 def _with_row(docs: DataFrame) -> DataFrame:
     """The documents with a number for each row, in place of ids that may be missing or repeated."""
@@ -47,16 +50,19 @@ def fresh_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def mixed_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """All documents, in the order of the mix: file after file, and row after row in each."""
+    """All documents, in the order of the mix: file after file, and row after row in each.
+
+    ``mix_slot`` keeps the order for readers that take the files as they come.
+    """
     rows = _with_row(docs)
     places = mix_sources(rows, id_col="_row").select(F.col("doc_id").alias("_row"), F.col("slot").alias("_slot"), F.col("place").alias("_place"))
     mixed = rows.join(places, "_row").repartitionByRange("_slot", "_place", "_row")
-    return mixed.sortWithinPartitions("_slot", "_place", "_row").select(*docs.columns)
+    return mixed.sortWithinPartitions("_slot", "_place", "_row").select(*docs.columns, F.col("_slot").alias("mix_slot"))
 
 
 def packed_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Where each piece of every document stands in the training sequences."""
-    return pack(docs, tokenizer("byte_bpe_50k.json"))
+    """Where each piece of every document stands in the training sequences, which keep the order of the mix."""
+    return pack_stretches(docs, tokenizer("byte_bpe_50k.json"), F.floor(F.col("mix_slot") / STRETCH))
 
 
 STAGES = [

@@ -16,21 +16,21 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from scorebook.llm.inputs import byte_rows, stored, texts
+from scorebook.llm.inputs import byte_rows, stored
 from scorebook.llm.token_ids import token_ids
 
 PIECES = pa.schema([("doc_id", pa.int64()), ("piece", pa.int32()), ("start", pa.int64()), ("length", pa.int64()),
-                    ("ids_crc32", pa.int64()), ("part", pa.string()), ("nth", pa.int64())])
+                    ("ids_crc32", pa.int64()), ("part", pa.string()), ("nth", pa.int64()), ("stretch", pa.int64())])
 
 
 def pieces(docs: DataFrame, tokenizer: str, size: int = 1024, end_id: int = 2,
-           id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+           id_col: str = "doc_id", text_col: str = "text", stretch: Column | None = None) -> DataFrame:
     """Every document's ids cut into pieces of at most ``size``; only the first of several may be shorter.
 
-    ``part`` and ``nth`` number the pieces of each length within the task that made them.
+    ``part`` and ``nth`` number the pieces of each length within the task that made them. ``stretch`` is carried along.
     """
     def cut(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from pyspark import TaskContext
@@ -39,18 +39,20 @@ def pieces(docs: DataFrame, tokenizer: str, size: int = 1024, end_id: int = 2,
         part_id, seen = str(TaskContext.get().partitionId()), Counter()
         for part in parts:
             rows = []
-            for doc_id, text in zip(part.column("doc_id").to_pylist(), byte_rows(part.column("text"))):
+            for doc_id, at, text in zip(part.column("doc_id").to_pylist(), part.column("stretch").to_pylist(), byte_rows(part.column("text"))):
                 ids = encode(text) + end
                 total = len(ids) // 4
                 cuts = [0, *range(total % size or size, total + 1, size)]
                 for k, (start, stop) in enumerate(zip(cuts, cuts[1:])):
-                    rows.append((doc_id, k, start, stop - start, zlib.crc32(ids[4 * start:4 * stop]), part_id, seen[stop - start]))
+                    rows.append((doc_id, k, start, stop - start, zlib.crc32(ids[4 * start:4 * stop]), part_id, seen[stop - start], at))
                     seen[stop - start] += 1
             yield pa.record_batch([pa.array(c, f.type) for c, f in zip(zip(*rows), PIECES)], schema=PIECES) if rows else (
                 pa.RecordBatch.from_pylist([], schema=PIECES))
 
-    return texts(docs, id_col, text_col).mapInArrow(
-        cut, "doc_id bigint, piece int, start bigint, length bigint, ids_crc32 bigint, part string, nth bigint")
+    placed = docs.withColumn("_stretch", F.lit(0) if stretch is None else stretch)
+    rows = placed.select(F.col(id_col).alias("doc_id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"), F.col("_stretch").cast("bigint").alias("stretch"))
+    return rows.mapInArrow(
+        cut, "doc_id bigint, piece int, start bigint, length bigint, ids_crc32 bigint, part string, nth bigint, stretch bigint")
 
 
 def plan(counts: dict[int, int], size: int) -> list[tuple[int, int, int, int, int]]:
@@ -98,3 +100,31 @@ def pack(docs: DataFrame, tokenizer: str, size: int = 1024, end_id: int = 2,
     found = ranked.join(F.broadcast(places), "length").where("rank >= first and rank < end")
     return found.select("doc_id", "piece", "start", "length", "ids_crc32",
                         (F.col("sequence") + F.col("rank") - F.col("first")).alias("sequence_id"), "offset")
+
+
+def pack_stretches(docs: DataFrame, tokenizer: str, stretch: Column, size: int = 1024, end_id: int = 2,
+                   id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """As ``pack``, but each stretch of documents fills sequences of its own, numbered stretch after stretch.
+
+    The order of the stretches thus survives packing. Within a stretch the sequences are shuffled, since best fit
+    makes those of the longest pieces first. One task holds the pieces of a stretch, without their ids.
+    """
+    def place(table: pa.Table) -> pa.Table:
+        length, number = table["length"].to_numpy(), table["stretch"][0].as_py() or 0
+        by = np.lexsort((table["start"].to_numpy(), table["ids_crc32"].to_numpy(), table["doc_id"].fill_null(-1 << 63).to_numpy(), length))
+        sequence, offset = np.empty(len(by), np.int64), np.empty(len(by), np.int64)
+        for n, first, end, opened, at in plan(Counter(length.tolist()), size):
+            chosen = by[np.searchsorted(length[by], n) + np.arange(first, end)]
+            sequence[chosen], offset[chosen] = opened + np.arange(end - first), at
+        sequence = np.random.default_rng(abs(number)).permutation(sequence.max() + 1)[sequence]
+        return table.select(["stretch", "doc_id", "piece", "start", "length", "ids_crc32"]).append_column(
+            "sequence", pa.array(sequence)).append_column("offset", pa.array(offset))
+
+    cut = pieces(docs, tokenizer, size, end_id, id_col, text_col, stretch)
+    packed = stored(cut.groupBy("stretch").applyInArrow(
+        place, "stretch bigint, doc_id bigint, piece int, start bigint, length bigint, ids_crc32 bigint, sequence bigint, offset bigint"), "packed-stretches")
+    before = Window.orderBy("stretch").rowsBetween(Window.unboundedPreceding, -1)
+    firsts = packed.groupBy("stretch").agg((F.max("sequence") + 1).alias("n"))  # one row per stretch
+    firsts = firsts.select(F.col("stretch").alias("_stretch"), F.coalesce(F.sum("n").over(before), F.lit(0)).alias("before"))
+    return packed.join(F.broadcast(firsts), F.col("stretch").eqNullSafe(F.col("_stretch"))).select(
+        "doc_id", "piece", "start", "length", "ids_crc32", (F.col("before") + F.col("sequence")).alias("sequence_id"), "offset")

@@ -12,6 +12,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from scorebook.llm import arrow_sequences, best_fit_packing, interpolated_lm, language_id, paragraph_sketches
 from scorebook.llm import quality_rules, shingle_join, site_quality, source_mixing, suffix_dedup
 from pyspark.sql import functions as F
@@ -97,6 +98,29 @@ def test_tokens_survive_the_round_trip(docs):
     assert max(ends.values()) <= 1024 and {p.doc_id for p in packed} == set(range(12))
 
 
+def test_stretches_are_packed_one_after_the_other(spark):
+    docs = spark.createDataFrame([(i, "word " * (20 + 400 * (i % 3)), i // 20) for i in range(60)], "doc_id bigint, text string, stretch bigint")
+    packed = best_fit_packing.pack_stretches(docs, f"{os.environ['TOKENIZER_DIR']}/byte_bpe_50k.json", F.col("stretch")).collect()
+    held, ends = {}, Counter()
+    for p in sorted(packed, key=lambda p: (p.sequence_id, p.offset)):
+        assert p.offset == ends[p.sequence_id]
+        ends[p.sequence_id] += p.length
+        held.setdefault(p.sequence_id, set()).add(p.doc_id // 20)
+    assert sorted(held) == list(range(len(held))) and max(ends.values()) <= 1024 and len({p.doc_id for p in packed}) == 60
+    assert [held[k] for k in sorted(held)] == sorted(held.values(), key=min) and all(len(x) == 1 for x in held.values())
+
+
+def test_the_corpus_follows_the_mix(spark, monkeypatch):
+    """Made-up documents, long ones in one source and short ones in the other: the long ones do not all come first."""
+    monkeypatch.setattr(corpus_pipeline, "STRETCH", 1)
+    docs = spark.createDataFrame([(i, f"{i} " + "word " * (1000 if i % 5 else 4000), "short" if i % 5 else "long") for i in range(150)],
+                                 "doc_id bigint, text string, source string")
+    packed = corpus_pipeline.packed_documents(spark, corpus_pipeline.mixed_documents(spark, docs, ""), "").collect()
+    half = max(p.sequence_id for p in packed) / 2
+    full = Counter(p.sequence_id < half for p in packed if p.length == 1024)
+    assert min(full[True], full[False]) > 10
+
+
 def test_languages_are_told_apart(docs):
     model = language_id.learn(docs.withColumn("lang", F.expr("CASE WHEN doc_id < 2 THEN 'en' WHEN doc_id = 6 THEN 'de' END")))
     got = rows(language_id.identify(docs, model, {"doc_id": F.col("doc_id")}))
