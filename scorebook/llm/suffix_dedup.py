@@ -197,6 +197,9 @@ def _runs(owner: np.ndarray, first: np.ndarray, length: int) -> tuple[np.ndarray
 def _in_bundles(partial: DataFrame, bundles: int, length: int) -> DataFrame:
     """Repeats among the segments of each bundle."""
     def match(table: pa.Table) -> pa.Table:
+        # Rows that agree in id and text bring the same segments: each counts once, or it would repeat itself.
+        places = np.stack([table[c].fill_null(-1 << 63).to_numpy() for c in PLACE[:3]])
+        table = table.take(pa.array(np.unique(places, axis=1, return_index=True)[1]))
         # What the filter let through by chance has an anchor of its own.
         _, which, counts = np.unique(table["anchor"].to_numpy(), return_inverse=True, return_counts=True)
         table = table.filter(pa.array(counts[which] > 1))

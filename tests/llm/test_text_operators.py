@@ -64,6 +64,14 @@ def test_repeats_match_a_scan_of_all_windows(docs, most_in_bundle):
         assert (got[r.doc_id].n_removed, got[r.doc_id].kept_sha256) == (sum(gone), hashlib.sha256(kept).hexdigest())
 
 
+@pytest.mark.parametrize("most_in_bundle", [suffix_dedup.MOST_IN_BUNDLE, 1])
+def test_repeated_rows_keep_what_occurs_first_in_them(spark, most_in_bundle):
+    whole, part = f"{OTHER} {LINE}", f"{LINE[:110]} {OTHER[60:]}"  # made up; they share the first 110 bytes of LINE
+    docs = spark.createDataFrame([(0, whole), (0, whole), (1, part), (1, part)], "doc_id bigint, text string")
+    got = sorted((r.doc_id, r.n_removed) for r in suffix_dedup.repeats(docs, most_in_bundle=most_in_bundle).collect())
+    assert got == [(0, 0), (0, 0), (1, 110), (1, 110)]
+
+
 def test_suffix_array_is_sorted():
     text = b"abracadabra aaaa bbb abracadabra"
     assert suffix_dedup.suffix_array(np.frombuffer(text, np.uint8), 40).tolist() == sorted(range(len(text)), key=lambda i: text[i:])
