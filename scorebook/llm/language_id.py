@@ -115,11 +115,12 @@ def identify(docs: DataFrame, model: Model, keep: dict[str, Column], text_col: s
         m = shared.value
         for part in parts:
             for rows, grams, starts in _slices(part, "_text"):
-                grams = np.append(grams, BINS)
-                sizes = np.maximum(np.diff(starts) - 2, 1)
-                margins = np.stack([np.add.reduceat(w[grams], starts[:-1]) for w in m.weights], axis=1) / sizes[:, None]
                 known = rows.column("_letters").to_numpy(zero_copy_only=False).astype(bool) & bool(m.languages)
-                best, score = decode(m, margins) if m.languages else (np.zeros(len(known), int), np.zeros(len(known)))
+                best, score = np.zeros(len(known), int), np.zeros(len(known))
+                if m.languages:
+                    grams = np.append(grams, BINS)
+                    sizes = np.maximum(np.diff(starts) - 2, 1)
+                    best, score = decode(m, np.stack([np.add.reduceat(w[grams], starts[:-1]) for w in m.weights], axis=1) / sizes[:, None])
                 found = np.array([*m.languages, "und"], object)[np.where(known, best, len(m.languages))]
                 score = np.where(known, score, 0.0)
                 yield pa.RecordBatch.from_arrays(

@@ -135,6 +135,12 @@ def test_languages_are_told_apart(docs):
     assert [got[k].lang_pred for k in (2, 3, 4, 6, 11)] == ["en", "und", "und", "de", "und"]
 
 
+def test_no_language_is_found_where_none_was_learned(docs):
+    model = language_id.learn(docs.withColumn("lang", F.lit(None).cast("string")))
+    got = language_id.identify(docs, model, {"doc_id": F.col("doc_id")}).collect()
+    assert [(r.lang_pred, r.score, r.ambiguous) for r in got] == [("und", 0.0, False)] * 12
+
+
 def test_versions_are_nearer_than_strangers(docs):
     got = rows(paragraph_sketches.version_fingerprints(docs))
     assert got[0].fingerprint == got[1].fingerprint != got[2].fingerprint
