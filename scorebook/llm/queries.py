@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from scorebook.llm import (
     arrow_sequences,
+    benchmark_overlap,
     best_fit_packing,
     interpolated_lm,
     language_id,
@@ -94,3 +95,13 @@ def arrow_documents(spark: SparkSession, folder: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """What remains of every document without the 100-byte strings that occur earlier."""
     return suffix_dedup.repeats(documents(spark, folder))
+
+
+def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
+    """Which documents hold passages of ten words of the benchmark, how many words those take, and from which items."""
+    found = benchmark_overlap.benchmark_overlap(documents(spark, folder), spark.read.parquet(f"{folder}/benchmark.parquet"))
+    n_hit = F.aggregate("spans", F.lit(0).cast("bigint"), lambda n, s: n + s["words"])
+    return found.select("doc_id", "n_words", n_hit.alias("n_hit"), F.size("items").cast("bigint").alias("n_items"),
+                        F.sha2(F.array_join(F.array_sort("items"), ","), 256).alias("items_sha256"),
+                        (F.size("items") > 0).alias("contaminated"),
+                        F.transform("spans", lambda s: F.struct(s["start"], s["stop"])).alias("spans"))
