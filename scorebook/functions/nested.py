@@ -2,46 +2,38 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Collection, Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 
-def flatten_struct(
-    df: DataFrame,
-    column_name: str,
-    rename_map: Mapping[str, str] | None = None,
-    exclude: Iterable[str] | None = None,
-) -> DataFrame:
-    """Replace struct column ``column_name`` by one column per field.
+def free_name(wanted: str, taken: Collection[str]) -> str:
+    """``wanted``, or its first free variant with ``_1``, ``_2``, ... when it is taken."""
+    name, n = wanted, 0
+    while name in taken:
+        n += 1
+        name = f"{wanted}_{n}"
+    return name
 
-    Fields in ``exclude`` (original names) are dropped, the others renamed
-    through ``rename_map``. A name that is already taken, by another column
-    or by the struct itself, gets ``_1``, ``_2``, ... appended. A missing
-    column leaves ``df`` unchanged. It is one ``select`` driven by the schema,
-    so it costs no pass over the data.
+
+def unpack_struct(df: DataFrame, struct: str, *, without: Collection[str] = (), names: Mapping[str, str] | None = None) -> DataFrame:
+    """The table with the fields of column ``struct`` as columns at its end, and without ``struct``.
+
+    ``without`` leaves fields out and ``names`` renames others; both go by the
+    fields' own names. A column name that is in use, ``struct`` itself
+    included, gets a number (``free_name``). A NULL struct gives NULLs. A
+    column that does not exist, or is no struct, changes nothing. It is one
+    projection made from the schema, so it costs no pass over the data.
     """
-    if column_name not in df.columns:
-        return df
-    dtype = df.schema[column_name].dataType
-    if not isinstance(dtype, StructType):
+    kind = df.schema[struct].dataType if struct in df.columns else None
+    if not isinstance(kind, StructType):
         return df
-    rename_map = dict(rename_map or {})
-    skip = set(exclude or ())
-    taken = set(df.columns)
-    kept = [F.col(c) for c in df.columns if c != column_name]
-    added = []
-    for field in dtype.fields:
-        if field.name in skip:
-            continue
-        name = rename_map.get(field.name, field.name)
-        if name in taken:
-            n = 1
-            while f"{name}_{n}" in taken:
-                n += 1
-            name = f"{name}_{n}"
-        taken.add(name)
-        added.append(F.col(column_name)[field.name].alias(name))
-    return df.select(*kept, *added)
+    columns = {name: F.col(f"`{name}`") for name in df.columns}
+    for field in kind.names:
+        if field not in without:
+            name = free_name((names or {}).get(field, field), columns)
+            columns[name] = F.col(f"`{struct}`").getField(field).alias(name)
+    del columns[struct]
+    return df.select(*columns.values())

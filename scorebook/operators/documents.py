@@ -356,6 +356,15 @@ def array_total(arr: Column, value) -> Column:
     return F.aggregate(arr, F.lit(0).cast("bigint"), lambda a, x: a + F.coalesce(value(x), F.lit(0)).cast("bigint"))
 
 
+def all_deliveries(innings: Column) -> Column:
+    """The deliveries of all innings in one array, empty when there are none."""
+    def listed(items: Column) -> Column:
+        return F.filter(items, lambda x: x.isNotNull())
+
+    overs = F.flatten(listed(F.transform(innings, lambda i: i["overs"])))
+    return F.coalesce(F.flatten(listed(F.transform(overs, lambda o: o["deliveries"]))), F.array())
+
+
 def innings_scorecard(docs: DataFrame) -> DataFrame:
     """Team score card per innings with at least one delivery.
 

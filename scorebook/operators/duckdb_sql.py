@@ -657,3 +657,80 @@ w AS (
 )
 SELECT match_id, innings_id, innings_row_id, over, legacy_ball AS ball, match_row_id, row_id FROM n
 """
+
+# Sums over the matches of strictly earlier days, by joining every match of a player with all the others.
+PLAYER_MATCH_FEATURES_SQL = f"""
+WITH {_DELIVERIES},
+f AS (
+  SELECT match_id, batter_id AS person_id, 1 AS played, coalesce(batter_runs, 0) AS runs,
+    CASE WHEN coalesce(wides, 0) = 0 THEN 1 ELSE 0 END AS balls_faced, 0 AS outs, 0 AS balls_bowled, 0 AS runs_conceded, 0 AS wickets
+  FROM dp
+  UNION ALL
+  SELECT match_id, bowler_id, 1, 0, 0, 0, CASE WHEN coalesce(wides, 0) = 0 AND coalesce(noballs, 0) = 0 THEN 1 ELSE 0 END,
+    coalesce(batter_runs, 0) + coalesce(wides, 0) + coalesce(noballs, 0),
+    len(list_filter(coalesce(wickets, []), lambda x: x.kind IN ('bowled', 'caught', 'caught and bowled', 'lbw', 'stumped', 'hit wicket')))
+  FROM dp
+  UNION ALL
+  SELECT match_id, people[w.player_out], 0, 0, 0, 1, 0, 0, 0 FROM we WHERE w.kind IS NOT NULL AND NOT contains(lower(w.kind), 'retired')
+), pm AS (
+  SELECT match_id, person_id, TRY_CAST(info.dates[1] AS DATE) AS day, max(played) AS played, sum(runs) AS runs, sum(balls_faced) AS balls_faced,
+    sum(outs) AS outs, sum(balls_bowled) AS balls_bowled, sum(runs_conceded) AS runs_conceded, sum(wickets) AS wickets
+  FROM f JOIN match_docs USING (match_id) WHERE person_id IS NOT NULL AND TRY_CAST(info.dates[1] AS DATE) IS NOT NULL GROUP BY ALL
+)
+SELECT a.match_id, a.person_id, coalesce(sum(b.played), 0) AS matches, a.day - max(CASE WHEN b.played = 1 THEN b.day END) AS days_since,
+  {", ".join(f"coalesce(sum(b.{c}), 0) AS {c}" for c in ("runs", "balls_faced", "outs", "balls_bowled", "runs_conceded", "wickets"))}
+FROM pm a LEFT JOIN pm b ON b.person_id = a.person_id AND b.day < a.day
+WHERE a.played = 1 GROUP BY a.match_id, a.person_id, a.day
+"""
+
+DOCUMENT_VALIDATION_SQL = f"""
+WITH {_DELIVERIES},
+t AS (
+  SELECT match_id, landed_at, innings, info.toss.winner AS toss, info.outcome.winner AS winner, info.outcome.result AS result,
+    TRY_CAST(info.dates[1] AS DATE) AS d1, TRY_CAST(info.dates[-1] AS DATE) AS d2, coalesce(info.teams, []) AS teams
+  FROM match_docs
+)
+SELECT match_id, 'dates' AS "check", 1 AS failures FROM t WHERE d1 IS NULL OR d2 IS NULL OR d2 < d1
+UNION ALL SELECT match_id, 'teams', 1 FROM t WHERE NOT coalesce(len(teams) = 2 AND teams[1] <> teams[2], false)
+UNION ALL SELECT match_id, 'toss_winner', 1 FROM t WHERE toss IS NOT NULL AND NOT coalesce(list_contains(teams, toss), false)
+UNION ALL SELECT match_id, 'winner', 1 FROM t WHERE winner IS NOT NULL AND NOT coalesce(list_contains(teams, winner), false)
+UNION ALL SELECT match_id, 'outcome', 1 FROM t WHERE winner IS NULL AND result IS NULL
+UNION ALL SELECT match_id, 'landed_early', 1 FROM t WHERE CAST(landed_at AS DATE) < d2
+UNION ALL SELECT match_id, 'innings_team', count(*) FROM (SELECT match_id, teams, unnest(innings) AS i FROM t)
+  WHERE i.team IS NOT NULL AND NOT coalesce(list_contains(teams, i.team), false) GROUP BY match_id
+UNION ALL SELECT match_id, 'same_batters', count(*) FROM dl WHERE batter = non_striker GROUP BY match_id
+"""
+
+DOCUMENT_SCAN_SQL = rf"""
+WITH {_MEMBERS}, v AS (SELECT * EXCLUDE (body), CASE WHEN json_valid(body) THEN body ELSE 'null' END AS doc FROM m),
+j AS (SELECT *, json_type(doc) = 'OBJECT' AS parsed FROM v)
+SELECT archive, member_name, regexp_replace(member_name, '\.json$', '') AS match_id, parsed,
+  TRY_CAST(doc->>'$.meta.revision' AS BIGINT) AS revision, doc->>'$.info.season' AS season, doc->>'$.info.venue' AS venue,
+  CASE WHEN json_type(doc, '$.innings') = 'ARRAY' THEN json_array_length(doc, '$.innings') END AS innings,
+  CASE WHEN json_type(doc, '$.innings') = 'ARRAY' THEN
+    coalesce(list_sum(list_transform(json_extract(doc, '$.innings[*].overs[*].deliveries'), lambda x: json_array_length(x))), 0) END AS deliveries,
+  landed_at
+FROM j
+"""
+
+CSV_LOOKUPS_SQL = """
+SELECT 'team' AS lookup, nullif(team_name, '') AS name, nullif(league, '') AS league, nullif(team_name_map, '') AS team_name_map,
+  NULL AS ground, NULL AS city, NULL AS country FROM team_map
+UNION ALL
+SELECT 'venue', nullif(venue, ''), NULL, NULL, nullif(ground, ''), nullif(city, ''), nullif(country, '') FROM venue_map
+"""
+
+PARQUET_VIEWS_SQL = f"""
+WITH {_DELIVERIES},
+w AS (SELECT match_id, unnest(CASE WHEN len(wickets) > 0 THEN wickets ELSE [NULL] END) AS w FROM dl)
+SELECT 'v_info' AS view, count(*) AS rows, count(DISTINCT match_id) AS matches FROM match_docs
+UNION ALL SELECT 'v_innings', coalesce(sum(greatest(coalesce(len(w.fielders), 0), 1)), 0), count(DISTINCT match_id) FROM w
+UNION ALL SELECT 'v_registry', coalesce(sum(cardinality(info.registry.people)), 0),
+  count(DISTINCT CASE WHEN cardinality(info.registry.people) > 0 THEN match_id END) FROM match_docs
+"""
+
+FLAT_RESULTS_SQL = """
+SELECT match_id, info.toss.winner AS winner, info.toss.decision AS decision, info.outcome.winner AS winner_1,
+  info.outcome.result AS result, info.event.name AS event_1, info.event.match_number AS match_number
+FROM match_docs
+"""

@@ -1,4 +1,4 @@
-"""Writing tables: Parquet datasets, namespaced tables, exports and compaction."""
+"""Writing tables: Parquet datasets, CSV files, namespaced tables and exports."""
 
 from __future__ import annotations
 
@@ -26,6 +26,12 @@ def write_parquet(df: DataFrame, path: str, mode: str = "overwrite") -> DataFram
     return df.sparkSession.read.parquet(path)
 
 
+def write_csv(df: DataFrame, path: str) -> str:
+    """Write ``df`` as new UTF-8 CSV files with a header line, which ``tables.read_csv`` reads back unchanged."""
+    df.write.options(header=True, quoteAll=True, escape='"', ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False).csv(path)
+    return path
+
+
 def ensure_namespace(spark: SparkSession, namespace: str, location: str | None = None) -> None:
     """Create the namespace if it does not exist yet."""
     loc = f" LOCATION '{location}'" if location else ""
@@ -59,13 +65,3 @@ def export_namespace(spark: SparkSession, namespace: str, folder: str) -> DataFr
         written[name] = write_parquet(spark.table(f"`{namespace}`.`{name}`"), path)
     return row_counts(written)
 
-
-def compact(spark: SparkSession, source: str, target: str, files: int | None = None) -> DataFrame:
-    """Rewrite the Parquet dataset at ``source`` into fewer, evenly sized files at ``target``.
-
-    The rows are unchanged; ``rebalance`` lets adaptive execution size the
-    output files, which undoes the small files that incremental appends leave.
-    """
-    df = spark.read.parquet(source)
-    df = df.repartition(files) if files else df.hint("rebalance")
-    return write_parquet(df, target)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -37,20 +39,25 @@ def venue_lookup(spark: SparkSession, folder: str, on_conflict: str = "unresolve
     return L.venue_lookup(read_table(spark, folder, "venue_map"), on_conflict)
 
 
-def read_team_csv(spark: SparkSession, path: str) -> DataFrame:
-    """A team lookup kept as CSV with a header: ``league, team_name, team_name_map``."""
-    return spark.read.option("header", True).schema("league string, team_name string, team_name_map string").csv(path)
+def read_csv(spark: SparkSession, path: str, columns: Sequence[str]) -> DataFrame:
+    """Columns of a CSV file, picked by the names in its header line; all values are text.
+
+    Quotes are doubled within quoted values, which keep line breaks and outer
+    spaces. Empty text is NULL. Other columns of the file are ignored.
+    """
+    options = {"header": True, "multiLine": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+    return spark.read.options(**options).csv(path).select(*[F.nullif(F.col(f"`{c}`"), F.lit("")).alias(c) for c in columns])
 
 
-def read_venue_csv(spark: SparkSession, path: str) -> DataFrame:
-    """A venue lookup kept as CSV with a header; columns are picked by name, extra ones ignored."""
-    df = spark.read.option("header", True).option("inferSchema", False).csv(path)
-    cols = ["venue", "ground", "city", "country"]
-    capacity = F.col("capacity").try_cast("bigint") if "capacity" in df.columns else F.lit(None).cast("bigint")
-    return df.select(*cols, capacity.alias("capacity"))
+def csv_lookups(spark: SparkSession, team_path: str, venue_path: str) -> DataFrame:
+    """The team and venue lookups kept as CSV files, one under the other; ``lookup`` tells them apart."""
+    teams = read_csv(spark, team_path, ["team_name", "league", "team_name_map"]).withColumnRenamed("team_name", "name")
+    venues = read_csv(spark, venue_path, ["venue", "ground", "city", "country"]).withColumnRenamed("venue", "name")
+    both = teams.withColumn("lookup", F.lit("team")).unionByName(venues.withColumn("lookup", F.lit("venue")), allowMissingColumns=True)
+    return both.select("lookup", "name", "league", "team_name_map", "ground", "city", "country")
 
 
 def register_views(spark: SparkSession, paths: dict[str, str]) -> None:
-    """Expose stored Parquet tables as temporary views under the given names."""
+    """Expose stored Parquet tables as temporary views; a view already defined is replaced."""
     for name, path in paths.items():
         spark.read.parquet(path).createOrReplaceTempView(name)
