@@ -3,7 +3,8 @@
 The lookups are hand-kept tables of a few hundred rows. They are de-duplicated
 (exact repeats count once), checked for conflicting keys, and joined to the
 match-level table only, never to deliveries, so the join touches one row per
-match. They are broadcast only after their row count has been checked.
+match. They are stored first, so that Spark knows their size when it decides
+whether to broadcast them.
 """
 
 from __future__ import annotations
@@ -12,9 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scorebook.functions import cricket as C
-
-# Largest lookup that is shipped to every executor; beyond it the join shuffles.
-BROADCAST_ROW_LIMIT = 1_000_000
+from scorebook.sources.sinks import settled
 
 TEAM_COLUMNS = ("league", "team_name", "team_name_map")
 VENUE_COLUMNS = ("venue", "ground", "city", "country", "capacity")
@@ -24,19 +23,6 @@ class LookupConflictError(ValueError):
     """A lookup key maps to more than one distinct row."""
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT, stored: bool = False) -> DataFrame:
-    """Broadcast ``df`` when it has at most ``max_rows`` rows, else leave the join to Spark.
-
-    Unless ``df`` is already stored, its rows are checkpointed first, so
-    counting them and joining them read the same small copy instead of
-    computing it twice.
-    """
-    if not stored:
-        df = df.checkpoint(eager=True)
-    n = df.count()
-    return F.broadcast(df) if n <= max_rows else df
-
-
 def lookup_check(team_map: DataFrame, venue_map: DataFrame) -> DataFrame:
     """Keys found on two or more rows, with their row and distinct-row counts.
 
@@ -84,13 +70,13 @@ def team_lookup(team_map: DataFrame, on_conflict: str = "unresolved") -> DataFra
     ``'unresolved'`` (the default) leaves such a name unmapped.
     """
     t = _single_valued(team_map.select(*TEAM_COLUMNS), "team_name", TEAM_COLUMNS, on_conflict)
-    return bounded_broadcast(t.select("team_name", "team_name_map", "league"))
+    return settled(t.select("team_name", "team_name_map", "league"), "team-lookup")
 
 
 def venue_lookup(venue_map: DataFrame, on_conflict: str = "unresolved") -> DataFrame:
     """One row per venue spelling: ``venue, ground, city, country``."""
     v = _single_valued(venue_map.select(*VENUE_COLUMNS), "venue", VENUE_COLUMNS, on_conflict)
-    return bounded_broadcast(v.select("venue", "ground", "city", "country"))
+    return settled(v.select("venue", "ground", "city", "country"), "venue-lookup")
 
 
 def canonical(df: DataFrame, teams: DataFrame, col: str, league: str | None = None) -> DataFrame:
@@ -148,7 +134,6 @@ def match_enrichment(docs: DataFrame, teams: DataFrame, venues: DataFrame) -> Da
 
 __all__ = [
     "LookupConflictError",
-    "bounded_broadcast",
     "canonical",
     "lookup_check",
     "match_enrichment",

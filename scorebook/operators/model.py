@@ -1,13 +1,10 @@
 """Star schema over the wide table: twelve dimensions and the delivery fact.
 
-Surrogate keys are dense and ordered by the natural key (NULL last) through
-``numbering.dense_number``, which numbers in one task only a dimension whose
-row count it has checked to be small, and spreads larger ones. The
-fact keeps one row per delivery: every join is a left join on a null-safe key
-and the dimensions hold a NULL member, so every key resolves. Each dimension
-is broadcast only after its row count is checked against a limit, and
-shuffle-joined beyond it (the batting-order and match dimensions grow with
-the data and cross it first).
+Surrogate keys are dense and ordered by the natural key (NULL last). The
+members of ten dimensions come from one scan of the wide table and are
+numbered together, spread over tasks whatever their number. The fact keeps one
+row per delivery: every join is a left join on a null-safe key and the
+dimensions hold a NULL member, so every key resolves.
 
 ``compat=True`` gives the legacy model instead: person dimensions distinct
 on (name, id), ``default_overs`` holding balls per over, and inner joins that
@@ -16,12 +13,14 @@ keep only fielded, non-retirement dismissals.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Iterable
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scorebook.functions import cricket as C
-from scorebook.operators.lookups import bounded_broadcast
-from scorebook.operators.numbering import surrogate_keys
+from scorebook.operators.numbering import grouped_running_sums, surrogate_keys
+from scorebook.sources.sinks import settled
 
 PERSON_DIMENSIONS = ("batter", "bowler", "non_striker", "player_out", "fielder")
 
@@ -44,51 +43,69 @@ FACT_KEYS = (
 )
 
 
-def person_dimension(wide: DataFrame, role: str, compat: bool = False) -> DataFrame:
-    """``<role>_sk, <role>, <role>_id``: one row per id with its smallest spelling.
-
-    A NULL id forms one member with a NULL name. Under ``compat`` every
-    distinct (name, id) pair is a member, as in the legacy model.
-    """
-    rid = f"{role}_id"
-    if compat:
-        members = wide.select(role, rid).distinct()
-    else:
-        members = wide.groupBy(rid).agg(F.min(role).alias(role)).select(
-            F.when(F.col(rid).isNotNull(), F.col(role)).alias(role), rid
-        )
-    order = [F.col(rid).asc_nulls_last(), F.col(role).asc_nulls_last()]
-    return surrogate_keys(members, f"{role}_sk", order)
-
-
-def team_dimension(wide: DataFrame, col: str) -> DataFrame:
-    members = wide.select(col).distinct()
-    return surrogate_keys(members, f"{col}_sk", [F.col(col).asc_nulls_last()])
-
+#: The columns that tell a dimension's members apart, in the order of its keys.
+MEMBER_COLUMNS = {f"dim_{role}": (f"{role}_id",) for role in PERSON_DIMENSIONS} | {
+    "dim_batting_team": ("batting_team",),
+    "dim_bowling_team": ("bowling_team",),
+    "dim_innings": ("inning_num",),
+    "dim_wicket_type": ("wicket_type",),
+    "dim_batting_order": ("innings_id", "batter_id", "batting_order"),
+}
 
-def dim_innings(wide: DataFrame) -> DataFrame:
-    nums = wide.select("inning_num").distinct().where(F.col("inning_num").isNotNull())
-    return nums.select(F.col("inning_num").alias("inning_sk"), C.ordinal_label(F.col("inning_num")).alias("inning"))
 
+def member_dimensions(rows: DataFrame, names: Iterable[str] = tuple(MEMBER_COLUMNS), compat: bool = False) -> dict[str, DataFrame]:
+    """Dimensions whose members are values of ``rows``, numbered from 1 with NULL last.
 
-def dim_wicket_type(wide: DataFrame) -> DataFrame:
-    kinds = wide.where(F.col("wicket_type").isNotNull()).select("wicket_type").distinct()
-    numbered = surrogate_keys(kinds, "wicket_type_sk", [F.col("wicket_type").asc()])
-    not_out = wide.sparkSession.range(1).select(
-        F.lit(-1).cast("bigint").alias("wicket_type_sk"), F.lit("not out").alias("wicket_type")
-    )
-    return numbered.unionByName(not_out)
-
-
-def dim_batting_order(wide: DataFrame) -> DataFrame:
-    members = wide.select("innings_id", "batter_id", "batting_order").distinct()
-    order = [F.col("innings_id").asc_nulls_last(), F.col("batter_id").asc_nulls_last()]
-    return surrogate_keys(members, "batting_order_sk", order)
-
-
-def dim_date(wide: DataFrame) -> DataFrame:
+    ``GROUPING SETS`` find the members of all of them in one scan, and one
+    numbering serves them all: it runs over (dimension, member) and starts
+    anew for each dimension. A person has one row with the smallest spelling;
+    a NULL id is one member without a name. Under ``compat`` every distinct
+    pair of name and id is a member, as in the legacy model.
+    """
+    sets = {name: (*MEMBER_COLUMNS[name], *([name[4:]] if name[4:] in PERSON_DIMENSIONS else ())) for name in names}
+    columns = list(dict.fromkeys(c for key in sets.values() for c in key))
+    # grouping_id() has a bit for each column, the first one highest, which is set when a group leaves the column out.
+    group = {sum((c not in key) << k for k, c in enumerate(reversed(columns))): name for name, key in sets.items()}
+    found = rows.groupingSets([[F.col(c) for c in key] for key in sets.values()], *columns).agg(F.grouping_id().alias("_set"))
+
+    def part(k: int) -> Column:
+        values = [F.when(F.col("_set") == bits, F.col(sets[name][k]).cast("string")) for bits, name in group.items() if k < len(sets[name])]
+        return F.coalesce(*values, F.lit(None).cast("string"))
+
+    dimension = F.coalesce(*[F.when(F.col("_set") == bits, F.lit(name)) for bits, name in group.items()])
+    members = found.select(dimension.alias("dimension"), part(0).alias("first"), part(1).alias("second"), part(2).alias("third"))
+    if not compat:
+        # Spellings are few by now; taking the smallest of all deliveries would sort these.
+        person = F.col("dimension").isin([f"dim_{role}" for role in PERSON_DIMENSIONS])
+        key = F.when(~person, F.col("second"))
+        members = members.groupBy("dimension", "first", key.alias("key"), "third").agg(F.min("second").alias("second")).drop("key")
+    order = [F.col("first").asc_nulls_last(), F.col("second").asc_nulls_last()]
+    numbered = settled(grouped_running_sums(members, ["dimension"], order, {"key": F.lit(1)}), "dimension-members")
+    return {name: _dimension(numbered.where(F.col("dimension") == name), name) for name in sets}
+
+
+def _dimension(members: DataFrame, name: str) -> DataFrame:
+    """A dimension's own columns from its numbered members."""
+    first, key = F.col("first"), F.col("key").cast("bigint")
+    what = name[4:]
+    if what in PERSON_DIMENSIONS:
+        return members.select(key.alias(f"{what}_sk"), F.when(first.isNotNull(), F.col("second")).alias(what), first.alias(f"{what}_id"))
+    if name == "dim_innings":
+        number = first.cast("int")
+        return members.where(first.isNotNull()).select(number.alias("inning_sk"), C.ordinal_label(number).alias("inning"))
+    if name == "dim_batting_order":
+        return members.select(key.alias("batting_order_sk"), first.alias("innings_id"), F.col("second").alias("batter_id"),
+                              F.col("third").cast("bigint").alias("batting_order"))
+    dimension = members.select(key.alias(f"{what}_sk"), first.alias(what))
+    if name == "dim_wicket_type":
+        not_out = members.sparkSession.range(1).select(F.lit(-1).cast("bigint").alias("wicket_type_sk"), F.lit("not out").alias("wicket_type"))
+        return dimension.where(first.isNotNull()).unionByName(not_out)
+    return dimension
+
+
+def dim_date(matches: DataFrame) -> DataFrame:
     """One row per day from 1 January of the first match year to 1 January after the last."""
-    bounds = wide.agg(
+    bounds = matches.agg(
         F.trunc(F.min("start_date"), "year").alias("lo"),
         F.add_months(F.trunc(F.max("start_date"), "year"), 12).alias("hi"),
     ).where(F.col("lo").isNotNull())
@@ -121,62 +138,47 @@ def dim_match_info(matches: DataFrame, compat: bool = False) -> DataFrame:
 
 
 def dimensions(wide: DataFrame, matches: DataFrame, compat: bool = False) -> dict[str, DataFrame]:
-    """The twelve dimensions, by table name."""
-    dims = {f"dim_{r}": person_dimension(wide, r, compat) for r in PERSON_DIMENSIONS}
-    dims["dim_batting_team"] = team_dimension(wide, "batting_team")
-    dims["dim_bowling_team"] = team_dimension(wide, "bowling_team")
-    dims["dim_innings"] = dim_innings(wide)
-    dims["dim_wicket_type"] = dim_wicket_type(wide)
-    dims["dim_batting_order"] = dim_batting_order(wide)
-    dims["dim_date"] = dim_date(wide)
-    dims["dim_match_info"] = dim_match_info(matches, compat)
-    return dims
-
-
-def _key_join(fact: DataFrame, dim: DataFrame, on: list[tuple[str, str]], keep: str, compat: bool,
-              small: bool = True, stored: bool = False) -> DataFrame:
+    """The twelve dimensions, by table name; ``wide`` is read once for ten of them."""
+    return member_dimensions(wide, compat=compat) | {"dim_date": dim_date(matches), "dim_match_info": dim_match_info(matches, compat)}
+
+
+def _key_join(fact: DataFrame, dim: DataFrame, on: list[tuple[str, str]], keep: str, compat: bool) -> DataFrame:
     d = dim.select(*[F.col(dc).alias(f"_k_{dc}") for _, dc in on], F.col(keep))
-    if small:
-        d = bounded_broadcast(d, stored=stored)
     if compat:
         cond = [fact[fc] == d[f"_k_{dc}"] for fc, dc in on]
         how = "inner"
     else:
         cond = [fact[fc].eqNullSafe(d[f"_k_{dc}"]) for fc, dc in on]
         how = "left"
-    joined = fact.join(d, cond, how)
-    return joined.drop(*[f"_k_{dc}" for _, dc in on])
+    return fact.join(d, cond, how).drop(*[f"_k_{dc}" for _, dc in on])
 
 
-def fact_deliveries(wide: DataFrame, dims: dict[str, DataFrame], compat: bool = False,
-                    stored: bool = False) -> DataFrame:
+def fact_deliveries(wide: DataFrame, dims: dict[str, DataFrame], compat: bool = False) -> DataFrame:
     """Delivery fact: the measures and the surrogate key of every dimension but the calendar.
 
-    ``stored`` says the dimensions are stored tables, which are then counted
-    and broadcast as they are.
+    Spark broadcasts those dimensions that are small enough by its own limit,
+    which it can tell of stored tables.
     """
     f = wide
     for role in PERSON_DIMENSIONS:
-        f = _key_join(f, dims[f"dim_{role}"], [(f"{role}_id", f"{role}_id")], f"{role}_sk", compat, stored=stored)
-    f = _key_join(f, dims["dim_batting_team"], [("batting_team", "batting_team")], "batting_team_sk", compat, stored=stored)
-    f = _key_join(f, dims["dim_bowling_team"], [("bowling_team", "bowling_team")], "bowling_team_sk", compat, stored=stored)
+        f = _key_join(f, dims[f"dim_{role}"], [(f"{role}_id", f"{role}_id")], f"{role}_sk", compat)
+    f = _key_join(f, dims["dim_batting_team"], [("batting_team", "batting_team")], "batting_team_sk", compat)
+    f = _key_join(f, dims["dim_bowling_team"], [("bowling_team", "bowling_team")], "bowling_team_sk", compat)
     if compat:
-        f = _key_join(f, dims["dim_innings"], [("inning_num", "inning_sk")], "inning_sk", compat, stored=stored)
-        f = _key_join(f, dims["dim_wicket_type"], [("wicket_type", "wicket_type")], "wicket_type_sk", compat, stored=stored)
+        f = _key_join(f, dims["dim_innings"], [("inning_num", "inning_sk")], "inning_sk", compat)
+        f = _key_join(f, dims["dim_wicket_type"], [("wicket_type", "wicket_type")], "wicket_type_sk", compat)
     else:
         f = f.withColumn("inning_sk", F.col("inning_num"))
         kinds = dims["dim_wicket_type"].where("wicket_type_sk > 0")
-        f = _key_join(f, kinds, [("wicket_type", "wicket_type")], "wicket_type_sk", compat, stored=stored)
+        f = _key_join(f, kinds, [("wicket_type", "wicket_type")], "wicket_type_sk", compat)
         f = f.withColumn(
             "wicket_type_sk", F.when(F.col("wicket_type").isNull(), F.lit(-1)).otherwise(F.col("wicket_type_sk"))
         )
-    # These two grow with matches and innings: broadcast while their checked
-    # row count allows, shuffle-joined beyond it.
     f = _key_join(
         f, dims["dim_batting_order"], [("innings_id", "innings_id"), ("batter_id", "batter_id")],
-        "batting_order_sk", compat, stored=stored,
+        "batting_order_sk", compat,
     )
-    f = _key_join(f, dims["dim_match_info"], [("match_id", "match_id")], "match_sk", compat, stored=stored)
+    f = _key_join(f, dims["dim_match_info"], [("match_id", "match_id")], "match_sk", compat)
     return f.select(
         *FACT_MEASURES,
         *[F.col(k).cast("int" if k == "inning_sk" else "bigint").alias(k) for k in FACT_KEYS],

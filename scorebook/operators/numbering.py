@@ -15,10 +15,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-# Largest input numbered by a single ordered window after its size is checked.
-SINGLE_TASK_ROWS = 100_000
-
-
 def _partitions(df: DataFrame, partitions: int | None) -> int:
     if partitions:
         return partitions
@@ -37,31 +33,9 @@ def dense_number(
     With ``weight``, each row stands for that many consecutive numbers and
     ``out`` is the first of them (a running sum, starting at 1).
     """
-    n = _partitions(df, partitions)
     w = F.col(weight) if weight else F.lit(1)
-    # The input is read by two branches (numbers and range totals); a
-    # checkpoint in the shared checkpoint folder computes it once and cuts
-    # its lineage, instead of scanning the source twice.
-    df = df.checkpoint(eager=True)
-    if df.count() <= SINGLE_TASK_ROWS:
-        # Proven small (dimensions of teams, kinds, innings numbers): one
-        # ordered window over the stored rows is cheaper than ranging them.
-        whole = Window.orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        return df.withColumn(out, (F.sum(w).over(whole) - w + 1).cast("bigint"))
-    # The range assignment is stored once: both branches below must see the
-    # same partition of every row, and a recomputed range exchange samples anew.
-    ranged = df.repartitionByRange(n, *order).withColumn("_pid", F.spark_partition_id()).checkpoint(eager=True)
-    within = Window.partitionBy("_pid").orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    numbered = ranged.withColumn("_run", F.sum(w).over(within) - w)
-    totals = ranged.groupBy("_pid").agg(F.sum(w).alias("_tot"))
-    # One row per range partition: the only single-partition window, bounded by ``n``.
-    before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.select("_pid", F.coalesce(F.sum("_tot").over(before), F.lit(0)).alias("_off"))
-    return (
-        numbered.join(F.broadcast(offsets), "_pid")
-        .withColumn(out, (F.col("_off") + F.col("_run") + 1).cast("bigint"))
-        .drop("_pid", "_run", "_off")
-    )
+    numbered = grouped_running_sums(df, [], order, {out: w}, partitions)
+    return numbered.withColumn(out, (F.col(out) - w + 1).cast("bigint"))
 
 
 def surrogate_keys(df: DataFrame, key: str, order: Sequence[Column], partitions: int | None = None) -> DataFrame:

@@ -2,10 +2,8 @@
 
 Plan shape: a one-row-per-innings table of sizes is numbered over the global
 chronological order (``numbering.dense_number``, range-partitioned) and
-gathered per match; it is joined to the compact documents on ``match_id``
-(broadcast when its size allows) after the documents are spread by match,
-the lookups are broadcast-joined to
-the document rows, and the deliveries are unnested last. Within an innings
+gathered per match; it and the lookups are joined to the compact document
+rows, broadcast when their size allows, and the deliveries are unnested last. Within an innings
 the deliveries are sorted inside the row, so ``row_id`` and
 ``match_row_id`` are the innings' first numbers plus the delivery's rank and
 no delivery row is shuffled or sorted. Batting order is computed on the
@@ -25,8 +23,9 @@ from pyspark.sql import functions as F
 
 from scorebook.functions import cricket as C
 from scorebook.operators import documents as D
-from scorebook.operators.lookups import BROADCAST_ROW_LIMIT, canonical
+from scorebook.operators.lookups import canonical
 from scorebook.operators.numbering import dense_number
+from scorebook.sources.sinks import settled
 
 WIDE_COLUMNS = (
     "row_id", "match_row_id", "innings_row_id", "match_id", "innings_id", "start_date", "end_date",
@@ -176,8 +175,7 @@ def numbered_deliveries(dl: DataFrame, compat: bool = False) -> DataFrame:
     joined with ``innings_starts``. By default a delivery's numbers are its
     innings' first numbers plus its rank in (over, ball, position) order, so
     no window is needed. Under ``compat`` a delivery takes as many numbers as
-    its fan-out rows, so running sums are taken with windows; the documents
-    are partitioned by match by the join, so those windows need no exchange.
+    its fan-out rows, so running sums are taken with windows over innings.
     """
     start = F.element_at("innings_start", F.col("inning_num"))
     if not compat:
@@ -198,22 +196,14 @@ def numbered_deliveries(dl: DataFrame, compat: bool = False) -> DataFrame:
 
 
 def with_innings_starts(docs: DataFrame, compat: bool = False, partitions: int | None = None) -> DataFrame:
-    """The documents, hash-partitioned by match, joined with their innings' first row ids.
-
-    The documents are spread by match over an explicit number of partitions:
-    each unnests into hundreds of rows, so a file split (or a partition sized
-    by its shuffled bytes, as adaptive coalescing would size it) holds far
-    more work than its bytes suggest, and the spread keeps every core busy.
-    The per-match table of first numbers is stored and counted; up to
-    ``BROADCAST_ROW_LIMIT`` matches it is broadcast, so the documents need no
-    sort for the join, and beyond that it is partitioned the same way.
+    """The documents with their innings' first row ids.
+
+    The per-match table of first numbers is stored, so Spark broadcasts it
+    while it is small, and the documents stay where they are; beyond that both
+    sides are spread by match.
     """
-    starts = innings_starts(docs, compat=compat, partitions=partitions).checkpoint(eager=True)
-    n = partitions or int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    spread = docs.repartition(n, "match_id")
-    if starts.count() <= BROADCAST_ROW_LIMIT:
-        return spread.join(F.broadcast(starts), "match_id", "left")
-    return spread.join(starts.repartition(n, "match_id"), "match_id", "left")
+    starts = settled(innings_starts(docs, compat=compat, partitions=partitions), "innings-starts")
+    return docs.join(starts, "match_id", "left")
 
 
 def delivery_numbering(docs: DataFrame, partitions: int | None = None) -> DataFrame:
@@ -243,6 +233,16 @@ def has_deliveries(docs: DataFrame) -> DataFrame:
     return docs.where(pred)
 
 
+def innings_frame(docs: DataFrame, teams: DataFrame) -> DataFrame:
+    """One row per innings with deliveries: ``match_id, start_date, inning_num`` and the canonical ``batting_team, bowling_team``."""
+    side = [F.get("info.teams", k).alias(f"_team_{k}") for k in (0, 1)]
+    inn = D.innings(docs, [C.as_date(C.first_element(F.col("info.dates"))).alias("start_date"), *side])
+    played = inn.where(F.exists("overs", lambda o: F.coalesce(F.size(o["deliveries"]), F.lit(0)) > 0))
+    sides = played.select("match_id", "start_date", "inning_num", "batting_team",
+                          C.bowling_team(F.col("batting_team"), F.col("_team_0"), F.col("_team_1")).alias("bowling_team"))
+    return canonical(canonical(sides, teams, "batting_team"), teams, "bowling_team")
+
+
 def delivery_frame(
     docs: DataFrame,
     teams: DataFrame,

@@ -44,19 +44,24 @@ def _namespace(spark: SparkSession, namespace: str) -> str:
 
 # ---------------------------------------------------------------- bronze
 
-def bronze_match_info(spark: SparkSession, folder: str, created_at: _dt.datetime | None = None) -> DataFrame:
-    out = run_folder(spark, "bronze")
-    return sinks.write_parquet(D.match_info(T.documents(spark, folder), created_at), f"{out}/match_info")
+def _own_folder(spark: SparkSession, name: str) -> str:
+    """Where this application keeps its one copy of an output, for callers that name no place."""
+    return f"{checkpoint_root(spark)}/tables/{spark.sparkContext.applicationId}/{name}"
 
 
-def bronze_innings(spark: SparkSession, folder: str, created_at: _dt.datetime | None = None) -> DataFrame:
-    out = run_folder(spark, "bronze")
-    return sinks.write_parquet(D.bronze_innings(T.documents(spark, folder), created_at), f"{out}/innings")
+def bronze_match_info(spark: SparkSession, folder: str, created_at: _dt.datetime | None = None, out: str | None = None) -> DataFrame:
+    """Write one typed row per match to ``<out>/match_info``, in place of the previous copy."""
+    return sinks.write_parquet(D.match_info(T.documents(spark, folder), created_at), f"{out or _own_folder(spark, 'bronze')}/match_info")
 
 
-def bronze_registry(spark: SparkSession, folder: str, created_at: _dt.datetime | None = None) -> DataFrame:
-    out = run_folder(spark, "bronze")
-    return sinks.write_parquet(D.registry(T.documents(spark, folder), created_at), f"{out}/registry")
+def bronze_innings(spark: SparkSession, folder: str, created_at: _dt.datetime | None = None, out: str | None = None) -> DataFrame:
+    """Write one row per delivery, wicket and fielder to ``<out>/innings``, in place of the previous copy."""
+    return sinks.write_parquet(D.bronze_innings(T.documents(spark, folder), created_at), f"{out or _own_folder(spark, 'bronze')}/innings")
+
+
+def bronze_registry(spark: SparkSession, folder: str, created_at: _dt.datetime | None = None, out: str | None = None) -> DataFrame:
+    """Write one row per registry entry to ``<out>/registry``, in place of the previous copy."""
+    return sinks.write_parquet(D.registry(T.documents(spark, folder), created_at), f"{out or _own_folder(spark, 'bronze')}/registry")
 
 
 def write_bronze(docs: DataFrame, out: str, created_at: _dt.datetime | None = None) -> dict[str, DataFrame]:
@@ -135,7 +140,7 @@ def build_model(spark: SparkSession, wide: DataFrame, matches: DataFrame, compat
     """Build and store the thirteen model tables in ``namespace``; returns the stored tables."""
     ns = _namespace(spark, namespace)
     stored = {name: sinks.save_table(df, ns, name) for name, df in M.dimensions(wide, matches, compat).items()}
-    fact = M.fact_deliveries(wide, stored, compat, stored=True)
+    fact = M.fact_deliveries(wide, stored, compat)
     stored["fact_deliveries"] = sinks.save_table(fact, ns, "fact_deliveries")
     return stored
 
@@ -158,30 +163,23 @@ def fact_deliveries(spark: SparkSession, folder: str) -> DataFrame:
     return build_model(spark, wide, _matches(spark, folder))["fact_deliveries"]
 
 
-def model_export(spark: SparkSession, folder: str) -> DataFrame:
-    """Build the model, then write each of its tables to ``<table>.parquet``; one row per table."""
+def model_export(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Build the model, then write each of its tables to ``<out>/<table>.parquet``, in place of older copies; one row per table."""
     wide = wide_table(spark, folder)
     build_model(spark, wide, _matches(spark, folder))
-    return sinks.export_namespace(spark, MODEL_NAMESPACE, f"{run_folder(spark, 'export')}")
+    return sinks.export_namespace(spark, MODEL_NAMESPACE, out or _own_folder(spark, "export"))
 
 
 def _dimension(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    ns = _namespace(spark, MODEL_NAMESPACE)
-    wide = _lean_wide(spark, folder)
+    """Build and store one dimension from the smallest rows that hold its members."""
     if name == "dim_match_info":
         df = M.dim_match_info(_matches(spark, folder))
-    elif name.startswith("dim_") and name[4:] in M.PERSON_DIMENSIONS:
-        df = M.person_dimension(wide, name[4:])
-    elif name in ("dim_batting_team", "dim_bowling_team"):
-        df = M.team_dimension(wide, name[4:])
+    elif name in ("dim_batting_team", "dim_bowling_team", "dim_innings", "dim_date"):
+        innings = W.innings_frame(T.documents(spark, folder), T.team_lookup(spark, folder))
+        df = M.dim_date(innings) if name == "dim_date" else M.member_dimensions(innings, [name])[name]
     else:
-        df = {
-            "dim_innings": M.dim_innings,
-            "dim_wicket_type": M.dim_wicket_type,
-            "dim_batting_order": M.dim_batting_order,
-            "dim_date": M.dim_date,
-        }[name](wide)
-    return sinks.save_table(df, ns, name)
+        df = M.member_dimensions(_lean_wide(spark, folder), [name])[name]
+    return sinks.save_table(df, _namespace(spark, MODEL_NAMESPACE), name)
 
 
 def dim_batter(spark: SparkSession, folder: str) -> DataFrame:

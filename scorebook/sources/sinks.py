@@ -7,6 +7,8 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from scorebook.session import run_folder
+
 
 def read_parquet_if_present(spark: SparkSession, path: str) -> DataFrame | None:
     """The Parquet dataset at ``path``, or None when nothing has been written there yet."""
@@ -26,6 +28,14 @@ def write_parquet(df: DataFrame, path: str, mode: str = "overwrite") -> DataFram
     return df.sparkSession.read.parquet(path)
 
 
+def settled(df: DataFrame, label: str) -> DataFrame:
+    """The rows of ``df``, computed once and stored below the shared checkpoint folder.
+
+    Spark knows how many bytes a stored table has and broadcasts it in joins only if these are few.
+    """
+    return write_parquet(df, run_folder(df.sparkSession, label))
+
+
 def write_csv(df: DataFrame, path: str) -> str:
     """Write ``df`` as new UTF-8 CSV files with a header line, which ``tables.read_csv`` reads back unchanged."""
     df.write.options(header=True, quoteAll=True, escape='"', ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False).csv(path)

@@ -22,8 +22,15 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def documents(spark: SparkSession, folder: str) -> DataFrame:
-    """The landed store of match documents (one nested row per match)."""
-    return read_table(spark, folder, "match_docs")
+    """The landed store of match documents (one nested row per match).
+
+    A document unnests into hundreds of deliveries, so its bytes say little
+    about the work it brings. A store of fewer file splits than the cluster
+    has cores is dealt out to all of them; a larger one is read as it lies.
+    """
+    docs = read_table(spark, folder, "match_docs")
+    cores = spark.sparkContext.defaultParallelism
+    return docs.repartition(2 * cores) if docs.rdd.getNumPartitions() < cores else docs
 
 
 def match_files(spark: SparkSession, folder: str) -> DataFrame:

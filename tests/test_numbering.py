@@ -24,16 +24,14 @@ def test_grouped_running_sums_equal_windows(spark):
     )
 
 
-def test_dense_number_spreads_large_inputs(spark, monkeypatch):
-    monkeypatch.setattr(N, "SINGLE_TASK_ROWS", 10)
+def test_dense_number_equals_a_window(spark):
     df = _skewed(spark)
     got = N.dense_number(df, [F.col("g").asc_nulls_last(), F.col("t").asc()], "k", partitions=8)
     want = df.select("g", "t", F.row_number().over(Window.orderBy(F.col("g").asc_nulls_last(), "t")).alias("k"))
     assert sorted(map(tuple, got.select("g", "t", "k").collect()), key=str) == sorted(map(tuple, want.collect()), key=str)
 
 
-def test_weighted_numbering_gives_first_numbers(spark, monkeypatch):
-    monkeypatch.setattr(N, "SINGLE_TASK_ROWS", 0)
+def test_weighted_numbering_gives_first_numbers(spark):
     df = spark.createDataFrame([(i, (i % 4) + 1) for i in range(200)], "t int, w int")
     got = {r.t: r.k for r in N.dense_number(df, [F.col("t").asc()], "k", weight="w", partitions=5).collect()}
     expected, start = {}, 1

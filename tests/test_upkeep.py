@@ -115,6 +115,17 @@ def test_seasons_after_a_refresh(spark, data_dir):
     assert len({r.season for r in rows}) == len(rows)
 
 
+def test_written_bronze_replaces_the_previous_copy(spark, data_dir, tmp_path):
+    for scale in ("odd", "sf0.001"):
+        for write in (upkeep.jobs.bronze_match_info, upkeep.jobs.bronze_registry):
+            write(spark, f"{data_dir}/{scale}", out=str(tmp_path))
+    docs = T.documents(spark, f"{data_dir}/sf0.001")
+    assert sorted(p.name for p in tmp_path.iterdir()) == ["match_info", "registry"]
+    assert spark.read.parquet(str(tmp_path / "match_info")).count() == docs.count()
+    people = spark.read.parquet(str(tmp_path / "registry")).select("match_id", "person_name", "person_id")
+    assert people.exceptAll(docs.select("match_id", F.explode("info.registry.people"))).isEmpty() and people.count() > 0
+
+
 def test_compaction_keeps_every_value(spark, data_dir, tmp_path):
     schema, root = S.struct_of(S.DOCUMENT_DDL), str(tmp_path / "store")
     docs = LD.store_layout(T.documents(spark, f"{data_dir}/odd"))
