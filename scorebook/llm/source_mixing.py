@@ -1,18 +1,22 @@
 """Mixing sources to target weights by proportionally fair scheduling.
 
-A source's documents, in hashed order, form a stream that is cut into blocks of equal size. Block ``j`` of a
-source with weight ``w`` is released at slot ``(j - 1) / w`` and due by ``j / w``; each slot goes to the released
-block with the earliest deadline. At any point of the mix each source is then less than one block away from its
-exact share, until a source has run out; the others go on in their proportions.
-
-The schedule repeats after as many slots as the weights' common denominator, so one period is planned and every
-block finds its slot by arithmetic. The documents themselves need one shuffle of small rows (id, source, size).
+A source's documents, in hashed order, form a stream that is cut into blocks of equal size. Block ``j`` of a source with
+weight ``w`` is released at time ``(j - 1) / w`` and due by ``j / w``; each slot goes to the released block with the
+earliest deadline. Times follow from the weights themselves, so nothing is rounded and no error builds up: at any point
+of the mix each source is less than one block away from its exact share. When a source has run out, time passes faster
+and the others go on in their proportions.
+
+The schedule is planned with two queues, one row for each block. Its length has a bound (``most_slots``), as the blocks
+of a very large mix are larger. The documents need one shuffle of small rows (id, source, size).
 """
 
 from __future__ import annotations
 
-from fractions import Fraction
+from collections.abc import Mapping
+from heapq import heapify, heappop, heappush
+from itertools import accumulate
 
+import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -22,26 +26,33 @@ from scorebook.llm.inputs import stored
 RANGES = 1024
 
 
-def quotas(weights: dict[str, float], period: int) -> dict[str, int]:
-    """Slots of each source in a period, by largest remainder; every source gets at least one."""
-    total = sum(map(Fraction, weights.values()))
-    exact = {s: Fraction(w) / total * max(period, len(weights)) for s, w in weights.items()}
-    slots = {s: max(1, int(x)) for s, x in exact.items()}
-    missing = max(period, len(weights)) - sum(slots.values())
-    for s in sorted(exact, key=lambda s: (slots[s] - exact[s], s))[:max(0, missing)]:
-        slots[s] += 1
-    return slots
-
+def fair_schedule(blocks: Mapping[str, int], weights: Mapping[str, float]) -> list[tuple[str, int]]:
+    """The source and number (from 0) of the block in each slot.
 
-def period_schedule(slots: dict[str, int]) -> list[tuple[str, int, int]]:
-    """Earliest deadline first over one period: (source, its k-th block, slot) with k and slot from 0."""
-    period, done, schedule = sum(slots.values()), dict.fromkeys(slots, 0), []
-    for slot in range(period):
-        released = [s for s in slots if done[s] < slots[s] and done[s] * period // slots[s] <= slot]
-        source = min(released, key=lambda s: (-(-(done[s] + 1) * period // slots[s]), s))
-        schedule.append((source, done[source], slot))
-        done[source] += 1
-    return schedule
+    Time is that of an ideal mix, in which all sources that have blocks left flow at once: a slot takes one block's
+    worth of all their weights together.
+    """
+    ends = sorted((n / weights[s], weights[s]) for s, n in blocks.items() if n)
+    rates = [*accumulate(w for _, w in reversed(ends))][::-1]
+    now, run_out = 0.0, 0
+    waiting, released, slots = [(0.0, s, 0) for s, n in blocks.items() if n], [], []
+    heapify(waiting)
+    while waiting or released:
+        # A billionth covers the rounding of sums and quotients.
+        while waiting and (waiting[0][0] <= now + 1e-9 * max(1.0, now) or not released):
+            _, source, block = heappop(waiting)
+            heappush(released, ((block + 1) / weights[source], source, block))
+        _, source, block = heappop(released)
+        slots.append((source, block))
+        if block + 1 < blocks[source]:
+            heappush(waiting, ((block + 1) / weights[source], source, block + 1))
+        left = 1.0
+        while run_out < len(ends) and (ends[run_out][0] - now) * rates[run_out] <= left:
+            left -= (ends[run_out][0] - now) * rates[run_out]
+            now, run_out = ends[run_out][0], run_out + 1
+        if run_out < len(ends):
+            now += left / rates[run_out]
+    return slots
 
 
 def even_weights(sizes: dict[str, int], power: float = 0.5) -> dict[str, float]:
@@ -50,15 +61,16 @@ def even_weights(sizes: dict[str, int], power: float = 0.5) -> dict[str, float]:
 
 
 def mix_sources(docs: DataFrame, weights: dict[str, float] | None = None, block_chars: int = 1 << 16,
-                period: int = 1000, id_col: str = "doc_id", text_col: str = "text",
+                most_slots: int = 1 << 18, id_col: str = "doc_id", text_col: str = "text",
                 source_col: str = "source") -> DataFrame:
     """Every document's place in the mix: read in the order of ``slot, place``.
 
     ``weights`` maps sources to target shares of the mix by characters; by default ``even_weights`` of the sizes.
-    A document stands in the block where it starts, ``place`` characters in; no document is dropped or repeated.
+    A document stands in the block where it starts, ``place`` characters in; no document is dropped or repeated. Blocks
+    have ``block_chars`` characters, or more if the mix would take over ``most_slots`` of them.
     ``on_target`` says that no source had run out before this slot, so the mix so far has its target weights.
-    A NULL source is the source ''; a source without a weight comes in the same slots as the smallest one. A NULL
-    text has no size. Repeated rows keep a place each.
+    A NULL source is the source ''; a source without a weight gets the smallest one. A NULL text has no size. Repeated
+    rows keep a place each, and no rows give no places.
     """
     spark = docs.sparkSession
     rows = stored(docs.select(
@@ -70,24 +82,19 @@ def mix_sources(docs: DataFrame, weights: dict[str, float] | None = None, block_
     sizes = {r["source"]: r["chars"] for r in ranges.groupBy("source").agg(F.sum("chars").alias("chars")).collect()}
     weights = {s: w for s, w in (weights or even_weights(sizes)).items() if w > 0}
     weights |= {s: min(weights.values(), default=1.0) for s in sizes if s not in weights}
-    slots = quotas(weights, period) if weights else {}
-    total = sum(slots.values())
+    block_chars = max(block_chars, -(-sum(sizes.values()) // most_slots))
+    # An empty document may start where the last full block ends.
+    planned = fair_schedule({s: n // block_chars + 1 for s, n in sizes.items()}, weights)
+    last = {source: slot for slot, (source, _) in enumerate(planned)}
 
     earlier = Window.partitionBy("source").orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
     before = ranges.select("source", "range", F.coalesce(F.sum("chars").over(earlier), F.lit(0)).alias("before"))
     within = Window.partitionBy("source", "range").orderBy("draw", "doc_id").rowsBetween(Window.unboundedPreceding, -1)
     start = F.col("before") + F.coalesce(F.sum("n_chars").over(within), F.lit(0))
     blocks = rows.join(before, ["source", "range"]).withColumn("start", start).withColumn("block", F.floor(start / block_chars))
-
-    # One row per slot of a period: its size is set by `period` and the number of weights, not by the documents.
-    schedule = spark.createDataFrame([(s, k, slot, slots[s]) for s, k, slot in period_schedule(slots)],
-                                     "source string, k bigint, first_slot bigint, quota bigint")
-    quota = F.broadcast(schedule.where("k = 0").select("source", "quota"))
-    first_out = min((-(-n // block_chars) * total / slots[s] for s, n in sizes.items()), default=0.0)
-    return (
-        blocks.join(quota, "source").withColumn("k", F.col("block") % F.col("quota"))
-        .join(F.broadcast(schedule.drop("quota")), ["source", "k"])
-        .withColumn("slot", F.floor(F.col("block") / F.col("quota")) * total + F.col("first_slot"))
-        .select("doc_id", "source", "n_chars", "block", "slot", (F.col("start") - F.col("block") * block_chars).alias("place"),
-                (F.col("slot") < first_out).alias("on_target"))
-    )
+    slots = pd.DataFrame({"source": [s for s, _ in planned], "block": [b for _, b in planned], "slot": range(len(planned))})
+    schedule = spark.createDataFrame(slots, "source string, block bigint, slot bigint")
+    # At most ``most_slots`` rows and one for each source.
+    return blocks.join(F.broadcast(schedule), ["source", "block"]).select(
+        "doc_id", "source", "n_chars", "block", "slot", (F.col("start") - F.col("block") * block_chars).alias("place"),
+        (F.col("slot") <= min(last.values(), default=0)).alias("on_target"))
