@@ -44,7 +44,7 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """
     docs, labels = documents(spark, folder), spark.read.parquet(f"{folder}/labels.parquet")
     good = labels.select("doc_id", ((F.col("quality") == 1) & (F.col("toxic") == 0)).alias("good"))
-    classifier, share = site_quality.fit_classifier(docs.select("doc_id", "text").join(good, "doc_id"))
+    classifier, share = site_quality.fit_classifier(docs, good)
     return site_quality.site_quality(docs, classifier, share, F.col("source"), F.col("lang"))
 
 

@@ -30,19 +30,25 @@ def features(text: Column) -> Column:
         F.concat(F.lit("variety "), variety), F.concat(F.lit("size "), F.floor(F.log2(F.size(words))).cast("string"))))
 
 
-def fit_classifier(labelled: DataFrame, most_rows: int = 20_000, most_words: int = 1 << 16,
-                   text_col: str = "text", good_col: str = "good") -> tuple[PipelineModel, float]:
-    """A linear classifier of ``good_col`` (true or false) and the share of good rows it saw.
+def fit_classifier(docs: DataFrame, labels: DataFrame, most_rows: int = 20_000, most_words: int = 1 << 16,
+                   id_col: str = "doc_id", text_col: str = "text", good_col: str = "good") -> tuple[PipelineModel | None, float]:
+    """A linear classifier of documents labelled good or not (``good_col``), and the share of good ones it saw.
 
-    Fitted on at most ``most_rows`` labelled rows, drawn by the hash of their text. It may weigh the words
-    found in one of 500 of them, and an L1 penalty leaves it the few hundred that matter.
+    Fitted on at most ``most_rows`` labelled documents, drawn by the hash of their id before any text is read, so texts
+    are not shuffled. It may weigh the words found in one of 500 of them, and an L1 penalty leaves it the few hundred
+    that matter. There is no classifier when all labels agree or none is given; the share is then 1, 0, or a half.
     """
-    rows = labelled.where(F.col(good_col).isNotNull()).select(
-        F.coalesce(F.col(text_col), F.lit("")).alias("text"), F.col(good_col).cast("double").alias("label"))
-    sample = stored(rows.orderBy(F.xxhash64("text")).limit(most_rows).repartition(16), "labelled-sample")
+    known = labels.where(F.col(good_col).isNotNull() & F.col(id_col).isNotNull()).select(
+        F.col(id_col).alias("id"), F.col(good_col).cast("double").alias("label"), F.xxhash64(id_col).alias("draw"))
+    # A threshold leaves about as many rows as are wanted, whatever the number of labels; the limit makes it exact.
+    share_drawn = 1.1 * most_rows / max(known.count(), 1)
+    drawn = known.where(F.pmod("draw", F.lit(1 << 30)) <= share_drawn * (1 << 30)).orderBy("draw").limit(most_rows)
+    texts = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
+    # Broadcast: at most ``most_rows`` pairs of an id and a label.
+    sample = stored(texts.join(F.broadcast(drawn.select("id", "label")), "id").repartition(16), "labelled-sample")
     share = sample.agg(F.avg("label")).first()[0]
     if share in (None, 0.0, 1.0):
-        raise ValueError("the labelled rows must hold good and bad documents")
+        return None, 0.5 if share is None else share
     steps = [CountVectorizer(inputCol="words", outputCol="features", minDF=0.002, vocabSize=most_words, binary=True),
              LogisticRegression(maxIter=60, regParam=0.001, elasticNetParam=1.0)]
     return Pipeline(stages=steps).fit(sample.select("label", features(F.col("text")).alias("words"))), share
@@ -66,19 +72,26 @@ def strength(groups: DataFrame, above: Column) -> float:
     return min(max((n or 0.25) / between - 1, 1.0), 1e4)
 
 
-def site_quality(docs: DataFrame, classifier: PipelineModel, good_share: float, host: Column, path: Column,
+def site_quality(docs: DataFrame, classifier: PipelineModel | None, good_share: float, host: Column, path: Column,
                  keep_from: float = 0.5, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Every document's evidence, its site's posteriors, and whether its own posterior reaches ``keep_from``.
 
     ``path`` is looked up within ``host``; NULL counts as a host or path of its own. A NULL text counts as
-    empty. One row per input row, repeated ids included.
+    empty. One row per input row, repeated ids included. Without a classifier, the share of good documents is
+    everyone's evidence.
     """
     rows = docs.select(F.col(id_col).alias("doc_id"), F.coalesce(host, F.lit("")).alias("host"),
                        F.coalesce(path, F.lit("")).alias("path"),
                        features(F.coalesce(F.col(text_col), F.lit(""))).alias("words"))
-    seen = stored(classifier.transform(rows).select(
-        "doc_id", "host", "path", vector_to_array("probability")[1].alias("p")), "document-evidence")
+    if classifier:
+        rows = classifier.transform(rows).withColumn("p", vector_to_array("probability")[1])
+    else:
+        rows = rows.withColumn("p", F.lit(float(good_share)))
+    return with_sites(stored(rows.select("doc_id", "host", "path", "p"), "document-evidence"), good_share, keep_from)
 
+
+def with_sites(seen: DataFrame, good_share: float, keep_from: float = 0.5) -> DataFrame:
+    """The evidence ``doc_id, host, path, p`` of all documents, with that of their sites and both taken together."""
     paths = seen.groupBy("host", "path").agg(F.count("*").alias("n"), F.sum("p").alias("good"))
     paths = stored(paths, "site-evidence")
     hosts = paths.groupBy("host").agg(F.sum("n").alias("n"), F.sum("good").alias("good"))
@@ -90,8 +103,7 @@ def site_quality(docs: DataFrame, classifier: PipelineModel, good_share: float,
     sites = below.select("host", "path", "host_posterior", F.col("n").alias("site_documents"),
                          ((weight * F.col("host_posterior") + F.col("good")) / (weight + F.col("n"))).alias("path_posterior"))
 
-    prior = F.log(F.lit(good_share / (1 - good_share)))
-    odds = log_odds(F.col("p")) - prior + log_odds(F.col("path_posterior"))
+    odds = log_odds(F.col("p")) - log_odds(F.lit(float(good_share))) + log_odds(F.col("path_posterior"))
     return seen.join(sites, ["host", "path"]).select(
         "doc_id", "host", "path", F.col("p").alias("evidence"), "host_posterior", "path_posterior", "site_documents",
         (1 / (1 + F.exp(-odds))).alias("quality"),

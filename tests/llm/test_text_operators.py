@@ -77,13 +77,28 @@ def test_suffix_array_is_sorted():
     assert suffix_dedup.suffix_array(np.frombuffer(text, np.uint8), 40).tolist() == sorted(range(len(text)), key=lambda i: text[i:])
 
 
-def test_sources_stay_within_a_block_of_their_share():
-    slots = source_mixing.quotas({"a": 0.6, "b": 0.3, "c": 0.1, "d": 0.001}, 100)
-    done = Counter()
-    for source, k, slot in source_mixing.period_schedule(slots):
-        assert k == done[source]
-        done[source] += 1
-        assert all(abs(done[s] - n * (slot + 1) / sum(slots.values())) < 1 for s, n in slots.items())
+@pytest.mark.parametrize("weights, blocks", [
+    ({"a": 1 / 3, "b": 1 / 3, "c": 1 / 3}, {"a": 30_000, "b": 30_000, "c": 30_000}),
+    ({"a": 0.6, "b": 0.3, "c": 0.0999, "d": 0.0001}, {"a": 9000, "b": 20, "c": 3000, "d": 7}),
+    ({f"s{k}": 1 / (k + 1) for k in range(60)}, {f"s{k}": 50 + k * k for k in range(60)}),
+])
+def test_no_source_is_a_block_away_from_its_share(weights, blocks):
+    """Against an ideal mix, in which every source with blocks left flows in proportion to its weight."""
+    names = sorted(blocks)
+    weight, total = np.array([weights[s] for s in names]), np.array([blocks[s] for s in names], float)
+    schedule = source_mixing.fair_schedule(blocks, weights)
+    assert sorted(schedule) == sorted((s, b) for s in names for b in range(blocks[s]))
+    ideal, done, worst = np.zeros(len(names)), np.zeros(len(names)), 0.0
+    for source, block in schedule:
+        assert block == done[names.index(source)]
+        done[names.index(source)] += 1
+        left = 1.0
+        while left > 1e-12 and (open_ := total - ideal > 1e-9).any():
+            rate = np.where(open_, weight, 0) / weight[open_].sum()
+            step = min(left, ((total - ideal)[open_] / rate[open_]).min())
+            ideal, left = ideal + step * rate, left - step
+        worst = max(worst, np.abs(done - ideal).max())
+    assert worst < 1
 
 
 def test_mix_keeps_every_document(docs):
@@ -183,14 +198,60 @@ def test_every_gram_has_its_own_count(docs, most_grams):
     assert all(looked_up[i].score == pytest.approx(joined[i].score) for i in range(12))
 
 
-def test_sites_shrink_toward_what_is_above(spark):
-    texts = [(i, ("good clean words here " if i % 3 else "bad ### junk $$$ ") * 3 + str(i), i % 3 > 0, f"h{i % 2}") for i in range(60)]
-    docs = spark.createDataFrame(texts, "doc_id bigint, text string, good boolean, host string")
-    classifier, share = site_quality.fit_classifier(docs)
-    got = rows(site_quality.site_quality(docs, classifier, share, F.col("host"), F.lit(None).cast("string")))
+@pytest.fixture(scope="module")
+def rated(spark):
+    """Made-up documents, two thirds of them good, with labels beside them."""
+    rows = [(i, ("good clean words here " if i % 3 else "bad ### junk $$$ ") * 3 + str(i), i % 3 > 0, f"h{i % 2}") for i in range(60)]
+    return spark.createDataFrame(rows, "doc_id bigint, text string, good boolean, host string")
+
+
+@pytest.mark.parametrize("most_rows", [20_000, 30])
+def test_quality_is_learned_from_labelled_texts(rated, most_rows):
+    classifier, share = site_quality.fit_classifier(rated.drop("good"), rated.select("doc_id", "good"), most_rows=most_rows)
+    got = rows(site_quality.site_quality(rated, classifier, share, F.col("host"), F.lit(None).cast("string")))
     assert all(got[i].kept == (i % 3 > 0) for i in range(60))
 
 
+def test_quality_without_labels_that_differ(rated):
+    labels = rated.select("doc_id", "good")
+    for some, share in ((labels.limit(0), 0.5), (labels.where("good"), 1.0), (labels.where("NOT good"), 0.0), (labels.withColumn("good", F.lit(None).cast("boolean")), 0.5)):
+        classifier, seen = site_quality.fit_classifier(rated, some)
+        got = site_quality.site_quality(rated, classifier, seen, F.col("host"), F.col("host")).collect()
+        assert classifier is None and seen == share
+        assert {(r.evidence, round(r.quality, 3)) for r in got} == {(share, round(share, 3))} and len(got) == 60
+
+
+def test_sites_shrink_toward_what_is_above(spark):
+    """Against the same formulas in plain Python; the same evidence is kept at a good site and dropped at a bad one."""
+    rng = np.random.default_rng(3)
+    evidence = [(i, host, path, float(rng.beta(8 * level, 8 * (1 - level))))
+                for host, path, level, n in (("good", "a", 0.9, 40), ("good", "b", 0.8, 3), ("bad", "a", 0.15, 50), ("bad", "c", 0.3, 2), ("", "", 0.5, 1))
+                for i in range(n)]
+    evidence = [(k, *e[1:]) for k, e in enumerate([*evidence, (0, "good", "a", 0.5), (0, "bad", "a", 0.5)])]
+    got = rows(site_quality.with_sites(spark.createDataFrame(evidence, "doc_id bigint, host string, path string, p double"), 0.5))
+
+    def prior_rows(groups):
+        """How many documents the level above counts for; ``groups`` are (n, share of good, share above)."""
+        varied = [g for g in groups if g[0] > 1]
+        spread = np.mean([(p - above) ** 2 for _, p, above in varied])
+        chance = np.mean([above * (1 - above) / n for n, _, above in varied])
+        return min(max(np.mean([above * (1 - above) for *_, above in varied]) / max(spread - chance, 1e-6) - 1, 1), 1e4)
+
+    def group(*key):
+        found = [e[3] for e in evidence if e[1:1 + len(key)] == key]
+        return len(found), np.mean(found)
+
+    overall, hosts, paths = np.mean([e[3] for e in evidence]), {e[1] for e in evidence}, {e[1:3] for e in evidence}
+    weight = prior_rows([(*group(h), overall) for h in hosts])
+    above = {h: (weight * overall + group(h)[0] * group(h)[1]) / (weight + group(h)[0]) for h in hosts}
+    weight = prior_rows([(*group(*p), above[p[0]]) for p in paths])
+    site = {p: (weight * above[p[0]] + group(*p)[0] * group(*p)[1]) / (weight + group(*p)[0]) for p in paths}
+    for doc_id, host, path, p in evidence:
+        odds = p / (1 - p) * site[host, path] / (1 - site[host, path])
+        assert got[doc_id].quality == pytest.approx(odds / (1 + odds))
+    assert (got[len(evidence) - 2].kept, got[len(evidence) - 1].kept) == (True, False)
+
+
 def test_empty_tables_give_no_rows(docs):
     none = docs.limit(0)
     for found in (quality_rules.quality_rules(none), shingle_join.shingle_groups(none), suffix_dedup.repeats(none),
