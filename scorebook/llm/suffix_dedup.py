@@ -26,6 +26,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest, xxh3_128_digest
 
+from scorebook.functions.nested import free_name
 from scorebook.llm.inputs import bit_filter, byte_rows, passes, stored, texts
 
 GRAM = 16
@@ -266,13 +267,15 @@ def _cut(text: bytes, starts: list[int] | None, stops: list[int] | None) -> tupl
     return b"".join([*kept, text[at:]]), runs
 
 
-def _with_ranges(docs: DataFrame, length: int, id_col: str, text_col: str, most_in_bundle: int) -> DataFrame:
-    """The documents with the ranges to remove from each as ``_starts, _stops`` (NULL: none)."""
+def _with_ranges(docs: DataFrame, length: int, id_col: str, text_col: str, most_in_bundle: int) -> tuple[DataFrame, str, str]:
+    """The documents with the starts and stops of ranges to remove from each (NULL: none), and these columns' names."""
+    taken = {c.lower() for c in docs.columns}
+    doc, content, starts, stops = (free_name(c, taken) for c in ("_id", "_key", "_starts", "_stops"))
     key = F.xxhash64(F.coalesce(F.col(text_col), F.lit("")))
     ranges = repeated_ranges(texts(docs, id_col, text_col).withColumn("key", F.xxhash64("text")), length, most_in_bundle)
-    ranges = ranges.groupBy(F.col("doc_id").alias("_id"), F.col("key").alias("_key")).agg(
-        F.collect_list("start").alias("_starts"), F.collect_list("stop").alias("_stops"))
-    return docs.join(ranges, (key == F.col("_key")) & docs[id_col].eqNullSafe(F.col("_id")), "left").drop("_id", "_key")
+    ranges = ranges.groupBy(F.col("doc_id").alias(doc), F.col("key").alias(content)).agg(
+        F.collect_list("start").alias(starts), F.collect_list("stop").alias(stops))
+    return docs.join(ranges, (key == F.col(content)) & docs[id_col].eqNullSafe(F.col(doc)), "left").drop(doc, content), starts, stops
 
 
 def repeats(docs: DataFrame, length: int = 100, id_col: str = "doc_id", text_col: str = "text",
@@ -293,7 +296,7 @@ def repeats(docs: DataFrame, length: int = 100, id_col: str = "doc_id", text_col
             yield pa.record_batch([part.column("doc_id"), *(pa.array(c, t) for c, t in zip(columns, [pa.int64()] * 3 + [pa.string()]))],
                                   names=["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256"])
 
-    ranged = _with_ranges(texts(docs, id_col, text_col), length, "doc_id", "text", most_in_bundle)
+    ranged, _, _ = _with_ranges(texts(docs, id_col, text_col), length, "doc_id", "text", most_in_bundle)
     return ranged.mapInArrow(report, "doc_id bigint, n_bytes bigint, n_removed bigint, n_spans bigint, kept_sha256 string")
 
 
@@ -307,5 +310,5 @@ def without_repeats(docs: DataFrame, length: int = 100, id_col: str = "doc_id",
     def keep(text: pd.Series, starts: pd.Series, stops: pd.Series) -> pd.Series:
         return pd.Series([t if a is None else _cut(t.encode(), a.tolist(), b.tolist())[0].decode(errors="ignore") for t, a, b in zip(text, starts, stops)])
 
-    ranged = _with_ranges(docs, length, id_col, text_col, MOST_IN_BUNDLE)
-    return ranged.withColumn(text_col, keep(text_col, "_starts", "_stops")).select(*docs.columns)
+    ranged, starts, stops = _with_ranges(docs, length, id_col, text_col, MOST_IN_BUNDLE)
+    return ranged.withColumn(text_col, keep(text_col, starts, stops)).select(*docs.columns)

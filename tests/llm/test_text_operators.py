@@ -101,6 +101,14 @@ def test_no_source_is_a_block_away_from_its_share(weights, blocks):
     assert worst < 1
 
 
+def test_cut_texts_keep_columns_with_any_name(docs):
+    named = docs.select("doc_id", "text", F.lit(1).alias("_id"), F.lit(2).alias("_KEY"), F.lit(3).alias("_starts"), F.lit(4).alias("_stops"))
+    cut = suffix_dedup.without_repeats(named)
+    got = rows(cut)
+    assert cut.columns == named.columns and {tuple(r)[2:] for r in got.values()} == {(1, 2, 3, 4)}
+    assert (got[0].text, got[1].text, got[3].text) == (LINE, "", None)
+
+
 def test_mix_keeps_every_document(docs):
     assert sorted(rows(source_mixing.mix_sources(docs, block_chars=50))) == list(range(12))
 
