@@ -4,7 +4,9 @@ Two documents link when their sets of five-word shingles have a Jaccard similari
 All sets are sorted alike, with shingles that many documents share last. Linked sets must then share a shingle
 among the first few of each (the prefix), and must share ``k`` if the prefixes are ``k - 1`` longer. A document
 whose prefix holds frequent shingles would meet many candidates, so its prefix is lengthened and more matches are
-asked of it. Candidates are verified on the whole sets.
+asked of it. Sets that only share a long passage also share many of these, so where they meet, their parities
+are compared first: 512 bits a set, of which two sets cannot differ in more than they have shingles that are not
+common. What is left is verified on the whole sets.
 
 Copies of one set are one node throughout. Large groups of near copies are not compared pair by pair: each
 node is first compared with a few that share prefix shingles, and pairs that these links already join need no
@@ -31,6 +33,8 @@ COUNT_BINS = 1 << 22
 FILTER_BITS = 1 << 24
 #: Sets of a shingle with which all others are compared in one round.
 HUBS = 4
+#: Parity words of a set, 64 bits each.
+PARITY_WORDS = 8
 _MULTIPLIER, _MIX = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xD6E8FEB86659FD93)
 
 
@@ -52,6 +56,15 @@ def shingles(text: bytes, words: int = 5) -> np.ndarray:
     return np.unique(mixed * _MIX)
 
 
+def parity(s: np.ndarray) -> np.ndarray:
+    """Whether an odd number of a set's shingles falls into each of 512 bins, as ``PARITY_WORDS`` integers.
+
+    A shingle of both sets changes both alike, so the bits that differ are no more than the shingles that do.
+    """
+    odd = np.bincount((s >> np.uint64(55)).astype(np.int64), minlength=64 * PARITY_WORDS) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.int64)
+
+
 def _signed(x: int) -> int:
     return x - (1 << 64) if x >> 63 else x
 
@@ -66,14 +79,16 @@ def _survey(docs: DataFrame, words: int) -> DataFrame:
                 s = shingles(text, words)
                 np.add.at(counts, s & np.uint64(COUNT_BINS - 1), 1)
                 seen += len(s)
-                rows.append((doc_id, _signed(xxh3_64_intdigest(text)), len(s), _signed(xxh3_64_intdigest(s.tobytes())) if len(s) else None))
-            columns = list(zip(*rows)) or [()] * 4
-            yield pa.record_batch([*(pa.array(c, pa.int64()) for c in columns), *[pa.nulls(len(rows), pa.int64())] * 2], names=names)
+                rows.append((doc_id, _signed(xxh3_64_intdigest(text)), len(s), _signed(xxh3_64_intdigest(s.tobytes())) if len(s) else None, parity(s)))
+            columns = list(zip(*rows)) or [()] * 5
+            yield pa.record_batch([*(pa.array(c, pa.int64()) for c in columns[:4]), *[pa.nulls(len(rows), pa.int64())] * 2,
+                                   pa.array(columns[4], bits)], names=names)
         often = np.flatnonzero(counts > 4 + 2 * seen / COUNT_BINS)  # clearly above what chance puts in a bin
-        yield pa.record_batch([*[pa.nulls(len(often), pa.int64())] * 4, pa.array(often), pa.array(counts[often], pa.int64())], names=names)
+        yield pa.record_batch([*[pa.nulls(len(often), pa.int64())] * 4, pa.array(often), pa.array(counts[often], pa.int64()),
+                               pa.nulls(len(often), bits)], names=names)
 
-    names = ["doc_id", "text_key", "n_shingles", "node", "bin", "seen"]
-    return texts(docs).mapInArrow(survey, ", ".join(f"{n} bigint" for n in names))
+    names, bits = ["doc_id", "text_key", "n_shingles", "node", "bin", "seen", "parity"], pa.list_(pa.int64())
+    return texts(docs).mapInArrow(survey, ", ".join(f"{n} bigint" for n in names[:-1]) + ", parity array<bigint>")
 
 
 def prefix(s: np.ndarray, frequency: np.ndarray, similarity: float) -> tuple[np.ndarray, int]:
@@ -158,14 +173,16 @@ def _promising(met: DataFrame, similarity: float) -> DataFrame:
 
     ``met`` has a row for every shared shingle of two prefixes. Two sets that are to have ``overlap`` shingles in
     common hold the first ``k`` of these among their first ``size - overlap + k``, as ``overlap - k`` must follow.
-    Shingles that stand later in either set are left out before pairs are counted.
+    Shingles that stand later in either set are left out before pairs are counted, and so are sets whose parities
+    differ in more bits than the shingles that similar sets of their sizes may have apart.
     """
     size, size_2 = F.shiftright("asked", 8), F.shiftright("asked_2", 8)
     k = F.least(F.col("asked") % 256, F.col("asked_2") % 256)
     overlap = F.ceil(similarity / (1 + similarity) * (size + size_2) - 1e-6)
     near = F.least(size, size_2) >= (similarity - 1e-9) * F.greatest(size, size_2)
     early = (F.col("place") < size - overlap + k) & (F.col("place_2") < size_2 - overlap + k)
-    pair = met.where(near & early).groupBy(F.least("node", "node_2").alias("a"), F.greatest("node", "node_2").alias("b"))
+    apart = sum(F.bit_count(F.col("parity")[i].bitwiseXOR(F.col("parity_2")[i])) for i in range(PARITY_WORDS))
+    pair = met.where(near & early & (apart <= size + size_2 - 2 * overlap)).groupBy(F.least("node", "node_2").alias("a"), F.greatest("node", "node_2").alias("b"))
     return pair.agg(F.count("*").alias("n"), F.first(k).alias("needed")).where("n >= needed")
 
 
@@ -202,13 +219,14 @@ def shingle_groups(docs: DataFrame, words: int = 5, similarity: float = 0.75,
     bins = surveyed.where("bin IS NOT NULL").groupBy("bin").agg(F.sum("seen").alias("seen")).toArrow()  # at most COUNT_BINS
     frequency = np.zeros(COUNT_BINS, np.uint8)
     frequency[bins["bin"].to_numpy()] = np.log2(bins["seen"].to_numpy() + 1)
-    found = surveyed.where("n_shingles IS NOT NULL").select("doc_id", "text_key", "n_shingles", "node")
+    found = surveyed.where("n_shingles IS NOT NULL").select("doc_id", "text_key", "n_shingles", "node", "parity")
 
     token = Window.partitionBy("token")
     postings = _postings(docs, frequency, words, similarity)
     postings = stored(postings.withColumn("low", F.min("node").over(token)).withColumn("high", F.max("node").over(token))
                       .where("low < high").select("token", "node", "asked", "place").distinct(), "shingle-postings")
     nodes = postings.select("node").distinct()
+    parities = stored(found.join(nodes, "node").groupBy("node").agg(F.first("parity").alias("parity")), "set-parities")
 
     links, labels = None, nodes.withColumn("label", F.col("node"))
     before, last, draw = None, False, 0
@@ -218,22 +236,22 @@ def shingle_groups(docs: DataFrame, words: int = 5, similarity: float = 0.75,
             "high", F.max("label").over(token)).where("low < high").select("token", "node", "asked", "place", "label")
         counts = open_.groupBy("token", "label").agg(F.count("*").alias("n")).groupBy("token").agg(
             (F.sum("n") * F.sum("n") - F.sum(F.col("n") * F.col("n"))).alias("pairs"), F.max_by("label", "n").alias("main"))
-        open_ = open_.join(counts, "token").checkpoint(eager=True)
+        open_ = stored(open_.join(counts, "token").join(parities, "node"), "open-postings")
         by_token = open_.groupBy("token").agg(F.first("pairs").alias("pairs"), F.count("*").alias("n"))
         pairs, most = by_token.agg(F.coalesce(F.sum("pairs") / 2, F.lit(0)), F.coalesce(F.sum("n") * HUBS, F.lit(0))).first()
         # All pairs are compared once that costs no more than another round, or rounds no longer help.
         last = pairs <= most or (before is not None and pairs > before / 2)
         if last:
             # A shingle's largest group is met by the nodes outside it, never by itself.
-            other = open_.select("token", *[F.col(c).alias(f"{c}_2") for c in ("node", "asked", "place", "label")])
+            other = open_.select("token", *[F.col(c).alias(f"{c}_2") for c in ("node", "asked", "place", "label", "parity")])
             met = open_.where("label != main").join(other, "token").where("label != label_2 AND (label_2 = main OR node < node_2)")
         else:
             # The set with the commonest prefix is asked for most matches: it lies in the middle of its near copies.
             places = [F.xxhash64("node", F.lit(draw * HUBS + i)) for i in range(HUBS)]
             places[0] = F.struct(-(F.col("asked") % 256), places[0])
-            hubs = F.array_distinct(F.array(*[F.min_by(F.struct("node", "asked", "place", "label"), p).over(token) for p in places]))
+            hubs = F.array_distinct(F.array(*[F.min_by(F.struct("node", "asked", "place", "label", "parity"), p).over(token) for p in places]))
             met = open_.withColumn("hubs", hubs).withColumn("hub", F.explode("hubs")).where("label != hub.label").select(
-                "node", "asked", "place", *[F.col(f"hub.{c}").alias(f"{c}_2") for c in ("node", "asked", "place")])
+                "node", "asked", "place", "parity", *[F.col(f"hub.{c}").alias(f"{c}_2") for c in ("node", "asked", "place", "parity")])
         met = _promising(met, similarity)
         if not last:
             # Every node keeps the partner with which it shares most.
