@@ -8,6 +8,10 @@ asked of it. Sets that only share a long passage also share many of these, so wh
 are compared first: 512 bits a set, of which two sets cannot differ in more than they have shingles that are not
 common. What is left is verified on the whole sets.
 
+Near copies meet in most of their prefix, so shingles whose sets have the same least and greatest node are one
+entry, with the number of shingles that each set has there. Two sets share at most the smaller number, so counts
+can only come out too high, and no link is lost.
+
 Copies of one set are one node throughout. Large groups of near copies are not compared pair by pair: each
 node is first compared with a few that share prefix shingles, and pairs that these links already join need no
 further look. When another such round would cost as much as comparing the open pairs in full, or no longer halves
@@ -169,9 +173,9 @@ def _sets(docs: DataFrame, wanted: DataFrame, words: int) -> DataFrame:
 
 
 def _promising(met: DataFrame, similarity: float) -> DataFrame:
-    """``a, b, n``: pairs that share enough early shingles, ``n``, to be similar as wholes.
+    """``a, b, n``: pairs that may share enough early shingles, ``n`` at most, to be similar as wholes.
 
-    ``met`` has a row for every shared shingle of two prefixes. Two sets that are to have ``overlap`` shingles in
+    ``met`` has a row for every entry of shingles in which two prefixes meet. Two sets that are to have ``overlap`` shingles in
     common hold the first ``k`` of these among their first ``size - overlap + k``, as ``overlap - k`` must follow.
     Shingles that stand later in either set are left out before pairs are counted, and so are sets whose parities
     differ in more bits than the shingles that similar sets of their sizes may have apart.
@@ -183,7 +187,7 @@ def _promising(met: DataFrame, similarity: float) -> DataFrame:
     early = (F.col("place") < size - overlap + k) & (F.col("place_2") < size_2 - overlap + k)
     apart = sum(F.bit_count(F.col("parity")[i].bitwiseXOR(F.col("parity_2")[i])) for i in range(PARITY_WORDS))
     pair = met.where(near & early & (apart <= size + size_2 - 2 * overlap)).groupBy(F.least("node", "node_2").alias("a"), F.greatest("node", "node_2").alias("b"))
-    return pair.agg(F.count("*").alias("n"), F.first(k).alias("needed")).where("n >= needed")
+    return pair.agg(F.sum(F.least("shared", "shared_2")).alias("n"), F.first(k).alias("needed")).where("n >= needed")
 
 
 def _linked(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
@@ -224,7 +228,9 @@ def shingle_groups(docs: DataFrame, words: int = 5, similarity: float = 0.75,
     token = Window.partitionBy("token")
     postings = _postings(docs, frequency, words, similarity)
     postings = stored(postings.withColumn("low", F.min("node").over(token)).withColumn("high", F.max("node").over(token))
-                      .where("low < high").select("token", "node", "asked", "place").distinct(), "shingle-postings")
+                      .where("low < high").select("token", "node", "asked", "place", "low", "high").distinct()  # still dealt by token
+                      .groupBy(F.xxhash64("low", "high").alias("token"), "node", "asked")
+                      .agg(F.min("place").alias("place"), F.count("*").alias("shared")), "shingle-postings")
     nodes = postings.select("node").distinct()
     parities = stored(found.join(nodes, "node").groupBy("node").agg(F.first("parity").alias("parity")), "set-parities")
 
@@ -233,7 +239,7 @@ def shingle_groups(docs: DataFrame, words: int = 5, similarity: float = 0.75,
     while not last:
         # Only shingles whose nodes are not all in one group yet can lead to a new link.
         open_ = postings.join(labels, "node").withColumn("low", F.min("label").over(token)).withColumn(
-            "high", F.max("label").over(token)).where("low < high").select("token", "node", "asked", "place", "label")
+            "high", F.max("label").over(token)).where("low < high").select("token", "node", "asked", "place", "shared", "label")
         counts = open_.groupBy("token", "label").agg(F.count("*").alias("n")).groupBy("token").agg(
             (F.sum("n") * F.sum("n") - F.sum(F.col("n") * F.col("n"))).alias("pairs"), F.max_by("label", "n").alias("main"))
         open_ = stored(open_.join(counts, "token").join(parities, "node"), "open-postings")
@@ -243,15 +249,16 @@ def shingle_groups(docs: DataFrame, words: int = 5, similarity: float = 0.75,
         last = pairs <= most or (before is not None and pairs > before / 2)
         if last:
             # A shingle's largest group is met by the nodes outside it, never by itself.
-            other = open_.select("token", *[F.col(c).alias(f"{c}_2") for c in ("node", "asked", "place", "label", "parity")])
+            other = open_.select("token", *[F.col(c).alias(f"{c}_2") for c in ("node", "asked", "place", "shared", "label", "parity")])
             met = open_.where("label != main").join(other, "token").where("label != label_2 AND (label_2 = main OR node < node_2)")
         else:
             # The set with the commonest prefix is asked for most matches: it lies in the middle of its near copies.
             places = [F.xxhash64("node", F.lit(draw * HUBS + i)) for i in range(HUBS)]
             places[0] = F.struct(-(F.col("asked") % 256), places[0])
-            hubs = F.array_distinct(F.array(*[F.min_by(F.struct("node", "asked", "place", "label", "parity"), p).over(token) for p in places]))
+            hubs = F.array_distinct(F.array(*[F.min_by(F.struct("node", "asked", "place", "shared", "label", "parity"), p).over(token) for p in places]))
             met = open_.withColumn("hubs", hubs).withColumn("hub", F.explode("hubs")).where("label != hub.label").select(
-                "node", "asked", "place", "parity", *[F.col(f"hub.{c}").alias(f"{c}_2") for c in ("node", "asked", "place", "parity")])
+                "node", "asked", "place", "shared", "parity",
+                *[F.col(f"hub.{c}").alias(f"{c}_2") for c in ("node", "asked", "place", "shared", "parity")])
         met = _promising(met, similarity)
         if not last:
             # Every node keeps the partner with which it shares most.
