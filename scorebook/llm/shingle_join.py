@@ -5,7 +5,7 @@ All sets are sorted alike, with shingles that many documents share last. Linked
 among the first few of each (the prefix), and must share ``k`` if the prefixes are ``k - 1`` longer. A document
 whose prefix holds frequent shingles would meet many candidates, so its prefix is lengthened and more matches are
 asked of it. Sets that only share a long passage also share many of these, so where they meet, their parities
-are compared first: 512 bits a set, of which two sets cannot differ in more than they have shingles that are not
+are compared first: 2,048 bits a set, of which two sets cannot differ in more than they have shingles that are not
 common. What is left is verified on the whole sets.
 
 Near copies meet in most of their prefix, so shingles whose sets have the same least and greatest node are one
@@ -38,7 +38,7 @@ FILTER_BITS = 1 << 24
 #: Sets of a shingle with which all others are compared in one round.
 HUBS = 4
 #: Parity words of a set, 64 bits each.
-PARITY_WORDS = 8
+PARITY_WORDS = 32
 _MULTIPLIER, _MIX = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xD6E8FEB86659FD93)
 
 
@@ -61,11 +61,11 @@ def shingles(text: bytes, words: int = 5) -> np.ndarray:
 
 
 def parity(s: np.ndarray) -> np.ndarray:
-    """Whether an odd number of a set's shingles falls into each of 512 bins, as ``PARITY_WORDS`` integers.
+    """Whether an odd number of a set's shingles falls into each of 2,048 bins, as ``PARITY_WORDS`` integers.
 
     A shingle of both sets changes both alike, so the bits that differ are no more than the shingles that do.
     """
-    odd = np.bincount((s >> np.uint64(55)).astype(np.int64), minlength=64 * PARITY_WORDS) & 1
+    odd = np.bincount((s >> np.uint64(53)).astype(np.int64), minlength=64 * PARITY_WORDS) & 1
     return np.packbits(odd.astype(np.uint8)).view(np.int64)
 
 
