@@ -3,21 +3,26 @@
 A sketch is a small table of cells. The digest of every paragraph is added to three of them: each cell counts its
 digests and keeps their exclusive-or. Subtracting two sketches cancels what the versions share. A cell left with
 one digest gives it away; taking that out of its other cells uncovers more, until the sketch is empty and all
-differing digests are known. If too many differ for its size, larger sketches are tried.
+differing digests are known. If too many differ for its size, the digests are dealt into small parts with a sketch
+each: the work then grows with the text, where one sketch large enough would take its cells times its paragraphs.
 
 Everything is column expressions: the rows stay in the JVM.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from scorebook.llm.inputs import let, texts
 
-#: Cells of the sketches that are tried in turn; the first is the fingerprint. Each is a multiple of 3.
-SIZES = (24, 96, 384, 1536)
+#: Cells of a fingerprint. All numbers of cells are multiples of 3.
+CELLS = 24
+#: Where fingerprints do not suffice: the digests of two texts in one part, on average, and the cells tried for it in turn.
+PART, PART_CELLS = 4, (12, 24, 48, 96, 192)
 _VERSIONS = {"own": "text", "edited": "edited", "next": "next_text"}
 
 
@@ -40,14 +45,17 @@ def _cells(key: Column, width: int) -> list[Column]:
     return [_cell(key, F.lit(t), width) for t in range(3)]
 
 
-def sketch(keys: Column, cells: int) -> Column:
-    """An array of ``cells`` cells (n, key, check) with every digest in three of them."""
+def _filled(keys: Column, n: Callable[[Column], Column], cells: int) -> Column:
+    """An array of ``cells`` cells (n, key, check) with every digest in three of them.
+
+    ``n`` gives what the digest at a place takes off its cells' counts.
+    """
     width = cells // 3
     empty = F.struct(F.lit(0).alias("n"), F.lit(0).cast("bigint").alias("key"), F.lit(0).cast("bigint").alias("check"))
 
     def table(t: int) -> Column:
-        placed = F.transform(keys, lambda k: F.struct(
-            _cell(k, F.lit(t), width).alias("at"), F.lit(-1).alias("n"), k.alias("key"), F.xxhash64(k).alias("check")))
+        placed = F.transform(keys, lambda k, i: F.struct(
+            _cell(k, F.lit(t), width).alias("at"), n(i).alias("n"), k.alias("key"), F.xxhash64(k).alias("check")))
         return let(placed, lambda all_: let(all_["at"], lambda taken: F.transform(
             F.sequence(F.lit(t * width), F.lit((t + 1) * width - 1)), lambda j: F.when(F.array_contains(taken, j), F.aggregate(
                 all_, empty, lambda a, e: F.when(e["at"] == j, _minus(a, e)).otherwise(a))).otherwise(empty))))
@@ -55,12 +63,22 @@ def sketch(keys: Column, cells: int) -> Column:
     return F.concat(*map(table, range(3)))
 
 
+def sketch(keys: Column, cells: int) -> Column:
+    """The sketch of a text's digests."""
+    return _filled(keys, lambda i: F.lit(-1), cells)
+
+
+def difference(one: Column, other: Column, cells: int) -> Column:
+    """The sketch of one text less that of another, filled at once."""
+    return let(F.concat(one, other), lambda both: _filled(both, lambda i: F.when(i < F.size(one), -1).otherwise(1), cells))
+
+
 def _minus(a: Column, b: Column) -> Column:
     return F.struct((a["n"] - b["n"]).alias("n"), a["key"].bitwiseXOR(b["key"]).alias("key"), a["check"].bitwiseXOR(b["check"]).alias("check"))
 
 
-def differing(one: Column, other: Column, cells: int, rounds: int = 12) -> Column:
-    """How many digests only the first and only the second sketch holds; NULL if peeling gets stuck."""
+def peeled(difference: Column, cells: int, rounds: int = 12) -> Column:
+    """How many digests only the first and only the second of two subtracted sketches holds; NULL if peeling gets stuck."""
     def take_out(left: Column, found: Column) -> Column:
         placed = F.transform(found, lambda p: F.struct(
             F.array(*_cells(p["key"], cells // 3)).alias("at"), p["n"].alias("n"), p["key"].alias("key"), p["check"].alias("check")))
@@ -78,27 +96,48 @@ def differing(one: Column, other: Column, cells: int, rounds: int = 12) -> Colum
         ).otherwise(state(take_out(s["cells"], found), s["first"] + F.size(F.filter(found, lambda p: p["n"] == 1)),
                           s["second"] + F.size(F.filter(found, lambda p: p["n"] == -1)), F.lit(True))))
 
-    start = state(F.zip_with(one, other, _minus), F.lit(0), F.lit(0), F.lit(True))
+    start = state(difference, F.lit(0), F.lit(0), F.lit(True))
     return F.aggregate(
         F.sequence(F.lit(1), F.lit(rounds)), start, lambda s, _: F.when(s["open"], let(s, peel)).otherwise(s),
         lambda s: F.when(~F.exists(s["cells"], lambda c: (c["n"] != 0) | (c["key"] != 0)),
                          F.struct(s["first"].alias("first"), s["second"].alias("second"))))
 
 
+def dealt(one: Column, other: Column) -> Column:
+    """Two texts' digests, dealt by value into small parts: an array of pairs (one, other).
+
+    Equal digests meet in one part. The digests are dealt in two steps, each into as many heaps as the root of the
+    number of parts, so that a long text is not gone through once for every part.
+    """
+    def heaps(one: Column, other: Column, ways: Column, by) -> Column:
+        return F.transform(F.sequence(F.lit(0), ways - 1), lambda h: F.struct(*[
+            F.filter(keys, lambda k: F.pmod(by(k), ways) == h).alias(name) for keys, name in ((one, "one"), (other, "other"))]))
+
+    ways = F.greatest(F.ceil(F.sqrt((F.size(one) + F.size(other)) / PART)), F.lit(1)).cast("int")
+    return let(ways, lambda w: F.flatten(F.transform(
+        heaps(one, other, w, lambda k: k), lambda h: heaps(h["one"], h["other"], w, lambda k: F.shiftright(k, 32)))))
+
+
 def likeness(one: Column, other: Column, one_sketch: Column, other_sketch: Column) -> Column:
     """The share of paragraphs that two texts have in common (1 for two blank texts).
 
-    ``one`` and ``other`` are their digests. Should the largest sketch fail too, the digests are compared.
+    ``one`` and ``other`` are their digests. If the fingerprints cannot tell what differs, sketches of small parts of
+    the digests do, larger ones where needed. Should the largest fail too, the digests of the part are compared.
     """
-    tries = [differing(one_sketch, other_sketch, SIZES[0])]
-    tries += [differing(sketch(one, n), sketch(other, n), n) for n in SIZES[1:]]
-    plain = F.struct(F.size(F.array_except(one, other)).alias("first"), F.size(F.array_except(other, one)).alias("second"))
+    def counts(first: Column, second: Column) -> Column:
+        return F.struct(first.alias("first"), second.alias("second"))
+
+    def in_part(a: Column, b: Column) -> Column:
+        plain = counts(F.size(F.array_except(a, b)), F.size(F.array_except(b, a)))
+        return F.coalesce(*[peeled(difference(a, b, n), n) for n in PART_CELLS], plain)
 
     def share(d: Column) -> Column:
         union = F.size(one) + d["second"]
         return F.when(union == 0, 1.0).otherwise((F.size(one) - d["first"]) / union)
 
-    return let(F.coalesce(*tries, plain), share)
+    parts = F.aggregate(F.transform(dealt(one, other), lambda p: in_part(p["one"], p["other"])), counts(F.lit(0), F.lit(0)),
+                        lambda sums, d: counts(sums["first"] + d["first"], sums["second"] + d["second"]))
+    return let(F.coalesce(peeled(F.zip_with(one_sketch, other_sketch, _minus), CELLS), parts), share)
 
 
 def with_next(docs: DataFrame, parts: int | None = None) -> DataFrame:
@@ -139,7 +178,7 @@ def version_fingerprints(docs: DataFrame, id_col: str = "doc_id", text_col: str
     rows = with_next(texts(docs, id_col, text_col)).withColumn("edited", edited).select(
         "doc_id", F.length("text").cast("bigint").alias("n_chars"), F.sha2("edited", 256).alias("edited_sha256"),
         *[digests(F.col(c)).alias(f"{k}_keys") for k, c in _VERSIONS.items()])
-    rows = rows.select("*", *[sketch(F.col(f"{k}_keys"), SIZES[0]).alias(f"{k}_sketch") for k in _VERSIONS])
+    rows = rows.select("*", *[sketch(F.col(f"{k}_keys"), CELLS).alias(f"{k}_sketch") for k in _VERSIONS])
 
     def printed(cells: Column) -> Column:
         return F.array_join(F.transform(cells, lambda c: F.concat(F.hex(c["n"].cast("bigint")), F.lit(":"), F.hex(c["key"]))), " ")

@@ -178,6 +178,19 @@ def test_half_a_text_is_recognised_at_any_length(spark):
     assert all(got[i].near_edited > 0.3 for i in range(4))
 
 
+def test_likeness_is_the_share_of_common_paragraphs(spark):
+    """Made-up digests: pairs that share from none to all, dealt into parts once they differ in more than a fingerprint tells."""
+    sizes = [(0, 0, 0), (0, 0, 9), (1, 0, 500), (3, 4, 20), (30, 25, 1), (200, 150, 90), (0, 2, 0), (0, 60, 0)]
+    pairs = spark.createDataFrame([(i, a, b, c) for i, (a, b, c) in enumerate(sizes)], "i int, a int, b int, c int").select(
+        "i", *[F.expr(f"transform(filter(sequence(1, 1 + c + {n}), x -> x > 1), x -> xxhash64(i, if(x > 1 + c, '{n}', ''), x))").alias(n) for n in "ab"])
+    one, other = F.col("a"), F.col("b")
+    near = paragraph_sketches.likeness(one, other, *(paragraph_sketches.sketch(k, paragraph_sketches.CELLS) for k in (one, other)))
+    parts = F.size(F.filter(paragraph_sketches.dealt(one, other), lambda p: F.size(p["one"]) + F.size(p["other"]) > 40))
+    got = pairs.select("i", near.alias("near"), parts.alias("large")).orderBy("i").collect()
+    assert [r.near for r in got] == [c / (a + b + c) if a + b + c else 1.0 for a, b, c in sizes]
+    assert not any(r.large for r in got)
+
+
 def test_base_score_counts_exactly(docs):
     got = rows(interpolated_lm.score_texts(docs, F.col("doc_id") == 9, most_frequent=3))
     assert (got[9].n_tokens, got[9].n_known, got[3].n_tokens) == (4, 4, 1)
