@@ -5,7 +5,10 @@ same document). Sorting every suffix of a collection is out of reach, and needle
 is filed under its anchor, the 16 bytes in it with the least hash: equal windows have equal anchors. Neighbouring
 windows with one anchor form a segment, about one for every 40 bytes.
 
-1. A segment found whole at an earlier place is a repeat, and one whose anchor occurs nowhere else is none.
+1. A segment found whole at an earlier place is a repeat, and one whose anchor occurs nowhere else is none. Common
+   phrases make anchors that many texts share by chance. But equal windows agree in ``length`` bytes around the
+   anchor, so at least half of the others follow it or precede it: a segment that no other matches on either side is
+   none as well.
 2. What is left are segments that agree in part, at the ends of repeated passages and around edits. Bundles of
    them, by anchor, are sorted as suffix arrays in two stages: suffixes smaller than their successors are sorted
    directly, the others follow by scanning the buckets of first bytes. Neighbours with a common prefix of
@@ -31,7 +34,8 @@ from scorebook.llm.inputs import bit_filter, byte_rows, passes, stored, texts
 
 GRAM = 16
 CHUNK_BYTES = 1 << 21
-FILTER_BITS = 1 << 26
+#: Bits of the filter for segments to look at again: 16 or more for each, between these bounds.
+FILTER_BITS, MOST_FILTER_BITS = 1 << 26, 1 << 30
 #: Segments of one anchor that a bundle takes, and segments in a bundle on average.
 MOST_IN_BUNDLE, BUNDLE = 20_000, 10_000
 _M1, _M2 = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F)
@@ -44,11 +48,24 @@ def words_at(data: np.ndarray) -> np.ndarray:
     return np.ndarray((len(data),), ">u8", padded.tobytes(), strides=(1,)).astype(np.uint64)
 
 
-def segments(data: np.ndarray, ends: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """First byte, end and anchor hash of the segments of texts laid end to end; ``ends`` are the texts' ends."""
+def _side(word: np.ndarray, at: np.ndarray, size: int, inside: np.ndarray) -> np.ndarray:
+    """A 32-bit hash of the ``size`` bytes from each position; 0 where they do not lie inside the segment."""
+    found, at = np.zeros(len(at), np.uint64), np.where(inside, at, 0)
+    for k in range(0, size, 8):
+        found = (found ^ word[at + min(k, max(size - 8, 0))] >> np.uint64(8 * max(8 - size, 0))) * _M1
+        found ^= found >> np.uint64(32)
+    return np.where(inside, found & np.uint64(0xFFFFFFFF) | np.uint64(1), np.uint64(0))
+
+
+def segments(data: np.ndarray, ends: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """First byte, end, anchor hash and sides of the segments of texts laid end to end; ``ends`` are the texts' ends.
+
+    The sides are hashes of as many bytes before the anchor (the upper half of the number) and after it as equal
+    windows have in common on one side at least.
+    """
     n = len(data) - length + 1
     if n <= 0:
-        return (np.zeros(0, np.int64),) * 3
+        return (np.zeros(0, np.int64),) * 4
     word = words_at(data)
     grams = ((word[:-8] * _M1) ^ (word[8:] * _M2) ^ (word[:-8] >> np.uint64(29))) * _M1
     grams = (grams ^ grams >> np.uint64(32)) * _M2
@@ -63,7 +80,10 @@ def segments(data: np.ndarray, ends: np.ndarray, length: int) -> tuple[np.ndarra
     inside = np.arange(n) + length <= ends[np.searchsorted(ends, np.arange(n), side="right")]
     start = np.flatnonzero(inside & np.append(True, (least[1:] != least[:-1]) | ~inside[:-1]))
     last = np.flatnonzero(inside & np.append((least[1:] != least[:-1]) | ~inside[1:], True))
-    return start, last + length, grams[(least[start] & np.uint64(CHUNK_BYTES * 64 - 1)).astype(np.int64)].view(np.int64)
+    stop, anchor, size = last + length, (least[start] & np.uint64(CHUNK_BYTES * 64 - 1)).astype(np.int64), width // 2
+    before = _side(word, anchor - size, size, anchor - size >= start)
+    after = _side(word, anchor + GRAM, size, anchor + GRAM + size <= stop)
+    return start, stop, grams[anchor].view(np.int64), (before << np.uint64(32) | after).view(np.int64)
 
 
 def _chunks(part: pa.RecordBatch, length: int) -> Iterator[tuple]:
@@ -96,21 +116,21 @@ def _segment_rows(docs: DataFrame, length: int, wanted: np.ndarray | None) -> Da
     def find(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in parts:
             for text, ends, ids, keys, shifts in _chunks(part, length):
-                start, stop, anchor = segments(np.frombuffer(text, np.uint8), ends, length)
+                start, stop, anchor, sides = segments(np.frombuffer(text, np.uint8), ends, length)
                 doc = np.searchsorted(ends, start, side="right")
                 first = np.concatenate([[0], ends[:-1]])[doc] - shifts[doc]  # where the document begins, seen from here
                 if shared.value is not None:
                     chosen = passes(shared.value, keys[doc] ^ (start - first))
-                    start, stop, anchor, doc, first = (x[chosen] for x in (start, stop, anchor, doc, first))
+                    start, stop, anchor, sides, doc, first = (x[chosen] for x in (start, stop, anchor, sides, doc, first))
                 view = memoryview(text)
                 spans = [view[a:b] for a, b in zip(start.tolist(), stop.tolist())]
                 content = (pa.array(np.array([xxh3_64_intdigest(s) for s in spans], np.uint64).view(np.int64)) if shared.value is None
                            else pa.array([bytes(s) for s in spans], pa.binary()))
-                yield from _sliced(pa.record_batch([pa.array(anchor), content, ids.take(pa.array(doc)), pa.array(keys[doc]),
-                                                    pa.array(start - first), pa.array(stop - first)], names=["anchor", "content", *PLACE]))
+                yield from _sliced(pa.record_batch([pa.array(anchor), pa.array(sides), content, ids.take(pa.array(doc)), pa.array(keys[doc]),
+                                                    pa.array(start - first), pa.array(stop - first)], names=["anchor", "sides", "content", *PLACE]))
 
     kind = "bigint" if wanted is None else "binary"
-    return docs.mapInArrow(find, f"anchor bigint, content {kind}, doc_id bigint, key bigint, start bigint, stop bigint")
+    return docs.mapInArrow(find, f"anchor bigint, sides bigint, content {kind}, doc_id bigint, key bigint, start bigint, stop bigint")
 
 
 def _sliced(batch: pa.RecordBatch, rows: int = 20_000) -> Iterator[pa.RecordBatch]:
@@ -240,18 +260,25 @@ def repeated_ranges(docs: DataFrame, length: int = 100, most_in_bundle: int = MO
     anchor, same, place = Window.partitionBy("anchor"), Window.partitionBy("anchor", "content"), F.struct("doc_id", "key", "start")
     filed = _segment_rows(docs, length, None).repartition("anchor").withColumn("first", F.min(place).over(same).eqNullSafe(place))
     filed = filed.withColumn("low", F.min("content").over(anchor)).withColumn("high", F.max("content").over(anchor))
-    filed = stored(filed.where("NOT first OR low < high").select("anchor", "first", *PLACE), "segments")
+    filed = filed.where("NOT first OR low < high")
+    sides = [F.shiftrightunsigned("sides", 32), F.col("sides").bitwiseAND(F.lit(0xFFFFFFFF))]
+    for side, name in zip(sides, ("before", "after")):
+        alike = Window.partitionBy("anchor", name)
+        filed = filed.withColumn(name, side).withColumn(name, (F.col(name) != 0) & (F.min("content").over(alike) < F.max("content").over(alike)))
+    filed = stored(filed.where("NOT first OR before OR after").select("anchor", "first", *PLACE), "segments")
     partial = filed.where("first")
+    several = partial.count()
 
     found = [filed.where("NOT first").select(*PLACE)]
-    wanted = bit_filter(partial.select(F.col("key").bitwiseXOR(F.col("start"))), FILTER_BITS)
-    contents = _segment_rows(docs, length, wanted)
+    wanted = bit_filter(partial.select(F.col("key").bitwiseXOR(F.col("start"))),
+                        min(max(FILTER_BITS, 1 << (16 * several).bit_length()), MOST_FILTER_BITS))
+    contents = _segment_rows(docs, length, wanted).drop("sides")
     crowded = stored(partial.groupBy("anchor").agg(F.count("*").alias("n")).where(F.col("n") > most_in_bundle).select("anchor"), "crowded-anchors")
     if crowded.count():
         contents = stored(contents, "segment-contents")
         found.append(_by_digest(contents.join(crowded, "anchor", "left_semi"), length))
         contents = contents.join(crowded, "anchor", "left_anti")
-    found.append(_in_bundles(contents, 1 + partial.count() // BUNDLE, length))
+    found.append(_in_bundles(contents, 1 + several // BUNDLE, length))
     return reduce(DataFrame.union, found)
 
 

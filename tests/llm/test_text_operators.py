@@ -72,6 +72,26 @@ def test_repeated_rows_keep_what_occurs_first_in_them(spark, most_in_bundle):
     assert got == [(0, 0), (0, 0), (1, 110), (1, 110)]
 
 
+@pytest.mark.parametrize("length", [20, 47, 100])
+def test_segments_with_equal_windows_agree_on_a_side(length):
+    """Made-up bytes: passages of one text stand in others, some longer than a window and some a byte too short."""
+    draw = np.random.default_rng(7)
+    source = draw.integers(97, 123, 3000, np.uint8)
+    texts = [source] + [np.concatenate([draw.integers(97, 123, 60, np.uint8), source[at:at + length + more], draw.integers(97, 123, 60, np.uint8)])
+                        for at, more in zip(range(0, 2800, 70), [0, 1, 30, -1] * 10)]
+    data, ends = np.concatenate(texts), np.cumsum([len(t) for t in texts])
+    by_window, alike = {}, 0
+    for start, stop, anchor, sides in zip(*(x.tolist() for x in suffix_dedup.segments(data, ends, length))):
+        for i in range(start, stop - length + 1):
+            by_window.setdefault(data[i:i + length].tobytes(), []).append((anchor, sides % (1 << 64)))
+    for (anchor, one), *others in by_window.values():
+        for other_anchor, other in others:
+            assert anchor == other_anchor
+            assert one >> 32 == other >> 32 != 0 or one % (1 << 32) == other % (1 << 32) != 0
+            alike += 1
+    assert alike >= 30
+
+
 def test_suffix_array_is_sorted():
     text = b"abracadabra aaaa bbb abracadabra"
     assert suffix_dedup.suffix_array(np.frombuffer(text, np.uint8), 40).tolist() == sorted(range(len(text)), key=lambda i: text[i:])
