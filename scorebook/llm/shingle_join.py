@@ -6,7 +6,8 @@ among the first few of each (the prefix), and must share ``k`` if the prefixes a
 whose prefix holds frequent shingles would meet many candidates, so its prefix is lengthened and more matches are
 asked of it. Sets that only share a long passage also share many of these, so where they meet, their parities
 are compared first: 2,048 bits a set, of which two sets cannot differ in more than they have shingles that are not
-common. What is left is verified on the whole sets.
+common. For long sets these bits are too few to tell much, so pairs of them are compared once more in parities that
+grow with the set. What is left is verified on the whole sets.
 
 Near copies meet in most of their prefix, so shingles whose sets have the same least and greatest node are one
 entry, with the number of shingles that each set has there. Two sets share at most the smaller number, so counts
@@ -14,8 +15,8 @@ can only come out too high, and no link is lost.
 
 Copies of one set are one node throughout. Large groups of near copies are not compared pair by pair: each
 node is first compared with a few that share prefix shingles, and pairs that these links already join need no
-further look. When another such round would cost as much as comparing the open pairs in full, or no longer halves
-them, they are compared in full, so no link between different groups is lost.
+further look. When another such round, which reads all texts again, would cost as much as comparing the open pairs in
+full, or no longer halves them, they are compared in full, so no link between different groups is lost.
 """
 
 from __future__ import annotations
@@ -24,7 +25,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
@@ -37,6 +38,8 @@ COUNT_BINS = 1 << 22
 FILTER_BITS = 1 << 24
 #: Sets of a shingle with which all others are compared in one round.
 HUBS = 4
+#: Pairs of prefixes that can be compared in the time that a round takes for each text: some 750 against 2.5 microseconds.
+PAIRS_PER_TEXT = 300
 #: Parity words of a set, 64 bits each.
 PARITY_WORDS = 32
 _MULTIPLIER, _MIX = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xD6E8FEB86659FD93)
@@ -60,15 +63,22 @@ def shingles(text: bytes, words: int = 5) -> np.ndarray:
     return np.unique(mixed * _MIX)
 
 
-def parity(s: np.ndarray) -> np.ndarray:
-    """Whether an odd number of a set's shingles falls into each of 2,048 bins, as ``PARITY_WORDS`` integers.
+def parity(s: np.ndarray, words: int = PARITY_WORDS) -> np.ndarray:
+    """Whether an odd number of a set's shingles falls into each of 64 bins a word, as ``words`` integers.
 
     A shingle of both sets changes both alike, so the bits that differ are no more than the shingles that do.
+    ``words`` is a power of two. The first half of the words, changed by the second, is the parity in half as many.
     """
-    odd = np.bincount((s >> np.uint64(53)).astype(np.int64), minlength=64 * PARITY_WORDS) & 1
+    odd = np.bincount((s & np.uint64(64 * words - 1)).astype(np.int64), minlength=64 * words) & 1
     return np.packbits(odd.astype(np.uint8)).view(np.int64)
 
 
+def long_parity(s: np.ndarray) -> np.ndarray | None:
+    """The parity of a long set in two to four bins a shingle; None if ``parity`` has as many."""
+    words = 1 << max(0, (len(s) - 1) // 32).bit_length()
+    return parity(s, words) if words > PARITY_WORDS else None
+
+
 def _signed(x: int) -> int:
     return x - (1 << 64) if x >> 63 else x
 
@@ -83,16 +93,17 @@ def _survey(docs: DataFrame, words: int) -> DataFrame:
                 s = shingles(text, words)
                 np.add.at(counts, s & np.uint64(COUNT_BINS - 1), 1)
                 seen += len(s)
-                rows.append((doc_id, _signed(xxh3_64_intdigest(text)), len(s), _signed(xxh3_64_intdigest(s.tobytes())) if len(s) else None, parity(s)))
-            columns = list(zip(*rows)) or [()] * 5
+                rows.append((doc_id, _signed(xxh3_64_intdigest(text)), len(s), _signed(xxh3_64_intdigest(s.tobytes())) if len(s) else None,
+                             parity(s), long_parity(s)))
+            columns = list(zip(*rows)) or [()] * 6
             yield pa.record_batch([*(pa.array(c, pa.int64()) for c in columns[:4]), *[pa.nulls(len(rows), pa.int64())] * 2,
-                                   pa.array(columns[4], bits)], names=names)
+                                   *(pa.array(c, bits) for c in columns[4:])], names=names)
         often = np.flatnonzero(counts > 4 + 2 * seen / COUNT_BINS)  # clearly above what chance puts in a bin
         yield pa.record_batch([*[pa.nulls(len(often), pa.int64())] * 4, pa.array(often), pa.array(counts[often], pa.int64()),
-                               pa.nulls(len(often), bits)], names=names)
+                               *[pa.nulls(len(often), bits)] * 2], names=names)
 
-    names, bits = ["doc_id", "text_key", "n_shingles", "node", "bin", "seen", "parity"], pa.list_(pa.int64())
-    return texts(docs).mapInArrow(survey, ", ".join(f"{n} bigint" for n in names[:-1]) + ", parity array<bigint>")
+    names, bits = ["doc_id", "text_key", "n_shingles", "node", "bin", "seen", "parity", "long_parity"], pa.list_(pa.int64())
+    return texts(docs).mapInArrow(survey, ", ".join(f"{n} bigint" for n in names[:-2]) + ", parity array<bigint>, long_parity array<bigint>")
 
 
 def prefix(s: np.ndarray, frequency: np.ndarray, similarity: float) -> tuple[np.ndarray, int]:
@@ -173,7 +184,9 @@ def _sets(docs: DataFrame, wanted: DataFrame, words: int) -> DataFrame:
 
 
 def _promising(met: DataFrame, similarity: float) -> DataFrame:
-    """``a, b, n``: pairs that may share enough early shingles, ``n`` at most, to be similar as wholes.
+    """``a, b, n, most``: pairs that may share enough early shingles, ``n`` at most, to be similar as wholes.
+
+    Similar sets of their sizes have ``most`` shingles apart.
 
     ``met`` has a row for every entry of shingles in which two prefixes meet. Two sets that are to have ``overlap`` shingles in
     common hold the first ``k`` of these among their first ``size - overlap + k``, as ``overlap - k`` must follow.
@@ -187,7 +200,26 @@ def _promising(met: DataFrame, similarity: float) -> DataFrame:
     early = (F.col("place") < size - overlap + k) & (F.col("place_2") < size_2 - overlap + k)
     apart = sum(F.bit_count(F.col("parity")[i].bitwiseXOR(F.col("parity_2")[i])) for i in range(PARITY_WORDS))
     pair = met.where(near & early & (apart <= size + size_2 - 2 * overlap)).groupBy(F.least("node", "node_2").alias("a"), F.greatest("node", "node_2").alias("b"))
-    return pair.agg(F.sum(F.least("shared", "shared_2")).alias("n"), F.first(k).alias("needed")).where("n >= needed")
+    return pair.agg(F.sum(F.least("shared", "shared_2")).alias("n"), F.first(k).alias("needed"),
+                    F.first(size + size_2 - 2 * overlap).alias("most")).where("n >= needed").drop("needed")
+
+
+def _close(pairs: DataFrame, parities: DataFrame) -> DataFrame:
+    """The pairs, without those of long sets whose long parities differ in over ``most`` bits."""
+    x, y = F.col("x"), F.col("y")
+    words = F.least(F.size(x), F.size(y))
+
+    def folded(bits: Column) -> Column:
+        halves = F.zip_with(F.slice(bits, F.lit(1), words), F.slice(bits, words + 1, words), lambda one, other: one.bitwiseXOR(other))
+        return F.when(F.size(bits) > words, halves).otherwise(bits)
+
+    apart = F.aggregate(F.zip_with(folded(x), folded(y), lambda one, other: F.bit_count(one.bitwiseXOR(other))), F.lit(0), lambda n, bits: n + bits)
+    # Sets of very different sizes, which only a low similarity lets through, are left to the last comparison.
+    compared = x.isNotNull() & y.isNotNull() & (F.greatest(F.size(x), F.size(y)) <= 2 * words)
+    long = parities.where("long_parity IS NOT NULL")
+    both = pairs.join(long.select(F.col("node").alias("a"), F.col("long_parity").alias("x")), "a", "left").join(
+        long.select(F.col("node").alias("b"), F.col("long_parity").alias("y")), "b", "left")
+    return both.where(F.when(compared, apart <= F.col("most")).otherwise(True)).select("a", "b", "n")
 
 
 def _linked(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
@@ -223,7 +255,7 @@ def shingle_groups(docs: DataFrame, words: int = 5, similarity: float = 0.75,
     bins = surveyed.where("bin IS NOT NULL").groupBy("bin").agg(F.sum("seen").alias("seen")).toArrow()  # at most COUNT_BINS
     frequency = np.zeros(COUNT_BINS, np.uint8)
     frequency[bins["bin"].to_numpy()] = np.log2(bins["seen"].to_numpy() + 1)
-    found = surveyed.where("n_shingles IS NOT NULL").select("doc_id", "text_key", "n_shingles", "node", "parity")
+    found = surveyed.where("n_shingles IS NOT NULL").select("doc_id", "text_key", "n_shingles", "node", "parity", "long_parity")
 
     token = Window.partitionBy("token")
     postings = _postings(docs, frequency, words, similarity)
@@ -231,22 +263,23 @@ def shingle_groups(docs: DataFrame, words: int = 5, similarity: float = 0.75,
                       .where("low < high").select("token", "node", "asked", "place", "low", "high").distinct()  # still dealt by token
                       .groupBy(F.xxhash64("low", "high").alias("token"), "node", "asked")
                       .agg(F.min("place").alias("place"), F.count("*").alias("shared")), "shingle-postings")
-    nodes = postings.select("node").distinct()
-    parities = stored(found.join(nodes, "node").groupBy("node").agg(F.first("parity").alias("parity")), "set-parities")
+    parities = stored(found.join(postings.select("node").distinct(), "node").groupBy("node").agg(
+        F.first("parity").alias("parity"), F.first("long_parity").alias("long_parity")), "set-parities")
 
-    links, labels = None, nodes.withColumn("label", F.col("node"))
+    labels, a_round = None, PAIRS_PER_TEXT * found.count()
     before, last, draw = None, False, 0
     while not last:
         # Only shingles whose nodes are not all in one group yet can lead to a new link.
-        open_ = postings.join(labels, "node").withColumn("low", F.min("label").over(token)).withColumn(
+        labelled = postings.withColumn("label", F.col("node")) if labels is None else postings.join(labels, "node", "left").withColumn(
+            "label", F.coalesce("label", "node"))
+        open_ = labelled.withColumn("low", F.min("label").over(token)).withColumn(
             "high", F.max("label").over(token)).where("low < high").select("token", "node", "asked", "place", "shared", "label")
         counts = open_.groupBy("token", "label").agg(F.count("*").alias("n")).groupBy("token").agg(
             (F.sum("n") * F.sum("n") - F.sum(F.col("n") * F.col("n"))).alias("pairs"), F.max_by("label", "n").alias("main"))
-        open_ = stored(open_.join(counts, "token").join(parities, "node"), "open-postings")
-        by_token = open_.groupBy("token").agg(F.first("pairs").alias("pairs"), F.count("*").alias("n"))
-        pairs, most = by_token.agg(F.coalesce(F.sum("pairs") / 2, F.lit(0)), F.coalesce(F.sum("n") * HUBS, F.lit(0))).first()
-        # All pairs are compared once that costs no more than another round, or rounds no longer help.
-        last = pairs <= most or (before is not None and pairs > before / 2)
+        open_ = stored(open_.join(counts, "token").join(parities.drop("long_parity"), "node"), "open-postings")
+        pairs = open_.groupBy("token").agg(F.first("pairs").alias("pairs")).agg(F.coalesce(F.sum("pairs") / 2, F.lit(0))).first()[0]
+        # After a first round, all pairs are compared once that costs no more than another one, or rounds no longer help.
+        last = pairs == 0 or (before is not None and (pairs <= a_round or pairs > before / 2))
         if last:
             # A shingle's largest group is met by the nodes outside it, never by itself.
             other = open_.select("token", *[F.col(c).alias(f"{c}_2") for c in ("node", "asked", "place", "shared", "label", "parity")])
@@ -259,7 +292,7 @@ def shingle_groups(docs: DataFrame, words: int = 5, similarity: float = 0.75,
             met = open_.withColumn("hubs", hubs).withColumn("hub", F.explode("hubs")).where("label != hub.label").select(
                 "node", "asked", "place", "shared", "parity",
                 *[F.col(f"hub.{c}").alias(f"{c}_2") for c in ("node", "asked", "place", "shared", "parity")])
-        met = _promising(met, similarity)
+        met = _close(_promising(met, similarity), parities)
         if not last:
             # Every node keeps the partner with which it shares most.
             ends = met.select("n", F.explode(F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b")))).alias("end"))
@@ -268,8 +301,10 @@ def shingle_groups(docs: DataFrame, words: int = 5, similarity: float = 0.75,
         met = stored(met.select("a", "b"), "candidate-pairs")
         wanted = met.select(F.explode(F.array("a", "b")).alias("node")).distinct()
         new = _linked(met, _sets(docs, found.join(wanted, "node"), words).dropDuplicates(["node"]), similarity)
-        links = stored(new if links is None else links.union(new), "shingle-links")
-        labels = connected_components(nodes, links).checkpoint(eager=True)
+        # Earlier links count as those between each node and its group's label.
+        links = stored(new if labels is None else new.union(labels), "shingle-links")
+        linked = links.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+        labels = stored(connected_components(linked, links), "shingle-labels")
         before, draw = pairs, draw + 1
 
     grouped = found.join(labels, "node", "left").withColumn("group", F.coalesce("label", "node"))

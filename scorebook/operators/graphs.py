@@ -12,6 +12,7 @@ import itertools
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from scorebook.llm.inputs import stored
 from scorebook.operators import documents as D
 from scorebook.operators import reports as R
 
@@ -107,20 +108,25 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     ``nodes``: ``node``; ``edges``: ``a, b`` in either direction, repeats allowed. A large-star step links every
     greater neighbour of a node to its smallest neighbour, a small-star step does so for the smaller ones. Both
     keep components as they are and at least halve long chains, so the rounds grow with the logarithm of the
-    longest path. The loop ends when a round changes no edge: each component is then a star around its smallest
-    node.
+    longest path. The loop ends when each component is a star around its smallest node: every other node has one
+    edge, and none leads to it.
     """
     links = edges.where("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
-    links, before = links.checkpoint(eager=True), None
-    while (now := links.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()) != before:
-        before = now
+    links = stored(links, "component-links")
+
+    def unfinished(links: DataFrame) -> bool:
+        ends = links.select("a", F.lit(1).alias("_out"), F.lit(0).alias("_in")).union(links.select("b", F.lit(0), F.lit(1)))
+        ends = ends.groupBy("a").agg(F.sum("_out").alias("_out"), F.max("_in").alias("_in"))
+        return ends.agg(F.coalesce(F.max(F.when(F.col("_out") > 0, F.col("_out") + F.col("_in"))), F.lit(0))).first()[0] > 1
+
+    while unfinished(links):
         both = links.union(links.select("b", "a"))
         least = both.groupBy("a").agg(F.min("b").alias("_low")).select("a", F.least("a", "_low").alias("_low"))
-        large = both.join(least, "a").where("b > a").select(F.col("b").alias("a"), F.col("_low").alias("b")).distinct()
-        large = large.checkpoint(eager=True)
+        large = both.join(least, "a").where("b > a").select(F.col("b").alias("a"), F.col("_low").alias("b"))
+        large = stored(large, "component-links")
         least = large.groupBy("a").agg(F.min("b").alias("_low"))
         small = large.join(least, "a").where("b != _low").select(F.col("b").alias("a"), F.col("_low").alias("b"))
-        links = small.union(least.select("a", "_low")).distinct().checkpoint(eager=True)
+        links = stored(small.union(least.select("a", F.col("_low").alias("b"))).distinct(), "component-links")
     return nodes.join(links.select(F.col("a").alias("node"), F.col("b").alias("_root")), "node", "left").select(
         "node", F.coalesce("_root", "node").alias("label"))
 
