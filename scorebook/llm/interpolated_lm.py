@@ -30,12 +30,14 @@ ORDERS = 7
 LOW = 3
 #: The most frequent n-grams, looked up without a join; n-grams that a task gathers before it passes them on.
 MOST_GRAMS, GATHERED = 1 << 22, 1 << 22
-SLICE_BYTES = 1 << 20
+SLICE_BYTES = 1 << 19
 BUCKETS = 40
 #: Logarithms of likelihood ratios are counted in bins of an eighth of a power of two.
 RATIOS = 512
 _START = b"\n" * 7
 _GRAM = (1 << 8 * ORDERS) - 1
+#: An odd number whose products spread n-grams evenly over a table.
+_MIX = 0x9E3779B97F4A7C15
 
 
 def _slices(parts: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, list[list[bytes]], bytes, np.ndarray, np.ndarray]]:
@@ -61,42 +63,63 @@ def _grams(view: bytes) -> np.ndarray:
     return np.ndarray((len(view),), ">i8", data.tobytes(), strides=(1,)).astype(np.int64) & _GRAM
 
 
+def _firsts(keys: np.ndarray) -> np.ndarray:
+    """Where each distinct key begins among sorted ones."""
+    return np.flatnonzero(np.append(True, keys[1:] != keys[:-1])[:len(keys)])
+
+
+def _counted(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct keys in ascending order, and how often each occurs. Sorts ``keys`` in place."""
+    keys.sort()
+    first = _firsts(keys)
+    return keys[first], np.diff(first, append=len(keys))
+
+
 def _merged(counted: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
     """Several lists of distinct keys and their counts as one."""
+    if len(counted) == 1:
+        return counted[0]
     keys, counts = map(np.concatenate, zip(*counted))
     by = np.argsort(keys, kind="stable")
-    first = np.flatnonzero(np.append(True, np.diff(keys[by]) != 0)[:len(keys)])
-    return keys[by][first], np.add.reduceat(counts[by], first)
+    keys = keys[by]
+    first = _firsts(keys)
+    return keys[first], np.add.reduceat(counts[by], first)
 
 
-def gram_counts(rows: DataFrame) -> DataFrame:
+def gram_counts(rows: DataFrame, gathered: int = GATHERED) -> DataFrame:
     """``gram, n, back, uses``: how often each n-gram occurs in training texts, in those kept back, and in all.
 
     ``rows``: ``text, role``, where the role is 0 for training, 1 for training but kept back at first, else 2.
+    A task sorts the n-grams of twice ``gathered`` bytes at once and holds about ``gathered`` distinct ones.
     """
     def count(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, size = [], 0
+        held, waiting, size = [], [], 0
         for part, _, view, starts, real in _slices(parts):
             role = np.repeat(part.column("role").to_numpy().astype(np.int64), np.diff([*starts, len(view)]))
-            held.append(np.unique((_grams(view) | role << 8 * ORDERS)[real], return_counts=True))
-            size += len(held[-1][0])
-            if size > GATHERED:
-                held = [_merged(held)]
-                size = len(held[0][0])
-                if size > GATHERED // 2:
-                    yield from emit(*held.pop())
-                    size = 0
+            waiting.append((_grams(view) << 8 | role)[real])
+            size += len(view)
+            if size >= 2 * gathered:
+                held.append(_counted(np.concatenate(waiting)))
+                waiting, size = [], 0
+                if sum(len(keys) for keys, _ in held) > gathered:
+                    held = [_merged(held)]
+                    if len(held[0][0]) > gathered // 2:
+                        yield from emit(*held.pop())
+        if waiting:
+            held.append(_counted(np.concatenate(waiting)))
         if held:
             yield from emit(*_merged(held))
 
     def emit(keys: np.ndarray, counts: np.ndarray) -> Iterator[pa.RecordBatch]:
-        for at in range(0, len(keys), 50_000):
-            yield pa.record_batch([keys[at:at + 50_000], counts[at:at + 50_000]], names=["key", "n"])
+        gram, role = keys >> 8 & _GRAM, keys & 255
+        first = _firsts(gram)
+        sums = [np.add.reduceat(counts * counted, first) for counted in (role < 2, role == 1, role >= 0)]
+        batch = pa.record_batch([gram[first], *sums], names=["gram", "n", "back", "uses"])
+        yield from (batch.slice(at, 50_000) for at in range(0, batch.num_rows, 50_000))
 
-    role = F.shiftright("key", 8 * ORDERS)
-    return rows.mapInArrow(count, "key bigint, n bigint").groupBy(F.col("key").bitwiseAND(F.lit(_GRAM)).alias("gram")).agg(
-        F.sum(F.when(role < 2, F.col("n")).otherwise(0)).alias("n"), F.sum(F.when(role == 1, F.col("n")).otherwise(0)).alias("back"),
-        F.sum("n").alias("uses"))
+    # A task's n-grams are distinct already: they are dealt out first and added up where they meet.
+    found = rows.mapInArrow(count, "gram bigint, n bigint, back bigint, uses bigint").repartition("gram")
+    return found.groupBy("gram").agg(*(F.sum(c).alias(c) for c in ("n", "back", "uses")))
 
 
 def _sums(key: np.ndarray, n: np.ndarray) -> np.ndarray:
@@ -222,20 +245,58 @@ def _vocabulary(training: DataFrame) -> DataFrame:
         batch = pa.record_batch([pa.array(counts.keys(), pa.binary()), pa.array(counts.values(), pa.int64())], names=["word", "n"])
         yield from (batch.slice(at, 50_000) for at in range(0, batch.num_rows, 50_000))
 
-    return stored(training.select("text").mapInArrow(count, "word binary, n bigint").groupBy("word").agg(F.sum("n").alias("n")), "vocabulary")
+    found = training.select("text").mapInArrow(count, "word binary, n bigint").repartition("word")
+    return stored(found.groupBy("word").agg(F.sum("n").alias("n")), "vocabulary")
 
 
 def _frequent(words: DataFrame, most: int) -> DataFrame:
-    """The most frequent words or n-grams, at most ``most``: all those from some count on."""
-    level = F.floor(F.log2("n") * 8)
-    levels = words.groupBy(level.alias("level")).agg(F.count("*").alias("words")).orderBy(F.desc("level")).collect()  # a few hundred
+    """The most frequent words or n-grams, at most ``most``: all those from some count on, with its ``level``."""
+    words = words.withColumn("level", F.floor(F.log2("n") * 8).cast("smallint"))
+    levels = words.groupBy("level").agg(F.count("*").alias("words")).orderBy(F.desc("level")).collect()  # a few hundred
     total, least = 0, None
     for row in levels:
         total += row["words"]
         if total > most:
             break
         least = row["level"]
-    return words.where(level >= least) if least is not None else words.limit(0)
+    return words.where(F.col("level") >= least) if least is not None else words.limit(0)
+
+
+def _places(grams: np.ndarray, table: int, size: int) -> np.ndarray:
+    """Where n-grams belong in the ``table``-th table, of ``size`` places (a power of two)."""
+    mixed = grams.view(np.uint64) * np.uint64(pow(_MIX, table + 1, 1 << 64))
+    return (mixed >> np.uint64(65 - size.bit_length())).view(np.int64)
+
+
+def _tables(often: DataFrame) -> list[tuple[np.ndarray, np.ndarray]]:
+    """``gram, chance, level`` as tables of n-grams and chances, each n-gram at its place in one of them.
+
+    Of several n-grams with the same place the most frequent has it, the others go to the next table. So a look
+    at the first table finds most bytes of a text.
+    """
+    found = often.select("gram", "chance", "level").toArrow().sort_by("level")
+    grams, chances = found["gram"].to_numpy(), found["chance"].to_numpy()
+    del found
+    tables = []
+    while len(grams):
+        size = 1 << max(len(grams).bit_length() - 1, 4)
+        held, chance, at = np.full(size, -1), np.zeros(size), _places(grams, len(tables), size)
+        held[at], chance[at] = grams, chances  # the last one stays
+        tables.append((held, chance))
+        rest = held[at] != grams
+        grams, chances = grams[rest], chances[rest]
+    return tables
+
+
+def _looked_up(grams: np.ndarray, tables: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+    """The chance of each n-gram, 0 for those in no table, and where these are."""
+    found, left = np.zeros(len(grams)), np.arange(len(grams))
+    for k, (held, chance) in enumerate(tables):
+        at = _places(grams, k, len(held))
+        hit = held.take(at) == grams
+        found[left[hit]] = chance.take(at[hit])
+        left, grams = left[~hit], grams[~hit]
+    return found, left
 
 
 def score_texts(docs: DataFrame, held_out: Column, most_frequent: int = 200_000, keep_back: int = 16,
@@ -252,32 +313,33 @@ def score_texts(docs: DataFrame, held_out: Column, most_frequent: int = 200_000,
     training = rows.where("NOT held_out").select("text")
     role = F.when(F.col("held_out"), 2).when(F.pmod(F.xxhash64("text"), F.lit(keep_back)) == 0, 1).otherwise(0)
     chances = _chances(stored(gram_counts(rows.select("text", role.alias("role"))), "gram-counts"))
-    often = _frequent(chances, most_grams).select("gram", "chance").toArrow().sort_by("gram")
-    often = np.append(often["gram"].to_numpy(), _GRAM + 1), np.append(often["chance"].to_numpy(), 0.0)
+    often = _tables(_frequent(chances, most_grams))
 
     vocabulary = _vocabulary(training)
     known, words = vocabulary.agg(F.count("*"), F.coalesce(F.sum("n"), F.lit(0))).first()
     ends = training.count()
     tokens, distinct = words + ends, known + (ends > 0)
     scale = math.log10(tokens + 0.5 * (distinct + 1))
-    frequent = {bytes(w): math.log10(n + 0.5) - scale for w, n in _frequent(vocabulary, most_frequent).collect()}
-    shared = docs.sparkSession.sparkContext.broadcast((*often, frequent))
+    common = _frequent(vocabulary, most_frequent).select("word", "n").collect()
+    common.sort(key=lambda row: -row["n"])  # the words used most lie together in memory
+    frequent = {bytes(w): math.log10(n + 0.5) - scale for w, n in common}
+    shared = docs.sparkSession.sparkContext.broadcast((often, frequent))
 
     def score(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        grams, chance, frequent_ = shared.value
+        tables, frequent_ = shared.value
         for part, texts_, view, starts, real in _slices(parts):
             own = _grams(view)
-            kinds, which = np.unique(own, return_inverse=True)
-            at = np.searchsorted(grams, kinds)
-            known = grams[at] == kinds
-            model = np.add.reduceat(np.where(real, np.where(known, chance[at], 0.0)[which], 0.0), starts)
-            far = real & ~known[which]
+            chance, missing = _looked_up(own, tables)
+            model = np.add.reduceat(np.where(real, chance, 0.0), starts)
+            far = np.zeros(len(own), bool)
+            far[missing] = real[missing]
             bounds = np.append(0, np.cumsum(np.add.reduceat(far.astype(np.int32), starts))).astype(np.int32)
             out = []
             for found in texts_:
                 scores = list(map(frequent_.get, found))
-                rare = Counter(w for w, s in zip(found, scores) if s is None)
-                out.append((len(found) + 1, len(found) - rare.total(), math.fsum(s for s in scores if s is not None), list(rare.items())))
+                seen = [s for s in scores if s is not None]
+                rare = Counter(w for w, s in zip(found, scores) if s is None) if len(seen) < len(found) else {}
+                out.append((len(found) + 1, len(seen), math.fsum(seen), list(rare.items())))
             n, seen, base, rare = zip(*out)
             yield pa.record_batch([part.column("doc_id"), part.column("held_out"), pa.array(n, pa.int64()), pa.array(seen, pa.int64()),
                                    pa.array(base, pa.float64()), pa.array(model, pa.float64()),

@@ -249,6 +249,34 @@ def test_every_gram_has_its_own_count(docs, most_grams):
     assert all(looked_up[i].score == pytest.approx(joined[i].score) for i in range(12))
 
 
+def test_counts_gathered_in_small_parts(spark, docs):
+    """Counts are the same however few n-grams a task holds, and are added up only where they meet."""
+    rows_ = docs.coalesce(1).select("text", F.expr("CAST(doc_id % 3 AS INT)").alias("role"))
+    before = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 1)
+    try:
+        found = [sorted(interpolated_lm.gram_counts(rows_, gathered).collect()) for gathered in (10, 100, 1 << 22)]
+    finally:
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", before)
+    assert found[0] == found[1] == found[2] and any(r.n > r.back > 0 for r in found[0]) and any(r.uses > r.n for r in found[0])
+    plan = interpolated_lm.gram_counts(rows_)._jdf.queryExecution().executedPlan().toString()
+    assert plan.rindex("HashAggregate") < plan.index("Exchange") < plan.index("MapInArrow")
+
+
+def test_frequent_grams_are_found_in_tables(spark):
+    """Every n-gram has its own chance, one in no table has none, and the frequent ones are in the first table."""
+    rng = np.random.default_rng(5)
+    grams = np.unique(rng.integers(0, 1 << 56, 3000))
+    often = spark.createDataFrame([(int(g), -1.0 - k, 9 if k % 10 == 0 else 0) for k, g in enumerate(grams)], "gram bigint, chance double, level smallint")
+    tables = interpolated_lm._tables(often)
+    asked = np.concatenate([grams[::-1], grams[:50] + 1, grams[:7]])
+    chance, missing = interpolated_lm._looked_up(asked, tables)
+    known = {int(g): -1.0 - k for k, g in enumerate(grams)}
+    assert chance.tolist() == [known.get(int(g), 0.0) for g in asked]
+    assert missing.tolist() == [i for i, g in enumerate(asked) if int(g) not in known]
+    assert np.isin(grams[::10], tables[0][0]).mean() > 0.85 and sum(len(held) for held, _ in tables) < 2 * len(grams)
+
+
 @pytest.fixture(scope="module")
 def rated(spark):
     """Made-up documents, two thirds of them good, with labels beside them."""
